@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.dates import utc_date
 from skein.operators import landing as ops
+from skein.plans.sql_fragments import FRIENDS, PAIRS, READINGS, RECTS, with_
 from skein.sources.landing import read_landing_area, read_lines
 from skein.storage import scratch_folder
 
@@ -100,3 +101,37 @@ def landing_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         ingest_landing(area, table, through=first + (last - first) / 2)
     ingest_landing(area, table)
     return read_stored_lines(spark, table)
+
+
+# Reference SQL (DuckDB, landing tables as views) stating what the queries return.
+_AREA = """
+area AS (
+  SELECT 'text_lines' AS source, * FROM text_lines
+  UNION ALL SELECT 'pair_lines', * FROM pair_lines
+  UNION ALL SELECT 'rect_lines', * FROM rect_lines
+  UNION ALL SELECT 'friend_lines', * FROM friend_lines
+  UNION ALL SELECT 'reading_lines', * FROM reading_lines)
+"""
+DUPLICATE_DELIVERIES_SQL = with_(_AREA) + """
+SELECT source, path, "offset", count(*) AS copies FROM area
+GROUP BY source, path, "offset" HAVING count(*) > 1
+"""
+LANDING_FILE_INVENTORY_SQL = with_(_AREA) + """
+SELECT source, path, count(*) AS lines, CAST(sum(strlen(line) + 1) AS BIGINT) AS size_bytes,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM (SELECT DISTINCT source, path, "offset", line, landed_at FROM area)
+GROUP BY source, path
+"""
+LANDING_INGEST_JOB_SQL = with_(_AREA) + """
+SELECT DISTINCT source, path, "offset", line, landed_at FROM area
+"""
+QUARANTINE_BAD_LINES_SQL = with_(PAIRS, RECTS, FRIENDS, READINGS) + """
+SELECT 'pair_lines' AS source, path, "offset", line FROM pair_fields
+  WHERE (path, "offset") NOT IN (SELECT (path, "offset") FROM pairs)
+UNION ALL SELECT 'rect_lines', path, "offset", line FROM rect_fields
+  WHERE (path, "offset") NOT IN (SELECT (path, "offset") FROM rects)
+UNION ALL SELECT 'friend_lines', path, "offset", line FROM friend_fields
+  WHERE (path, "offset") NOT IN (SELECT (path, "offset") FROM friends)
+UNION ALL SELECT 'reading_lines', path, "offset", line FROM reading_fields
+  WHERE (path, "offset") NOT IN (SELECT (path, "offset") FROM readings)
+"""

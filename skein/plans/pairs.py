@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skein.operators.ordering import with_position
 from skein.operators.pairs import distinct_pairs, min_per_key
+from skein.plans.sql_fragments import PAIRS, with_
 from skein.sources.landing import distinct_lines, read_lines
 from skein.sources.parsers import parse_pair_lines as parse_pairs
 
@@ -51,3 +52,14 @@ def approx_distinct_pairs(spark: SparkSession, tables_dir: str, rsd: float = 0.0
         F.count(F.lit(1)).alias("valid_lines"),
         F.approx_count_distinct(F.xxhash64("k", "v"), rsd).cast("long").alias("pairs"),
     )
+
+
+# Reference SQL (DuckDB, landing tables as views) stating what the queries return.
+PARSE_PAIR_LINES_SQL = with_(PAIRS) + "SELECT path, \"offset\", k, v FROM pairs"
+PAIR_SORT_JOB_SQL = with_(PAIRS) + """
+SELECT k, v, row_number() OVER (ORDER BY k, v) AS pos FROM (SELECT DISTINCT k, v FROM pairs)
+"""
+GROUP_MIN_JOB_SQL = with_(PAIRS) + "SELECT k, min(v) AS min_v FROM pairs GROUP BY k"
+SORT_ALL_PAIRS_SQL = with_(PAIRS) + """
+SELECT path, "offset", k, v, row_number() OVER (ORDER BY k, v, path, "offset") AS pos FROM pairs
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators import readings as ops
+from skein.plans.sql_fragments import READINGS, with_
 from skein.sinks.text import write_routed
 from skein.sources.files import scan_lines
 from skein.sources.landing import distinct_lines, read_lines
@@ -100,13 +101,13 @@ def temperature_sort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 READING_OUTPUT_COLUMNS = ("year", "temp_c", "line")
-READING_OUTPUT_ORDER = ("year", F.desc("temp_c"), "ts", "path", "offset")
 
 
 def write_readings_by_bucket(readings: DataFrame, path: str, mode: str = "error") -> None:
     """Write ``year TAB temp_c TAB line`` into ``bucket=<n>`` folders, each sorted."""
     routed = ops.route_by_year(readings, "year", 3)
-    write_routed(routed, path, "bucket", READING_OUTPUT_COLUMNS, READING_OUTPUT_ORDER, mode=mode)
+    order = ("year", F.desc("temp_c"), "ts", "path", "offset")
+    write_routed(routed, path, "bucket", READING_OUTPUT_COLUMNS, order, mode=mode)
 
 
 def write_routed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,3 +118,63 @@ def write_routed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = scratch_folder(spark, "routed-readings")
     write_readings_by_bucket(parse_readings(spark, tables_dir), target, mode="overwrite")
     return scan_lines(spark, target).select(F.col("bucket").cast("int"), "line")
+
+
+# Reference SQL (DuckDB, landing tables as views) stating what the queries return.
+PARSE_READINGS_SQL = with_(READINGS) + """
+SELECT path, "offset", ts, year, temp_c, line FROM readings
+"""
+FILTER_READING_YEARS_SQL = with_(READINGS) + """
+SELECT path, "offset", ts, year, temp_c FROM readings WHERE year BETWEEN 1949 AND 1955
+"""
+HOTTEST_PER_YEAR_SQL = with_(READINGS) + """
+SELECT year, ts, temp_c, path, "offset" FROM readings
+QUALIFY temp_c = max(temp_c) OVER (PARTITION BY year)
+"""
+HOTTEST_TIME_PER_YEAR_JOB_SQL = with_(READINGS) + """
+SELECT year, ts, temp_c, path, "offset" FROM readings WHERE year BETWEEN 1949 AND 1955
+QUALIFY temp_c = max(temp_c) OVER (PARTITION BY year)
+"""
+HOTTEST_DAYS_PER_YEAR_SQL = with_(READINGS) + """
+SELECT year, day, temp_c, CAST(day_rank AS INTEGER) AS day_rank FROM (
+  SELECT year, day, temp_c,
+         row_number() OVER (PARTITION BY year ORDER BY temp_c DESC, day) AS day_rank
+  FROM (SELECT year, CAST(ts AS DATE) AS day, max(temp_c) AS temp_c FROM readings GROUP BY 1, 2))
+WHERE day_rank <= 10
+"""
+HOTTEST_DAYS_JOB_SQL = with_(READINGS) + """
+SELECT year, day, temp_c, CAST(day_rank AS INTEGER) AS day_rank FROM (
+  SELECT year, day, temp_c,
+         row_number() OVER (PARTITION BY year ORDER BY temp_c DESC, day) AS day_rank
+  FROM (SELECT year, CAST(ts AS DATE) AS day, max(temp_c) AS temp_c FROM readings
+        WHERE year BETWEEN 1949 AND 1955 GROUP BY 1, 2))
+WHERE day_rank <= 10
+"""
+DAILY_MAX_TEMPERATURE_SQL = with_(READINGS) + """
+SELECT CAST(ts AS DATE) AS day, CAST(year(CAST(ts AS DATE)) AS INTEGER) AS year,
+       count(*) AS readings, max(temp_c) AS max_temp_c
+FROM readings GROUP BY 1, 2
+"""
+YEARLY_TEMPERATURE_SUMMARY_SQL = with_(READINGS) + """
+SELECT year, count(*) AS readings, min(temp_c) AS min_temp_c, max(temp_c) AS max_temp_c
+FROM readings GROUP BY year
+"""
+TEMPERATURE_SORT_JOB_SQL = with_(READINGS) + """
+SELECT path, "offset", bucket, year, temp_c, ts, line,
+       row_number() OVER (ORDER BY bucket, year, temp_c DESC, ts, path, "offset") AS pos
+FROM (SELECT CAST(((year * 127) % 3 + 3) % 3 AS INTEGER) AS bucket, * FROM readings)
+"""
+WRITE_ROUTED_READINGS_SQL = with_(READINGS) + """
+SELECT CAST(((year * 127) % 3 + 3) % 3 AS INTEGER) AS bucket,
+       CAST(year AS VARCHAR) || chr(9) || CAST(temp_c AS VARCHAR) || chr(9) || line AS line
+FROM readings
+"""
+LATE_READING_FILES_SQL = with_(READINGS).rstrip() + """,
+landed AS (SELECT path, min(landed_at) AS landed_at FROM reading_lines GROUP BY path),
+files AS (
+  SELECT r.path, l.landed_at, min(r.ts) AS oldest_ts, max(r.ts) AS newest_ts
+  FROM readings r JOIN landed l USING (path) GROUP BY r.path, l.landed_at)
+SELECT f.path, f.landed_at, f.newest_ts, count(*) AS overtaken_by
+FROM files f JOIN files g ON g.landed_at < f.landed_at AND g.oldest_ts > f.newest_ts
+GROUP BY f.path, f.landed_at, f.newest_ts
+"""

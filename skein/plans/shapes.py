@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators.ordering import with_position
 from skein.operators.shapes import area_counts, classify_shapes, one_per_area
+from skein.plans.sql_fragments import RECTS, with_
 from skein.sources.landing import distinct_lines, read_lines
 from skein.sources.parsers import parse_rect_lines as parse_rects
 
@@ -52,3 +53,25 @@ def sort_rectangles_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rectangle_area_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(bucket, area, rectangles, shapes)``."""
     return area_counts(parse_rect_lines(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, landing tables as views) stating what the queries return.
+PARSE_RECT_LINES_SQL = with_(RECTS) + "SELECT path, \"offset\", length, width FROM rects"
+CLASSIFY_RECTANGLES_SQL = with_(RECTS) + """
+SELECT path, "offset", length, width, area, bucket FROM rects
+"""
+AREA_SORT_JOB_SQL = with_(RECTS) + """
+SELECT bucket, area, length, width, row_number() OVER (ORDER BY bucket, area) AS pos
+FROM (SELECT bucket, area, arg_min(length, (length, width)) AS length,
+             arg_min(width, (length, width)) AS width
+      FROM rects GROUP BY bucket, area)
+"""
+SORT_RECTANGLES_BY_AREA_SQL = with_(RECTS) + """
+SELECT path, "offset", bucket, area, length, width,
+       row_number() OVER (ORDER BY bucket, area, length, width, path, "offset") AS pos
+FROM rects
+"""
+RECTANGLE_AREA_COUNTS_SQL = with_(RECTS) + """
+SELECT bucket, area, count(*) AS rectangles, count(DISTINCT (length, width)) AS shapes
+FROM rects GROUP BY bucket, area
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skein.functions.text import tokens
 from skein.operators.ordering import with_position
 from skein.operators.text import tokenize, word_count as count_words, word_report
+from skein.plans.sql_fragments import TOKENS, with_
 from skein.sources.landing import distinct_lines, read_lines
 
 
@@ -90,3 +91,12 @@ def approx_top_words(spark: SparkSession, tables_dir: str, support: int = 2000)
         .where(F.col("word").isNotNull() & (F.col("n_est") * support >= F.col("__total")))
         .select("word", "n_est")
     )
+
+
+# Reference SQL (DuckDB, landing tables as views) stating what the queries return.
+TOKENIZE_LINES_SQL = with_(TOKENS) + "SELECT path, \"offset\", token_no, word FROM tokens"
+WORD_COUNT_SQL = with_(TOKENS) + "SELECT word, n FROM word_counts"
+WORD_COUNT_JOB_SQL = with_(TOKENS) + """
+SELECT bucket, word, n, row_number() OVER (ORDER BY bucket, word) AS pos
+FROM (SELECT CASE WHEN unicode(word) > 74 THEN 0 ELSE 1 END AS bucket, word, n FROM word_counts)
+"""
