@@ -23,13 +23,22 @@ def lenient_timestamp(text: Column) -> Column:
     early March.  NULL when the text does not start with the pattern.
     """
     parts = [F.regexp_extract(text, LENIENT_DATE_TIME, i).try_cast("int") for i in range(1, 7)]
-    year, month, day, hour, minute, second = parts
     matched = F.coalesce(text.rlike(LENIENT_DATE_TIME), F.lit(False))
+    return F.when(matched, date_time_from_parts(*parts))
+
+
+def date_time_from_parts(
+    year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column
+) -> Column:
+    """1 January of ``year`` plus the other parts, each of which may overflow.
+
+    NULL when the year is out of range or any part is NULL.
+    """
     start = F.try_make_timestamp_ntz(year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     shift = F.make_interval(
         F.lit(0), month - 1, F.lit(0), day - 1, hour, minute, second.cast("decimal(18,6)")
     )
-    return F.when(matched, start + shift)
+    return start + shift
 
 
 def utc_date(instant: Column) -> Column:

@@ -13,11 +13,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skein.functions.dates import lenient_timestamp
-from skein.functions.fields import fields_after_trimming, integer_field
+from skein.functions.dates import date_time_from_parts
 
 UNIT = "℃"  # the single character DEGREE CELSIUS
 
+# Whole-line patterns.  Each states a table's rule on the raw line at once,
+# so a row is matched a handful of times rather than split and re-split for
+# every field: "drop trailing separators, then split" becomes "the second
+# field ends at the next separator or at trailing separators".  ``(?s)`` lets
+# the ignored tail hold any character; ``\z`` is the true end of the line.
+INTEGER = r"[+-]?[0-9]+"
+PAIR_LINE = rf"(?s)^({INTEGER}) ({INTEGER})(?: .*)?\z"
+RECT_LINE = rf"(?s)^({INTEGER})\t({INTEGER})(?:\t.*)?\z"
+# At least two fields remain after trailing tabs are dropped exactly when
+# something other than a tab follows the first tab (the lookahead).
+FRIEND_LINE = r"(?s)^([^\t]*)\t(?=.*[^\t])([^\t]*).*\z"
+# Exactly two fields: a lenient date-time (anything after the seconds is
+# ignored) and an integer followed by the unit (anything after it is ignored),
+# then only trailing tabs.
+READING_LINE = (
+    r"(?s)^ *([0-9]{1,4})-([0-9]{1,4})-([0-9]{1,4}) +([0-9]{1,4}):([0-9]{1,4}):([0-9]{1,4})"
+    rf"[^\t]*\t({INTEGER}){UNIT}[^\t]*\t*\z"
+)
+# The date-time part alone, for telling a bad temperature from a bad date.
+READING_DATE = (
+    r"(?s)^ *([0-9]{1,4})-([0-9]{1,4})-([0-9]{1,4}) +([0-9]{1,4}):([0-9]{1,4}):([0-9]{1,4})"
+    r"[^\t]*\t[^\t]+\t*\z"
+)
+
+
+def _with_groups(df: DataFrame, line: str, pattern: str, count: int, sep: str = " ") -> DataFrame:
+    """Add ``__parts``: the pattern's groups as an array, NULL when the line does not match.
+
+    All groups come from a single regex replacement.  The array is produced
+    by a one-element generator because the optimizer pushes filters through
+    projections by copying the projected expression into the filter, which
+    would run the regex again for every field the filter reads; a generator's
+    output cannot be copied that way, so each line is matched exactly once.
+    ``sep`` must be a character that no group can contain.
+    """
+    text = F.col(line)
+    template = sep.join(f"${i}" for i in range(1, count + 1))
+    groups = F.when(text.rlike(pattern), F.split(F.regexp_replace(text, pattern, template), sep, count))
+    return df.select("*", F.inline(F.array(F.struct(groups.alias("__parts")))))
+
 
 def check_pair_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Two integers separated by one space, after trailing spaces are dropped.
@@ -26,11 +65,13 @@ def check_pair_lines(df: DataFrame, line: str = "line") -> DataFrame:
     ignored; a leading or doubled space, a tab, a non-ASCII digit or a value
     outside the signed 64-bit range makes the line invalid.
     """
-    fields = fields_after_trimming(F.col(line), " ")
-    k = integer_field(F.get(fields, 0), "bigint")
-    v = integer_field(F.get(fields, 1), "bigint")
-    return df.withColumns({"k": k, "v": v}).withColumn(
-        "valid", F.col("k").isNotNull() & F.col("v").isNotNull()
+    parts = _with_groups(df, line, PAIR_LINE, 2)
+    return (
+        parts.withColumns(
+            {"k": F.col("__parts")[0].try_cast("bigint"), "v": F.col("__parts")[1].try_cast("bigint")}
+        )
+        .drop("__parts")
+        .withColumn("valid", F.col("k").isNotNull() & F.col("v").isNotNull())
     )
 
 
@@ -40,11 +81,13 @@ def check_rect_lines(df: DataFrame, line: str = "line") -> DataFrame:
     Adds ``length`` and ``width`` (INT) and ``valid``.  Spaces are never
     trimmed, so padded values are invalid; zero and negative sides are valid.
     """
-    fields = fields_after_trimming(F.col(line), "\t")
-    length = integer_field(F.get(fields, 0), "int")
-    width = integer_field(F.get(fields, 1), "int")
-    return df.withColumns({"length": length, "width": width}).withColumn(
-        "valid", F.col("length").isNotNull() & F.col("width").isNotNull()
+    parts = _with_groups(df, line, RECT_LINE, 2)
+    return (
+        parts.withColumns(
+            {"length": F.col("__parts")[0].try_cast("int"), "width": F.col("__parts")[1].try_cast("int")}
+        )
+        .drop("__parts")
+        .withColumn("valid", F.col("length").isNotNull() & F.col("width").isNotNull())
     )
 
 
@@ -54,14 +97,11 @@ def check_friend_lines(df: DataFrame, line: str = "line") -> DataFrame:
     Adds ``src`` and ``dst`` and ``valid``.  Handles are kept byte for byte,
     including the empty handle; fields after the second are ignored.
     """
-    fields = fields_after_trimming(F.col(line), "\t")
-    valid = F.size(fields) >= 2
-    return df.withColumns(
-        {
-            "src": F.when(valid, F.get(fields, 0)),
-            "dst": F.when(valid, F.get(fields, 1)),
-            "valid": valid,
-        }
+    parts = _with_groups(df, line, FRIEND_LINE, 2, "\t")
+    return (
+        parts.withColumns({"src": F.col("__parts")[0], "dst": F.col("__parts")[1]})
+        .drop("__parts")
+        .withColumn("valid", F.col("src").isNotNull())
     )
 
 
@@ -71,21 +111,27 @@ def check_readings(df: DataFrame, line: str = "line") -> DataFrame:
     Adds ``ts`` (TIMESTAMP_NTZ, lenient: month 13 and 30 February roll
     forward), ``year``, ``temp_c`` (INT), ``date_ok`` (two fields and a
     readable date), ``temp_ok`` and ``valid``.  The text before the first
-    ``℃`` must be an optional sign and ASCII digits; anything after the unit is
-    ignored.
+    ``℃`` must be an optional sign and ASCII digits within 32 bits; anything
+    after the unit is ignored.
     """
-    fields = fields_after_trimming(F.col(line), "\t")
-    two = F.size(fields) == 2
-    ts = F.when(two, lenient_timestamp(F.get(fields, 0)))
-    reading = F.get(fields, 1)
-    has_unit = F.coalesce(F.instr(reading, UNIT) > 0, F.lit(False))
-    temp_c = F.when(two & has_unit, integer_field(F.substring_index(reading, UNIT, 1), "int"))
-    return (
-        df.withColumns({"ts": ts, "temp_c": temp_c})
+    parts = _with_groups(df, line, READING_LINE, 7)
+    date = [F.col("__parts")[i].cast("int") for i in range(6)]
+    checked = (
+        parts.withColumns(
+            {"ts": date_time_from_parts(*date), "temp_c": F.col("__parts")[6].try_cast("int")}
+        )
+        .drop("__parts")
         .withColumn("year", F.year("ts"))
-        .withColumn("date_ok", F.col("ts").isNotNull())
-        .withColumn("temp_ok", F.col("temp_c").isNotNull())
-        .withColumn("valid", F.col("date_ok") & F.col("temp_ok"))
+        .withColumn("valid", F.col("ts").isNotNull() & F.col("temp_c").isNotNull())
+    )
+    # Only jobs that tell a bad temperature from a bad date read these two.
+    text = F.col(line)
+    date_parts = F.split(F.regexp_replace(text, READING_DATE, "$1 $2 $3 $4 $5 $6"), " ", 6)
+    readable = text.rlike(READING_DATE) & date_time_from_parts(
+        *[date_parts[i].cast("int") for i in range(6)]
+    ).isNotNull()
+    return checked.withColumn("date_ok", F.coalesce(readable, F.lit(False))).withColumn(
+        "temp_ok", F.col("valid") | ~F.col("date_ok")
     )
 
 
