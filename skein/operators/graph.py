@@ -145,33 +145,48 @@ def connected_components(adj: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(person, circle)``: each person with the smallest handle of their circle.
 
     Alternates the large-star and small-star steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (SoCC 2014), until a
-    round changes no edge; the number of rounds grows with the logarithm of
-    the graph size.  Both steps are a partial ``min`` per node plus an equi-
-    join, and each round's edges are checkpointed to keep the plan short.
+    "Connected Components in MapReduce and Beyond" (SoCC 2014) until every
+    component is a star around its smallest member; the number of rounds
+    grows with the logarithm of the graph size.  Both steps are a partial
+    ``min`` per node plus an equi-join, and each round's edges are
+    checkpointed to the reliable checkpoint folder to keep the plan short.
     """
     people = adj.select("person").distinct()
     edges = (
         adj.where(F.col("person") != F.col("friend"))
-        .select(F.col("person").alias("u"), F.col("friend").alias("v"))
+        .select(F.greatest("person", "friend").alias("u"), F.least("person", "friend").alias("v"))
         .distinct()
         .checkpoint(eager=True)
     )
     for _ in range(max_rounds):
-        star = _small_star(_large_star(edges)).checkpoint(eager=True)
-        changed = star.exceptAll(edges).limit(1).count() + edges.exceptAll(star).limit(1).count()
-        edges = star
-        if changed == 0:
+        if _is_star_forest(edges):
             break
+        edges = _small_star(_large_star(edges)).checkpoint(eager=True)
     else:
         raise RuntimeError(f"circles did not settle within {max_rounds} rounds")
-    parent = edges.groupBy("u").agg(F.min("v").alias("circle"))
     return (
-        people.join(parent, people["person"] == parent["u"], "left")
-        .select("person", F.coalesce(F.col("circle"), F.col("person")).alias("circle"))
+        people.join(edges, people["person"] == edges["u"], "left")
+        .select("person", F.coalesce(F.col("v"), F.col("person")).alias("circle"))
     )
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node with a parent has exactly one, and every parent is a root.
+
+    Edges run from the larger to the smaller handle, so each component is
+    then a star around its smallest member.  One shuffle over the nodes.
+    """
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("inn")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("inn"))
+    )
+    bad = (
+        ends.groupBy("node")
+        .agg(F.sum("out").alias("out"), F.max("inn").alias("inn"))
+        .where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inn") > 0)))
+    )
+    return bad.limit(1).count() == 0
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest node around u."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))

@@ -61,16 +61,19 @@ def ingest_landing(area: DataFrame, table_path: str, through: dt.date | None = N
         dated = dated.where(F.col("land_date") >= F.lit(start))
     if through is not None:
         dated = dated.where(F.col("land_date") <= F.lit(through))
+    reached = dated.agg(F.max("land_date")).first()[0]
+    if reached is None:
+        return
     batch = dated.dropDuplicates(["source", "path", "offset"]).select(*STORED_COLUMNS, "land_date")
+    # Rebalance so that each (source, day) folder gets a few files of a
+    # sensible size: adaptive execution splits busy days and merges quiet ones.
     (
-        batch.write.mode("overwrite")
+        batch.hint("rebalance", "source", "land_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source", "land_date")
         .parquet(table_path)
     )
-    reached = batch.agg(F.max("land_date")).first()[0]
-    if reached is None:
-        return
     spark.createDataFrame(
         [(start, reached, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
         "from_day DATE, to_day DATE, finished_at TIMESTAMP_NTZ",
