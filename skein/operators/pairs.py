@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skein.operators.ordering import with_position
+
 
 def distinct_pairs(df: DataFrame, k: str = "k", v: str = "v") -> DataFrame:
     """One row per distinct ``(k, v)``; duplicates collapse before the shuffle."""
@@ -18,3 +20,13 @@ def min_per_key(df: DataFrame, k: str = "k", v: str = "v") -> DataFrame:
     share of all rows sends one value per task, not all its rows.
     """
     return df.groupBy(k).agg(F.min(v).alias("min_v"))
+
+
+def sort_pairs(df: DataFrame, k: str = "k", v: str = "v", distinct: bool = True) -> DataFrame:
+    """Pairs in ascending order of ``k``, then ``v``, numbered by ``pos``.
+
+    With ``distinct`` (the default) each pair appears once; otherwise every
+    row stays and equal pairs are numbered in an arbitrary but fixed order.
+    """
+    rows = distinct_pairs(df, k, v) if distinct else df
+    return with_position(rows, [k, v])

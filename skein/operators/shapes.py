@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.packing import pack_int_pair, unpack_first, unpack_second
+from skein.operators.ordering import with_position
 
 
 def classify_shapes(df: DataFrame, length: str = "length", width: str = "width") -> DataFrame:
@@ -53,3 +54,17 @@ def area_counts(df: DataFrame, length: str = "length", width: str = "width") ->
     return per_shape.groupBy("bucket", "area").agg(
         F.sum("__n").alias("rectangles"), F.count(F.lit(1)).alias("shapes")
     )
+
+
+def sort_by_area(
+    df: DataFrame, length: str = "length", width: str = "width", keep_ties: bool = False
+) -> DataFrame:
+    """Rectangles by bucket (squares first), then ascending area, numbered by ``pos``.
+
+    By default one rectangle is kept per bucket and area (see
+    :func:`one_per_area`); ``keep_ties=True`` keeps every row, ordered by
+    length and width within an area.
+    """
+    if keep_ties:
+        return with_position(classify_shapes(df, length, width), ["bucket", "area", length, width])
+    return with_position(one_per_area(df, length, width), ["bucket", "area"])

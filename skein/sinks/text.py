@@ -64,3 +64,13 @@ def write_routed(
         .option("lineSep", "\n")
         .text(path)
     )
+
+
+def ingest_text(spark, source: str, target: str, fmt: str = "parquet", mode: str = "error") -> None:
+    """Load every line of the text files under ``source`` into a table at ``target``.
+
+    A distributed load: lines, not bytes or file names, are preserved, and
+    each task writes its own share.
+    """
+    lines = spark.read.option("lineSep", "\n").text(source).withColumnRenamed("value", "line")
+    lines.write.mode(mode).format(fmt).save(target)

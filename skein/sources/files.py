@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
+    ByteType,
     DoubleType,
+    IntegerType,
     LongType,
+    ShortType,
     StringType,
     StructField,
     StructType,
 )
 
+from skein.functions.fields import fields_after_trimming, integer_field
+
 # Suffixes whose codec the text reader applies by itself.
 COMPRESSED_SUFFIXES = (".gz", ".bz2", ".deflate")
 # Suffixes of files read as plain text; a file without a dot in its name is
@@ -31,6 +38,46 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
+def scan_delimited(
+    spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t", on_error: str = "drop"
+) -> DataFrame:
+    """Typed fields from delimited text lines, with ``line`` kept for reporting.
+
+    Trailing separators are dropped, then the line is split at every single
+    ``sep``; the first fields fill the schema's columns in order and further
+    fields are ignored.  Integer columns accept an optional sign and ASCII
+    digits only, within the column's range; string columns take the field as
+    it is.  A line with too few fields or a bad number is invalid: left out
+    with ``on_error="drop"``, or failing the read with ``on_error="fail"``.
+    """
+    struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    # A one-element generator keeps the split from being copied into the
+    # validity filter once per field (see skein.sources.parsers).
+    split = F.struct(fields_after_trimming(F.col("line"), sep).alias("__fields"))
+    lines = scan_lines(spark, path).select("*", F.inline(F.array(split)))
+    fields = F.col("__fields")
+    columns, checks = {}, [F.size(fields) >= len(struct.fields)]
+    for i, field in enumerate(struct.fields):
+        text = F.get(fields, i)
+        if isinstance(field.dataType, (IntegerType, LongType, ShortType, ByteType)):
+            value = integer_field(text, field.dataType.simpleString())
+            checks.append(value.isNotNull())
+        else:
+            value = text.cast(field.dataType)
+        columns[field.name] = value
+    typed = lines.withColumns(columns).withColumn("__valid", reduce(lambda a, b: a & b, checks))
+    if on_error == "fail":
+        keep = F.when(F.col("__valid"), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("invalid delimited line: "), F.col("line")))
+        )
+        typed = typed.where(keep)
+    elif on_error == "drop":
+        typed = typed.where(F.coalesce(F.col("__valid"), F.lit(False)))
+    else:
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    return typed.select(*struct.fieldNames(), "line")
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``(path, size_bytes, modified_at)`` for the files under ``path``.
 

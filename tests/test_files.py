@@ -92,3 +92,27 @@ def test_routed_outputs_are_sorted_per_folder(spark, scratch):
         assert keys == sorted((k, n) for b, k, n in rows if b == bucket)
     back = scan_lines(spark, target)
     assert back.count() == 3000 and set(back.columns) == {"line", "bucket"}
+
+
+def test_delimited_scan_types_and_errors(spark, scratch):
+    from skein.sources.files import scan_delimited
+
+    path = f"{scratch}/edges.txt"
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("a\t1\tx\n\t2\n b \t+3\t\nc\t\nd\t4.0\ne\t2147483648\n\n")
+    rows = scan_delimited(spark, path, "name STRING, n INT").collect()
+    assert sorted((r.name, r.n) for r in rows) == [("", 2), (" b ", 3), ("a", 1)]
+    with pytest.raises(Exception, match="invalid delimited line"):
+        scan_delimited(spark, path, "name STRING, n INT", on_error="fail").collect()
+
+
+def test_ingest_text_keeps_lines(spark, scratch):
+    from skein.sinks.text import ingest_text
+
+    source = f"{scratch}/landing"
+    spark.createDataFrame([(x,) for x in ODD_LINES], "value STRING").write.text(source)
+    ingest_text(spark, source, f"{scratch}/stored")
+    got = sorted(r.line for r in spark.read.parquet(f"{scratch}/stored").collect())
+    assert got == sorted(ODD_LINES)
+    with pytest.raises(AnalysisException):
+        ingest_text(spark, source, f"{scratch}/stored")

@@ -83,3 +83,17 @@ def test_positions_survive_many_partitions(spark):
     rows = with_position(df, ["k", "v"]).collect()
     assert [r.pos for r in rows] == list(range(1, 3001))
     assert [(r.k, r.v) for r in rows] == sorted((r.k, r.v) for r in rows)
+
+
+def test_sort_operators_with_and_without_ties(spark):
+    from skein.operators.pairs import sort_pairs
+    from skein.operators.shapes import sort_by_area
+
+    pairs = pairs_frame(spark, [(2, 1), (1, 5), (2, 1), (1, 5), (0, 9)])
+    assert [(r.k, r.v, r.pos) for r in sort_pairs(pairs).collect()] == [(0, 9, 1), (1, 5, 2), (2, 1, 3)]
+    assert [r.pos for r in sort_pairs(pairs, distinct=False).collect()] == [1, 2, 3, 4, 5]
+    rects = rects_frame(spark, [(3, 4), (2, 6), (2, 2), (1, 4)])
+    kept = [(r.bucket, r.length, r.width) for r in sort_by_area(rects).collect()]
+    assert kept == [(0, 2, 2), (1, 1, 4), (1, 2, 6)]
+    ties = [(r.bucket, r.length, r.width) for r in sort_by_area(rects, keep_ties=True).collect()]
+    assert ties == [(0, 2, 2), (1, 1, 4), (1, 2, 6), (1, 3, 4)]
