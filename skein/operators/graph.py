@@ -46,16 +46,17 @@ def degrees(adj: DataFrame) -> DataFrame:
     return adj.groupBy("person").agg(F.count(F.lit(1)).cast("int").alias("degree"))
 
 
-def neighbor_sets(adj: DataFrame, min_degree: int = 2) -> DataFrame:
+def neighbor_sets(arcs: DataFrame, min_degree: int = 2) -> DataFrame:
     """``(person, neighbors, degree)`` for people with at least ``min_degree`` friends.
 
-    ``neighbors`` is sorted in UTF-8 byte order.  The list is the result
-    itself, so it is built once per person from arcs that are already
-    distinct, with partial lists merged after the shuffle.
+    ``arcs`` holds ``(person, friend)`` rows, repeats allowed.  ``neighbors``
+    is sorted in UTF-8 byte order.  The set is the result itself; each task
+    sends one partial set per person, merged after the shuffle, so repeats
+    never travel.
     """
     return (
-        adj.groupBy("person")
-        .agg(F.sort_array(F.collect_list("friend")).alias("neighbors"))
+        arcs.groupBy("person")
+        .agg(F.sort_array(F.collect_set("friend")).alias("neighbors"))
         .withColumn("degree", F.size("neighbors"))
         .where(F.col("degree") >= min_degree)
     )

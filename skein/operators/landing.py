@@ -48,7 +48,7 @@ def rejected_lines(lines: DataFrame, source: str) -> DataFrame:
     return (
         checked.where(~F.col("valid"))
         .select(F.lit(source).alias("source"), "path", "offset", "line")
-        .dropDuplicates(["source", "path", "offset"])
+        .distinct()
     )
 
 

@@ -100,7 +100,7 @@ def run_temperature_sort(
     bad_temperature = checked.where(F.col("date_ok") & ~F.col("temp_ok")).select(
         F.lit("reading_lines").alias("source"), "path", "offset", "line"
     )
-    write_rejected(bad_temperature.dropDuplicates(["source", "path", "offset"]), quarantine)
+    write_rejected(bad_temperature.distinct(), quarantine)
     valid = distinct_lines(parse_readings(lines))
     routed = readings.route_by_year(valid, "year", 3)
     order = ["year", F.desc("temp_c"), "ts", "path", "offset"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skein.functions.dates import utc_date
 from skein.operators import landing as ops
 from skein.plans.sql_fragments import FRIENDS, PAIRS, READINGS, RECTS, with_
-from skein.sources.landing import read_landing_area, read_lines
+from skein.sources.landing import distinct_lines, read_landing_area, read_lines
 from skein.storage import scratch_folder
 
 
@@ -64,7 +64,7 @@ def ingest_landing(area: DataFrame, table_path: str, through: dt.date | None = N
     reached = dated.agg(F.max("land_date")).first()[0]
     if reached is None:
         return
-    batch = dated.dropDuplicates(["source", "path", "offset"]).select(*STORED_COLUMNS, "land_date")
+    batch = distinct_lines(dated.select(*STORED_COLUMNS, "land_date"))
     # Rebalance so that each (source, day) folder gets a few files of a
     # sensible size: adaptive execution splits busy days and merges quiet ones.
     (

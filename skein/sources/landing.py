@@ -37,10 +37,14 @@ def read_landing_area(
     return reduce(DataFrame.unionByName, frames)
 
 
-def distinct_lines(df: DataFrame, keys: tuple[str, ...] = ("path", "offset")) -> DataFrame:
-    """Keep one row per line identity; copies are identical, so any one will do.
-
-    The exchange hashes the whole key, so a file holding a large share of all
+def distinct_lines(df: DataFrame) -> DataFrame:
+    """Keep one row per line: copies of a line are identical in every column.
+
+    Whatever columns ``df`` carries (the line identity plus values derived
+    from the line), copies agree on all of them, so a whole-row distinct
+    folds them.  That plans as a hash aggregate (strings in a sort-based
+    ``first`` would need a sort on both sides of the shuffle), and the
+    exchange hashes the whole row, so a file holding a large share of all
     lines still spreads over every task.
     """
-    return df.dropDuplicates(list(keys))
+    return df.distinct()
