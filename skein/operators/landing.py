@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.sources.parsers import PARSERS
+from skein.functions.dates import LENIENT_DATE_TIME
+from skein.functions.fields import fields_after_trimming, is_integer_text
+from skein.sources.parsers import PARSERS, UNIT
 
 
 def duplicate_deliveries(area: DataFrame) -> DataFrame:
@@ -55,3 +57,64 @@ def rejected_lines(lines: DataFrame, source: str) -> DataFrame:
 def quarantine(frames: dict[str, DataFrame]) -> DataFrame:
     """``(source, path, offset, line)`` for every rejected line of every table."""
     return reduce(DataFrame.unionByName, [rejected_lines(df, name) for name, df in frames.items()])
+
+
+def _integer_fields_reason(line: F.Column, sep: str) -> F.Column:
+    fields = fields_after_trimming(line, sep)
+    first, second = F.get(fields, 0), F.get(fields, 1)
+    return (
+        F.when(F.size(fields) < 2, F.lit("field count"))
+        .when(~is_integer_text(first) | ~is_integer_text(second), F.lit("not an integer"))
+        .otherwise(F.lit("out of range"))
+    )
+
+
+def _reading_reason(line: F.Column) -> F.Column:
+    fields = fields_after_trimming(line, "\t")
+    first, second = F.get(fields, 0), F.get(fields, 1)
+    before_unit = F.substring_index(second, UNIT, 1)
+    return (
+        F.when(F.size(fields) != 2, F.lit("field count"))
+        .when(~F.coalesce(first.rlike(LENIENT_DATE_TIME), F.lit(False)), F.lit("bad date"))
+        .when(F.instr(second, UNIT) == 0, F.lit("missing unit"))
+        .when(~is_integer_text(before_unit), F.lit("bad temperature"))
+        .otherwise(F.lit("out of range"))
+    )
+
+
+def rejection_reason(source: str, line: F.Column) -> F.Column:
+    """Why a line that ``source``'s parser rejected was rejected; the first reason that applies.
+
+    ``blank`` (only spaces and tabs), ``field count``, then for numbers
+    ``not an integer`` or ``out of range``, and for readings ``bad date``,
+    ``missing unit``, ``bad temperature`` or ``out of range``.
+    """
+    blank = line.rlike(r"^[ \t]*\z")
+    if source == "pair_lines":
+        detail = _integer_fields_reason(line, " ")
+    elif source == "rect_lines":
+        detail = _integer_fields_reason(line, "\t")
+    elif source == "friend_lines":
+        detail = F.lit("field count")
+    elif source == "reading_lines":
+        detail = _reading_reason(line)
+    else:
+        raise ValueError(f"no parser for {source!r}")
+    return F.when(blank, F.lit("blank")).otherwise(detail)
+
+
+def rejection_reasons(rejected: DataFrame) -> DataFrame:
+    """``(source, reason, lines, example)`` from distinct rejected lines.
+
+    ``example`` is the smallest rejected line of that reason in byte order.
+    The classification runs on rejected lines only.
+    """
+    sources = [r for r in PARSERS]
+    reason = F.lit(None).cast("string")
+    for source in reversed(sources):
+        reason = F.when(F.col("source") == source, rejection_reason(source, F.col("line"))).otherwise(reason)
+    return (
+        rejected.withColumn("reason", reason)
+        .groupBy("source", "reason")
+        .agg(F.count(F.lit(1)).alias("lines"), F.min("line").alias("example"))
+    )

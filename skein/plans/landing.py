@@ -24,6 +24,28 @@ def landing_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.file_inventory(read_landing_area(spark, tables_dir))
 
 
+def landing_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(source, day, files, lines, size_bytes, extra_copies)`` per table and UTC landing day.
+
+    ``lines`` counts distinct (path, offset), ``size_bytes`` their UTF-8 bytes
+    plus one line end each, ``files`` the distinct paths that received lines
+    that day, and ``extra_copies`` the rows beyond the first copy of a line.
+    Copies share their landing time, so they fall on the same day.  Two
+    partial aggregates: per line (folding copies), then per day.
+    """
+    area = read_landing_area(spark, tables_dir).withColumn("day", utc_date(F.col("landed_at")))
+    per_line = area.groupBy("source", "day", "path", "offset").agg(
+        F.count(F.lit(1)).alias("__rows"),
+        (F.max(F.octet_length("line")) + F.lit(1)).cast("long").alias("__bytes"),
+    )
+    return per_line.groupBy("source", "day").agg(
+        F.count_distinct("path").alias("files"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("__bytes").alias("size_bytes"),
+        (F.sum("__rows") - F.count(F.lit(1))).alias("extra_copies"),
+    )
+
+
 QUARANTINED = ("pair_lines", "rect_lines", "friend_lines", "reading_lines")
 
 
@@ -33,6 +55,11 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.quarantine(frames)
 
 
+def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(source, reason, lines, example)``: how many lines each table rejects, and why."""
+    return ops.rejection_reasons(quarantine_bad_lines(spark, tables_dir))
+
+
 def write_quarantine(rejected: DataFrame, path: str) -> None:
     """Append rejected lines to the quarantine table, one folder per source."""
     rejected.write.mode("append").partitionBy("source").parquet(path)
@@ -125,6 +152,50 @@ SELECT source, path, count(*) AS lines, CAST(sum(strlen(line) + 1) AS BIGINT) AS
 FROM (SELECT DISTINCT source, path, "offset", line, landed_at FROM area)
 GROUP BY source, path
 """
+LANDING_DAILY_VOLUME_SQL = with_(_AREA) + """
+SELECT source, day, count(DISTINCT path) AS files, count(*) AS lines,
+       CAST(sum(bytes) AS BIGINT) AS size_bytes, CAST(sum(rows) - count(*) AS BIGINT) AS extra_copies
+FROM (SELECT source, CAST(timezone('UTC', landed_at) AS DATE) AS day, path, "offset",
+             count(*) AS rows, max(strlen(line)) + 1 AS bytes
+      FROM area GROUP BY 1, 2, 3, 4)
+GROUP BY source, day
+"""
+REJECTION_REASONS_SQL = with_(PAIRS, RECTS, FRIENDS, READINGS).rstrip() + r""",
+bad AS (
+  SELECT 'pair_lines' AS source, line FROM pair_fields
+    WHERE (path, "offset") NOT IN (SELECT (path, "offset") FROM pairs)
+  UNION ALL SELECT 'rect_lines', line FROM rect_fields
+    WHERE (path, "offset") NOT IN (SELECT (path, "offset") FROM rects)
+  UNION ALL SELECT 'friend_lines', line FROM friend_fields
+    WHERE (path, "offset") NOT IN (SELECT (path, "offset") FROM friends)
+  UNION ALL SELECT 'reading_lines', line FROM reading_fields
+    WHERE (path, "offset") NOT IN (SELECT (path, "offset") FROM readings)),
+split AS (
+  SELECT source, line,
+    string_split(regexp_replace(line, CASE WHEN source = 'pair_lines' THEN ' +$' ELSE '\t+$' END, ''),
+                 CASE WHEN source = 'pair_lines' THEN ' ' ELSE chr(9) END) AS fs
+  FROM bad),
+classified AS (
+  SELECT source, line,
+    CASE
+      WHEN regexp_full_match(line, '[ \t]*') THEN 'blank'
+      WHEN source = 'friend_lines' THEN 'field count'
+      WHEN source IN ('pair_lines', 'rect_lines') THEN
+        CASE WHEN len(fs) < 2 THEN 'field count'
+             WHEN NOT regexp_full_match(fs[1], '[+-]?[0-9]+') OR NOT regexp_full_match(fs[2], '[+-]?[0-9]+')
+               THEN 'not an integer'
+             ELSE 'out of range' END
+      ELSE
+        CASE WHEN len(fs) <> 2 THEN 'field count'
+             WHEN NOT regexp_matches(fs[1], '^ *[0-9]{1,4}-[0-9]{1,4}-[0-9]{1,4} +[0-9]{1,4}:[0-9]{1,4}:[0-9]{1,4}')
+               THEN 'bad date'
+             WHEN position('℃' IN fs[2]) = 0 THEN 'missing unit'
+             WHEN NOT regexp_full_match(split_part(fs[2], '℃', 1), '[+-]?[0-9]+') THEN 'bad temperature'
+             ELSE 'out of range' END
+    END AS reason
+  FROM split)
+SELECT source, reason, count(*) AS lines, min(line) AS example FROM classified GROUP BY source, reason
+"""
 LANDING_INGEST_JOB_SQL = with_(_AREA) + """
 SELECT DISTINCT source, path, "offset", line, landed_at FROM area
 """

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skein.functions.dates import utc_date
 from skein.functions.text import tokens
 from skein.operators.ordering import with_position
 from skein.operators.text import tokenize, word_count as count_words, word_report
@@ -42,6 +43,21 @@ def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_report_frame(text_lines(spark, tables_dir))
 
 
+def word_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(word, first_landed_at, first_day)``: when each distinct word first landed.
+
+    A minimum does not depend on copies, so repeated deliveries are not
+    removed; the minimum is taken partially before the shuffle.
+    """
+    lines = read_lines(spark, tables_dir, "text_lines")
+    words = lines.select(F.explode(tokens(F.col("line"))).alias("word"), "landed_at")
+    return (
+        words.groupBy("word")
+        .agg(F.min("landed_at").alias("first_landed_at"))
+        .withColumn("first_day", utc_date(F.col("first_landed_at")))
+    )
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """``(words, tokens)``: an estimate of distinct words and the exact token count.
 
@@ -96,6 +112,12 @@ def approx_top_words(spark: SparkSession, tables_dir: str, support: int = 2000)
 # Reference SQL (DuckDB, landing tables as views) stating what the queries return.
 TOKENIZE_LINES_SQL = with_(TOKENS) + "SELECT path, \"offset\", token_no, word FROM tokens"
 WORD_COUNT_SQL = with_(TOKENS) + "SELECT word, n FROM word_counts"
+WORD_FIRST_SEEN_SQL = r"""
+SELECT word, min(landed_at) AS first_landed_at,
+       CAST(timezone('UTC', min(landed_at)) AS DATE) AS first_day
+FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word, landed_at FROM text_lines)
+GROUP BY word
+"""
 WORD_COUNT_JOB_SQL = with_(TOKENS) + """
 SELECT bucket, word, n, row_number() OVER (ORDER BY bucket, word) AS pos
 FROM (SELECT CASE WHEN unicode(word) > 74 THEN 0 ELSE 1 END AS bucket, word, n FROM word_counts)

@@ -74,3 +74,25 @@ def test_incremental_merge_is_idempotent(spark, scratch):
     assert merge_days(spark, lines, store, [dt.date(2026, 1, 5), dt.date(2026, 1, 6)]) == 1
     got = {r.word: r.n for r in read_word_counts(spark, store).collect()}
     assert got == {"a": 2, "b": 2, "c": 1}
+
+
+def test_rejection_reasons_name_the_first_failing_rule(spark):
+    from skein.operators.landing import quarantine, rejection_reasons
+
+    frames = {
+        "pair_lines": line_frame(spark, ["", " \t", "1", "1 x", "1 99999999999999999999", "1 2"], "/p"),
+        "rect_lines": line_frame(spark, ["4 5", "4\t3000000000"], "/r"),
+        "friend_lines": line_frame(spark, ["a\t", "a\tb"], "/f"),
+        "reading_lines": line_frame(spark, [
+            "1950-01-01 00:00:00", "junk\t5℃", "1950-01-01 00:00:00\t5", "1950-01-01 00:00:00\t5.5℃",
+            "1950-01-01 00:00:00\t3000000000℃", "1950-01-01 00:00:00\t5℃",
+        ], "/t"),
+    }
+    got = {(r.source, r.reason): r.lines for r in rejection_reasons(quarantine(frames)).collect()}
+    assert got == {
+        ("pair_lines", "blank"): 2, ("pair_lines", "field count"): 1, ("pair_lines", "not an integer"): 1,
+        ("pair_lines", "out of range"): 1, ("rect_lines", "field count"): 1, ("rect_lines", "out of range"): 1,
+        ("friend_lines", "field count"): 1, ("reading_lines", "field count"): 1, ("reading_lines", "bad date"): 1,
+        ("reading_lines", "missing unit"): 1, ("reading_lines", "bad temperature"): 1,
+        ("reading_lines", "out of range"): 1,
+    }
