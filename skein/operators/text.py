@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.text import initial_bucket, tokens
@@ -38,3 +39,43 @@ def word_report(df: DataFrame, text: str = "line", pivot: str = "J") -> DataFram
     """``(bucket, word, n)``: the word counts split in two by first character."""
     counted = route_by_initial(word_count(df, text), "word", pivot)
     return counted.select("bucket", "word", "n")
+
+
+def heavy_hitters(df: DataFrame, text: str = "line", support: int = 2000) -> DataFrame:
+    """``(word, n_est)``: the words making up at least ``1 / support`` of all tokens.
+
+    Each task counts its own tokens (Arrow batches into pandas) and keeps only
+    the words that reach ``1 / support`` of its token total, so it ships at
+    most ``support`` words and one total instead of its whole vocabulary.  A
+    word loses less than that share in each task, so ``n_est`` never exceeds
+    the true count and falls short of it by less than ``N / support`` (N the
+    token total).  Reporting the words with ``n_est >= N / support`` therefore
+    includes every word with a true count of at least ``2 N / support`` and
+    none below ``N / support``.
+    """
+    words = df.select(F.explode(tokens(F.col(text))).alias("word"))
+
+    def frequent(batches):
+        parts = [batch["word"].value_counts() for batch in batches]
+        if not parts:
+            return
+        counts = pd.concat(parts).groupby(level=0).sum()
+        total = int(counts.sum())
+        kept = counts[counts * support >= total]
+        yield pd.DataFrame(
+            {
+                "word": pd.Series(list(kept.index) + [None], dtype=object),
+                "n": pd.Series(list(kept.to_numpy()) + [total], dtype="int64"),
+            }
+        )
+
+    local = words.mapInPandas(frequent, "word STRING, n BIGINT")
+    merged = local.groupBy("word").agg(F.sum("n").alias("n_est"))
+    # At most `support` words per task plus one total row per task: a small
+    # frame, so a window over all of it is cheap.
+    total = F.sum(F.when(F.col("word").isNull(), F.col("n_est"))).over(Window.partitionBy())
+    return (
+        merged.withColumn("__total", total)
+        .where(F.col("word").isNotNull() & (F.col("n_est") * support >= F.col("__total")))
+        .select("word", "n_est")
+    )

@@ -6,14 +6,13 @@ before tokens are counted.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.dates import utc_date
 from skein.functions.text import tokens
 from skein.operators.ordering import with_position
-from skein.operators.text import tokenize, word_count as count_words, word_report
+from skein.operators.text import heavy_hitters, tokenize, word_count as count_words, word_report
 from skein.plans.sql_fragments import TOKENS, with_
 from skein.sources.landing import distinct_lines, read_lines
 
@@ -74,39 +73,11 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 def approx_top_words(spark: SparkSession, tables_dir: str, support: int = 2000) -> DataFrame:
     """``(word, n_est)``: words occurring at least ``N / support`` times, estimated.
 
-    Each task counts its own tokens and keeps only the words that reach
-    ``1 / support`` of its token total, so it ships at most ``support`` words.
-    A word loses less than that share in each task, so ``n_est`` never
-    exceeds the true count and falls short of it by less than ``N / support``
-    (N the token total).  Hence every word with a true count of at least
-    ``2 N / support`` is reported, and none below ``N / support``.
+    See :func:`skein.operators.text.heavy_hitters`; with the default support
+    every word with at least N/1000 occurrences is reported, none below
+    N/2000, and each estimate is within N/2000 of the true count.
     """
-    words = text_lines(spark, tables_dir).select(F.explode(tokens(F.col("line"))).alias("word"))
-
-    def frequent(batches):
-        parts = [batch["word"].value_counts() for batch in batches]
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=0).sum()
-        total = int(counts.sum())
-        kept = counts[counts * support >= total]
-        yield pd.DataFrame(
-            {
-                "word": pd.Series(list(kept.index) + [None], dtype=object),
-                "n": pd.Series(list(kept.to_numpy()) + [total], dtype="int64"),
-            }
-        )
-
-    local = words.mapInPandas(frequent, "word STRING, n BIGINT")
-    merged = local.groupBy("word").agg(F.sum("n").alias("n_est"))
-    # At most `support` words per task plus one total row per task: a small
-    # frame, so a window over all of it is cheap.
-    total = F.sum(F.when(F.col("word").isNull(), F.col("n_est"))).over(Window.partitionBy())
-    return (
-        merged.withColumn("__total", total)
-        .where(F.col("word").isNotNull() & (F.col("n_est") * support >= F.col("__total")))
-        .select("word", "n_est")
-    )
+    return heavy_hitters(text_lines(spark, tables_dir), "line", support)
 
 
 # Reference SQL (DuckDB, landing tables as views) stating what the queries return.
