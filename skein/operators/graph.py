@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skein.storage import checkpoint_root
+
 # Friends per salted slice in friend_pairs: a popular person's list is split
 # into slices of about this many, so no task expands more than
 # SLICE * degree pairs.
@@ -80,7 +82,24 @@ def suggestion_volume(adj: DataFrame) -> DataFrame:
     )
 
 
-def friend_pairs(adj: DataFrame) -> DataFrame:
+def with_degrees(adj: DataFrame) -> DataFrame:
+    """``(person, friend, degree)``, pinned with a reliable checkpoint.
+
+    The suggestion plans read the arcs three times (both sides of the
+    self-join and the friendship anti-join); pinning them once avoids
+    re-reading and re-folding the raw lines for each.  The arcs are spread
+    by a hash of the whole arc over the session's shuffle partitions first:
+    the expansion that follows is much larger than its input, so it must
+    not inherit a partition count sized for the input alone.
+    """
+    spark = adj.sparkSession
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    linked = adj.join(degrees(adj), "person").repartition(parts, "person", "friend")
+    return linked.checkpoint(eager=True)
+
+
+def friend_pairs(adj: DataFrame, linked: DataFrame | None = None) -> DataFrame:
     """``(via, person, candidate)`` for every ordered pair of distinct friends of ``via``.
 
     This is the bag of "people you may know": d(d-1) rows for a person of
@@ -90,16 +109,17 @@ def friend_pairs(adj: DataFrame) -> DataFrame:
     the self-join is keyed by (via, slice) and the candidate side is copied
     once per slice.  Every (via, slice) task then expands at most
     ``SLICE * d`` pairs, and the copies add about ``d^2 / SLICE`` rows, small
-    next to the d^2 output.
+    next to the d^2 output.  ``linked`` is :func:`with_degrees` of ``adj``
+    when the caller already has it.
     """
-    with_degree = adj.join(degrees(adj), "person")
+    linked = with_degrees(adj) if linked is None else linked
     slices = F.ceil(F.col("degree") / F.lit(SLICE)).cast("int")
-    members = with_degree.select(
+    members = linked.select(
         F.col("person").alias("via"),
         F.col("friend").alias("person"),
         F.pmod(F.xxhash64("friend"), slices.cast("long")).cast("int").alias("__slice"),
     )
-    candidates = with_degree.select(
+    candidates = linked.select(
         F.col("person").alias("via"),
         F.col("friend").alias("candidate"),
         F.explode(F.sequence(F.lit(0), slices - 1)).alias("__slice"),
@@ -118,12 +138,13 @@ def mutual_friend_counts(adj: DataFrame) -> DataFrame:
     expansion; existing friendships are removed with an anti join on the
     pair, which hashes the whole pair and so does not skew.
     """
+    linked = with_degrees(adj)
     counts = (
-        friend_pairs(adj)
+        friend_pairs(adj, linked)
         .groupBy("person", "candidate")
         .agg(F.count(F.lit(1)).alias("shared"))
     )
-    friends = adj.select("person", F.col("friend").alias("candidate"))
+    friends = linked.select("person", F.col("friend").alias("candidate"))
     return counts.join(friends, ["person", "candidate"], "left_anti")
 
 
