@@ -133,7 +133,8 @@ def landing_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored_lines(spark, table)
 
 
-# Reference SQL (DuckDB, landing tables as views) stating what the queries return.
+# DuckDB SQL over the landing tables (as views) stating what each query returns;
+# the tests compare the queries with it.
 _AREA = """
 area AS (
   SELECT 'text_lines' AS source, * FROM text_lines

@@ -54,7 +54,8 @@ def approx_distinct_pairs(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     )
 
 
-# Reference SQL (DuckDB, landing tables as views) stating what the queries return.
+# DuckDB SQL over the landing tables (as views) stating what each query returns;
+# the tests compare the queries with it.
 PARSE_PAIR_LINES_SQL = with_(PAIRS) + "SELECT path, \"offset\", k, v FROM pairs"
 PAIR_SORT_JOB_SQL = with_(PAIRS) + """
 SELECT k, v, row_number() OVER (ORDER BY k, v) AS pos FROM (SELECT DISTINCT k, v FROM pairs)

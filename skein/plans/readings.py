@@ -120,7 +120,8 @@ def write_routed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_lines(spark, target).select(F.col("bucket").cast("int"), "line")
 
 
-# Reference SQL (DuckDB, landing tables as views) stating what the queries return.
+# DuckDB SQL over the landing tables (as views) stating what each query returns;
+# the tests compare the queries with it.
 PARSE_READINGS_SQL = with_(READINGS) + """
 SELECT path, "offset", ts, year, temp_c, line FROM readings
 """

@@ -55,7 +55,8 @@ def rectangle_area_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return area_counts(parse_rect_lines(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, landing tables as views) stating what the queries return.
+# DuckDB SQL over the landing tables (as views) stating what each query returns;
+# the tests compare the queries with it.
 PARSE_RECT_LINES_SQL = with_(RECTS) + "SELECT path, \"offset\", length, width FROM rects"
 CLASSIFY_RECTANGLES_SQL = with_(RECTS) + """
 SELECT path, "offset", length, width, area, bucket FROM rects

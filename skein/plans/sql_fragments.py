@@ -1,7 +1,7 @@
 """DuckDB SQL fragments that restate the line parsers, for checking the queries.
 
 Each constant is a ``WITH`` list item over the landing tables registered as
-views under their own names.  The query modules build their reference SQL
+views under their own names.  The query modules build their checking SQL
 from these, and the tests compare each query with its SQL on small tables.
 """
 

@@ -80,7 +80,8 @@ def approx_top_words(spark: SparkSession, tables_dir: str, support: int = 2000)
     return heavy_hitters(text_lines(spark, tables_dir), "line", support)
 
 
-# Reference SQL (DuckDB, landing tables as views) stating what the queries return.
+# DuckDB SQL over the landing tables (as views) stating what each query returns;
+# the tests compare the queries with it.
 TOKENIZE_LINES_SQL = with_(TOKENS) + "SELECT path, \"offset\", token_no, word FROM tokens"
 WORD_COUNT_SQL = with_(TOKENS) + "SELECT word, n FROM word_counts"
 WORD_FIRST_SEEN_SQL = r"""

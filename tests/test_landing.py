@@ -17,6 +17,7 @@ DAY3 = dt.datetime(2026, 1, 8, 0, 15, 0)
 
 
 def area(spark):
+    # Made-up landing rows for the test, with a repeated delivery and a bad pair line.
     text = line_frame(spark, ["a b", "", "b"], "/landing/text/t1.txt", DAY1)
     text2 = line_frame(spark, ["c a"], "/landing/text/t2.txt", DAY2)
     copy = line_frame(spark, ["a b"], "/landing/text/t1.txt", DAY1)
@@ -79,6 +80,7 @@ def test_incremental_merge_is_idempotent(spark, scratch):
 def test_rejection_reasons_name_the_first_failing_rule(spark):
     from skein.operators.landing import quarantine, rejection_reasons
 
+    # Made-up lines for the test, most of them deliberately malformed.
     frames = {
         "pair_lines": line_frame(spark, ["", " \t", "1", "1 x", "1 99999999999999999999", "1 2"], "/p"),
         "rect_lines": line_frame(spark, ["4 5", "4\t3000000000"], "/r"),

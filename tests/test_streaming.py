@@ -12,6 +12,7 @@ ONCE = {"availableNow": True}
 
 
 def land(spark, folder, rows):
+    # The tests land made-up line files.
     spark.createDataFrame(rows, SCHEMA).repartition(1).write.mode("append").parquet(folder)
 
 
