@@ -26,8 +26,8 @@ def filter_years(df: DataFrame, ts: str = "ts", first: int = 1949, last: int = 1
     Bounds on the timestamp itself, rather than on ``year(ts)``, can be pushed
     into a columnar scan when ``ts`` is stored.
     """
-    start, end = year_bounds(first, last)
-    return df.where((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)))
+    start, end = (F.lit(f"{b:%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz") for b in year_bounds(first, last))
+    return df.where((F.col(ts) >= start) & (F.col(ts) < end))
 
 
 def yearly_maxima(df: DataFrame) -> DataFrame:
