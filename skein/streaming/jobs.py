@@ -199,3 +199,43 @@ def start_neighbor_sets(
 def read_results(spark: SparkSession, result_dir: str, keys: tuple[str, ...]) -> DataFrame:
     """The current result table of a streaming job."""
     return read_upserted(spark, result_dir, keys)
+
+
+STREAMS = {
+    "word-count": start_word_count,
+    "hottest-per-year": start_hottest_per_year,
+    "daily-max-temperature": start_daily_max_temperature,
+    "neighbor-sets": start_neighbor_sets,
+}
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run one streaming job until it is stopped (or, with ``--once``, until it has caught up)."""
+    import argparse
+
+    parser = argparse.ArgumentParser(prog="python -m skein.streaming.jobs")
+    parser.add_argument("job", choices=sorted([*STREAMS, "group-min"]))
+    parser.add_argument("--landing", required=True, help="folder where landing line files arrive")
+    parser.add_argument("--checkpoint", required=True, help="folder for progress and state")
+    parser.add_argument("--result", required=True, help="folder of the upserted result table")
+    parser.add_argument("--quarantine", help="folder for rejected pair lines (group-min)")
+    parser.add_argument("--trigger", default="1 minute", help="processing-time trigger interval")
+    parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName(f"skein-stream-{args.job}").getOrCreate()
+    trigger = {"availableNow": True} if args.once else {"processingTime": args.trigger}
+    if args.job == "group-min":
+        if not args.quarantine:
+            parser.error("group-min needs --quarantine")
+        queries = start_group_min(spark, args.landing, args.checkpoint, args.result, args.quarantine, trigger)
+    else:
+        queries = (STREAMS[args.job](spark, args.landing, args.checkpoint, args.result, trigger),)
+    for query in queries:
+        query.awaitTermination()
+    return 0
+
+
+if __name__ == "__main__":
+    import sys
+
+    sys.exit(main())

@@ -76,3 +76,11 @@ def test_neighbor_sets_grow(spark, scratch):
     run(jobs.start_neighbor_sets(spark, landing, ckpt, out, ONCE, 1))
     got = {r.person: (list(r.neighbors), r.degree) for r in jobs.read_results(spark, out, ("person",)).collect()}
     assert got == {"a": (["b", "c"], 2), "b": (["a", "d"], 2)}
+
+
+def test_command_line_runs_once(spark, scratch):
+    landing, ckpt, out = f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/out"
+    land(spark, landing, [("/a", 0, "x x y", T0)])
+    assert jobs.main(["word-count", "--landing", landing, "--checkpoint", ckpt, "--result", out, "--once"]) == 0
+    got = {r.word: r.n for r in jobs.read_results(spark, out, ("word",)).collect()}
+    assert got == {"x": 2, "y": 1}
