@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from skein.operators import graph, pairs, readings, shapes
 from skein.operators.landing import rejected_lines
 from skein.operators.text import word_report
+from skein.plans.landing import write_quarantine
 from skein.sinks.text import write_delimited, write_routed
 from skein.sources.landing import distinct_lines
 from skein.sources.parsers import (
@@ -40,12 +41,7 @@ def read_input(spark: SparkSession, path: str) -> DataFrame:
 
 def write_rejected(rejected: DataFrame, quarantine: str) -> None:
     """Replace this source's part of the quarantine table with ``rejected``."""
-    (
-        rejected.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source")
-        .parquet(quarantine)
-    )
+    write_quarantine(rejected, quarantine)
 
 
 def run_word_count(spark: SparkSession, input_path: str, output: str, mode: str = "error") -> None:
@@ -127,6 +123,29 @@ def run_hottest_days(spark: SparkSession, input_path: str, output: str, mode: st
     write_delimited(days, output, ["year", "day", "temp_c", "day_rank"], mode=mode, order_by=["year", "day_rank"])
 
 
+def run_quarantine(spark: SparkSession, input_path: str, output: str, mode: str = "overwrite") -> None:
+    """Write every rejected line of the four parsed tables under ``input_path`` (a tables folder)."""
+    from skein.plans.landing import quarantine_bad_lines
+
+    write_rejected(quarantine_bad_lines(spark, input_path), output)
+
+
+def run_ingest(spark: SparkSession, input_path: str, output: str, mode: str = "append") -> None:
+    """Load the landing area under ``input_path`` (a tables folder) into the stored lines table."""
+    from skein.plans.landing import ingest_landing
+    from skein.sources.landing import read_landing_area
+
+    ingest_landing(read_landing_area(spark, input_path), output)
+
+
+def run_merge_words(spark: SparkSession, input_path: str, output: str, mode: str = "append") -> None:
+    """Merge every landing day of the text lines not yet in the word-count store at ``output``."""
+    from skein.plans.incremental import landing_days, merge_days
+
+    lines = read_input(spark, input_path)
+    merge_days(spark, lines, output, landing_days(lines))
+
+
 JOBS = {
     "word-count": run_word_count,
     "pair-sort": run_pair_sort,
@@ -136,6 +155,9 @@ JOBS = {
     "friend-suggestions": run_friend_suggestions,
     "hottest-times": run_hottest_times,
     "hottest-days": run_hottest_days,
+    "quarantine": run_quarantine,
+    "ingest": run_ingest,
+    "merge-words": run_merge_words,
 }
 NEEDS_QUARANTINE = {"pair-sort", "group-min", "area-sort", "temperature-sort"}
 
@@ -143,7 +165,9 @@ NEEDS_QUARANTINE = {"pair-sort", "group-min", "area-sort", "temperature-sort"}
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m skein.plans.jobs", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--input", required=True, help="landing line table (Parquet)")
+    parser.add_argument(
+        "--input", required=True, help="landing line table (Parquet); a tables folder for quarantine and ingest"
+    )
     parser.add_argument("--output", required=True, help="output folder")
     parser.add_argument("--quarantine", help="quarantine table for rejected lines")
     parser.add_argument("--mode", help="'error' or 'overwrite'; each job has its own default")

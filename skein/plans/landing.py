@@ -61,8 +61,17 @@ def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Append rejected lines to the quarantine table, one folder per source."""
-    rejected.write.mode("append").partitionBy("source").parquet(path)
+    """Write rejected lines to the quarantine table, one folder per source.
+
+    Each source's folder is replaced, so running the job again does not
+    list a line twice.
+    """
+    (
+        rejected.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source")
+        .parquet(path)
+    )
 
 
 STORED_COLUMNS = ("source", "path", "offset", "line", "landed_at")
