@@ -126,7 +126,10 @@ def _last_loaded_day(spark: SparkSession, log_path: str) -> dt.date | None:
 
 
 def read_stored_lines(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored lines table with its five columns."""
+    """The stored lines table with its five columns (empty before the first load)."""
+    if _last_loaded_day(spark, f"{table_path.rstrip('/')}/_loads") is None:
+        schema = "source STRING, path STRING, offset BIGINT, line STRING, landed_at TIMESTAMP"
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(table_path).select(*STORED_COLUMNS)
 
 
