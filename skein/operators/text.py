@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.text import initial_bucket, tokens
+from skein.storage import checkpoint_root
 
 
 def tokenize(df: DataFrame, text: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -69,13 +70,15 @@ def heavy_hitters(df: DataFrame, text: str = "line", support: int = 2000) -> Dat
             }
         )
 
-    local = words.mapInPandas(frequent, "word STRING, n BIGINT")
-    merged = local.groupBy("word").agg(F.sum("n").alias("n_est"))
-    # At most `support` words per task plus one total row per task: a small
-    # frame, so a window over all of it is cheap.
-    total = F.sum(F.when(F.col("word").isNull(), F.col("n_est"))).over(Window.partitionBy())
+    # At most `support` words and one total per task: small enough to pin
+    # with a reliable checkpoint, so the token total can be read as a scalar
+    # without running the per-task counting twice.
+    checkpoint_root(df.sparkSession)
+    local = words.mapInPandas(frequent, "word STRING, n BIGINT").checkpoint(eager=True)
+    total = local.where(F.col("word").isNull()).agg(F.sum("n")).first()[0] or 0
     return (
-        merged.withColumn("__total", total)
-        .where(F.col("word").isNotNull() & (F.col("n_est") * support >= F.col("__total")))
-        .select("word", "n_est")
+        local.where(F.col("word").isNotNull())
+        .groupBy("word")
+        .agg(F.sum("n").alias("n_est"))
+        .where(F.col("n_est") * support >= F.lit(total))
     )

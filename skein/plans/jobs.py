@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from skein.operators import graph, pairs, readings, shapes
 from skein.operators.landing import rejected_lines
 from skein.operators.text import word_report
-from skein.plans.landing import write_quarantine
+from skein.plans.incremental import landing_days, merge_days
+from skein.plans.landing import ingest_landing, quarantine_bad_lines, write_quarantine
 from skein.sinks.text import write_delimited, write_routed
-from skein.sources.landing import distinct_lines
+from skein.sources.landing import distinct_lines, read_landing_area
 from skein.sources.parsers import (
     check_readings,
     parse_friend_lines,
@@ -125,23 +126,16 @@ def run_hottest_days(spark: SparkSession, input_path: str, output: str, mode: st
 
 def run_quarantine(spark: SparkSession, input_path: str, output: str, mode: str = "overwrite") -> None:
     """Write every rejected line of the four parsed tables under ``input_path`` (a tables folder)."""
-    from skein.plans.landing import quarantine_bad_lines
-
     write_rejected(quarantine_bad_lines(spark, input_path), output)
 
 
 def run_ingest(spark: SparkSession, input_path: str, output: str, mode: str = "append") -> None:
     """Load the landing area under ``input_path`` (a tables folder) into the stored lines table."""
-    from skein.plans.landing import ingest_landing
-    from skein.sources.landing import read_landing_area
-
     ingest_landing(read_landing_area(spark, input_path), output)
 
 
 def run_merge_words(spark: SparkSession, input_path: str, output: str, mode: str = "append") -> None:
     """Merge every landing day of the text lines not yet in the word-count store at ``output``."""
-    from skein.plans.incremental import landing_days, merge_days
-
     lines = read_input(spark, input_path)
     merge_days(spark, lines, output, landing_days(lines))
 
