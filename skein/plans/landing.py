@@ -30,19 +30,25 @@ def landing_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``lines`` counts distinct (path, offset), ``size_bytes`` their UTF-8 bytes
     plus one line end each, ``files`` the distinct paths that received lines
     that day, and ``extra_copies`` the rows beyond the first copy of a line.
-    Copies share their landing time, so they fall on the same day.  Two
-    partial aggregates: per line (folding copies), then per day.
+    Copies share their landing time, so they fall on the same day.  Three
+    partial aggregates (per line, folding copies; per file; per day) rather
+    than a distinct count, which would expand every row.
     """
     area = read_landing_area(spark, tables_dir).withColumn("day", utc_date(F.col("landed_at")))
     per_line = area.groupBy("source", "day", "path", "offset").agg(
         F.count(F.lit(1)).alias("__rows"),
         (F.max(F.octet_length("line")) + F.lit(1)).cast("long").alias("__bytes"),
     )
-    return per_line.groupBy("source", "day").agg(
-        F.count_distinct("path").alias("files"),
-        F.count(F.lit(1)).alias("lines"),
+    per_file = per_line.groupBy("source", "day", "path").agg(
+        F.count(F.lit(1)).alias("__lines"),
+        F.sum("__bytes").alias("__bytes"),
+        F.sum("__rows").alias("__rows"),
+    )
+    return per_file.groupBy("source", "day").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("__lines").alias("lines"),
         F.sum("__bytes").alias("size_bytes"),
-        (F.sum("__rows") - F.count(F.lit(1))).alias("extra_copies"),
+        (F.sum("__rows") - F.sum("__lines")).alias("extra_copies"),
     )
 
 
