@@ -2,8 +2,9 @@
 
 Inputs carry ``ts`` (TIMESTAMP_NTZ), ``year`` and ``temp_c`` as produced by
 :func:`skein.sources.parsers.parse_readings`.  Years come from four-digit date
-fields plus a bounded roll-over, so a table keyed by year has at most about
-eleven thousand rows; that bound is what makes broadcasting such a table safe.
+fields plus a bounded roll-over, so there are few of them: anything keyed by
+year alone is small, and per-year work must never collect a year's readings
+in one task.
 """
 
 from __future__ import annotations
@@ -38,11 +39,13 @@ def yearly_maxima(df: DataFrame) -> DataFrame:
 def hottest_per_year(df: DataFrame) -> DataFrame:
     """Every reading whose ``temp_c`` equals its year's highest, ties included.
 
-    The per-year maxima (bounded by the year domain) are broadcast back to
-    the readings; no window gathers a whole year into one task.
+    ``rank() <= 1`` directly after the window lets Spark trim each task to
+    its own top-ranked rows per year before the shuffle (a partial window
+    group limit), so one scan suffices and only local ties travel; a year
+    never gathers all its readings in one task.
     """
-    maxima = yearly_maxima(df)
-    return df.join(F.broadcast(maxima), "year").where(F.col("temp_c") == F.col("max_temp_c"))
+    hottest_first = Window.partitionBy("year").orderBy(F.desc("temp_c"))
+    return df.withColumn("__rank", F.rank().over(hottest_first)).where(F.col("__rank") <= 1).drop("__rank")
 
 
 def daily_maxima(df: DataFrame) -> DataFrame:

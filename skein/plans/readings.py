@@ -42,7 +42,7 @@ def filter_reading_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _hottest(readings: DataFrame) -> DataFrame:
-    # Copies are folded after the filter, when only the hottest rows are left.
+    # Copies are folded after the ranking, when only the hottest rows are left.
     hot = ops.hottest_per_year(readings)
     return distinct_lines(hot.select("year", "ts", "temp_c", "path", "offset"))
 

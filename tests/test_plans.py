@@ -58,6 +58,9 @@ def test_key_only_queries_prune_the_line_column(spark, data_root):
     assert "ReadSchema: struct<path:string,offset:bigint>" in plan
 
 
-def test_top_k_is_trimmed_before_its_shuffle(spark, data_root):
-    plan = plan_text(graph.top_friend_suggestions(spark, f"{data_root}/sf0.001"))
-    assert "WindowGroupLimit" in plan
+@pytest.mark.parametrize(
+    "query", [graph.top_friend_suggestions, readings.hottest_per_year, readings.hottest_days_per_year]
+)
+def test_rankings_are_trimmed_before_their_shuffle(spark, data_root, query):
+    plan = plan_text(query(spark, f"{data_root}/sf0.001"))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
