@@ -210,14 +210,17 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of u to the smallest node around u."""
+    """Link every larger neighbour of u to the smallest node around u.
+
+    Repeated edges in the output are left for the small-star step, whose
+    distinct removes them anyway.
+    """
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = both.groupBy("u").agg(F.min("v").alias("m"))
     return (
         both.join(low, "u")
         .where(F.col("v") > F.col("u"))
         .select(F.col("v").alias("u"), F.least("m", "u").alias("v"))
-        .distinct()
     )
 
 
