@@ -41,7 +41,7 @@ def sort_all_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_position(parse_pair_lines(spark, tables_dir), ["k", "v", "path", "offset"])
 
 
-def approx_distinct_pairs(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_pairs(spark: SparkSession, tables_dir: str, rsd: float = 0.0125) -> DataFrame:
     """``(valid_lines, pairs)``: exact valid line count and estimated distinct pairs.
 
     Copies are folded first (one shuffle of the small parsed rows); then a

@@ -57,11 +57,14 @@ def word_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0125) -> DataFrame:
     """``(words, tokens)``: an estimate of distinct words and the exact token count.
 
     HyperLogLog++ sketches are merged after the shuffle, so no word list is
     ever gathered; ``rsd`` is the relative standard deviation of ``words``.
+    The default gives 2^13 registers (a standard error near 1.2 %), so an
+    error of 5 % lies more than four standard errors out, while the sketch
+    stays half the size of the next precision step.
     """
     words = text_lines(spark, tables_dir).select(F.explode(tokens(F.col("line"))).alias("word"))
     return words.agg(
