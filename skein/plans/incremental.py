@@ -36,22 +36,30 @@ def _log(spark: SparkSession, store: str) -> DataFrame | None:
         raise
 
 
+def merge_log(spark: SparkSession, store: str) -> tuple[set[dt.date], int]:
+    """The merged landing days and the current version (0 before the first merge).
+
+    The log holds one row per merged day, so it is read in one small collect.
+    """
+    log = _log(spark, store)
+    if log is None:
+        return set(), 0
+    rows = log.select("day", "version").collect()
+    return {row.day for row in rows}, max((row.version for row in rows), default=0)
+
+
 def merged_days(spark: SparkSession, store: str) -> set[dt.date]:
     """Landing days already merged into the store."""
-    log = _log(spark, store)
-    return set() if log is None else {row.day for row in log.select("day").distinct().collect()}
+    return merge_log(spark, store)[0]
 
 
 def current_version(spark: SparkSession, store: str) -> int:
-    log = _log(spark, store)
-    if log is None:
-        return 0
-    return log.agg(F.max("version")).first()[0] or 0
+    return merge_log(spark, store)[1]
 
 
-def read_word_counts(spark: SparkSession, store: str) -> DataFrame:
-    """The stored table ``(word, n)`` as of the last finished merge."""
-    version = current_version(spark, store)
+def read_word_counts(spark: SparkSession, store: str, version: int | None = None) -> DataFrame:
+    """The stored table ``(word, n)`` as of the last finished merge (or ``version``)."""
+    version = current_version(spark, store) if version is None else version
     if version == 0:
         return spark.createDataFrame([], "word STRING, n BIGINT")
     return spark.read.parquet(f"{store}/data/version={version}").select("word", "n")
@@ -75,13 +83,13 @@ def merge_days(spark: SparkSession, lines: DataFrame, store: str, days: Iterable
     line land together, so they always fall in the same batch.
     """
     store = store.rstrip("/")
-    todo = sorted(set(days) - merged_days(spark, store))
+    done, version = merge_log(spark, store)
+    todo = sorted(set(days) - done)
     if not todo:
         return 0
-    version = current_version(spark, store)
     batch = distinct_lines(lines.where(_landed_on(todo)).select("path", "offset", "line"))
     counts = word_count(batch, "line").withColumnRenamed("n", "added")
-    table = read_word_counts(spark, store)
+    table = read_word_counts(spark, store, version)
     merged = table.join(counts, "word", "full_outer").select(
         "word", (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("added"), F.lit(0))).alias("n")
     )
