@@ -48,3 +48,14 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     lines still spreads over every task.
     """
     return df.distinct()
+
+
+def read_stored_source(spark: SparkSession, table_path: str, source: str) -> DataFrame:
+    """One table's lines from the stored lines table, copies already folded.
+
+    The stored table (written by :func:`skein.plans.landing.ingest_landing`)
+    is partitioned by ``source``, so only that table's folders are read, and
+    it holds each line once, so operators over it need no further fold.
+    """
+    stored = spark.read.parquet(table_path)
+    return stored.where(F.col("source") == source).select("path", "offset", "line", "landed_at")

@@ -98,3 +98,14 @@ def test_rejection_reasons_name_the_first_failing_rule(spark):
         ("reading_lines", "missing unit"): 1, ("reading_lines", "bad temperature"): 1,
         ("reading_lines", "out of range"): 1,
     }
+
+
+def test_counting_over_the_stored_table_needs_no_fold(spark, scratch):
+    from skein.operators.text import word_count
+    from skein.sources.landing import read_stored_source
+
+    table = f"{scratch}/stored"
+    ingest_landing(area(spark), table)
+    lines = read_stored_source(spark, table, "text_lines")
+    assert lines.columns == ["path", "offset", "line", "landed_at"]
+    assert {r.word: r.n for r in word_count(lines).collect()} == {"a": 2, "b": 2, "c": 1}
