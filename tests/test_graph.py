@@ -122,3 +122,26 @@ def test_circles_against_union_find(spark):
     edges += [("solo", "solo"), ("x", "y"), ("Y", "x")]
     got = {r.person: r.circle for r in ops.connected_components(ops.adjacency(edges_frame(spark, edges))).collect()}
     assert got == union_find_circles(edges)
+
+
+def test_circle_sizes(spark, data_root):
+    from skein.plans import graph as graph_plans
+    from tests.support import duckdb_rows
+    from skein.plans.sql_fragments import FRIENDS, with_
+
+    tables = f"{data_root}/sf0.001"
+    edges = duckdb_rows(tables, with_(FRIENDS) + "SELECT src, dst FROM friends")
+    expected = Counter(union_find_circles(edges).values())
+    got = {r.circle: r.people for r in graph_plans.friend_circle_sizes(spark, tables).collect()}
+    assert got == dict(expected)
+
+
+def test_circles_on_the_odd_tables(spark, data_root):
+    from skein.plans import graph as graph_plans
+    from skein.plans.sql_fragments import FRIENDS, with_
+    from tests.support import duckdb_rows
+
+    tables = f"{data_root}/odd"
+    edges = duckdb_rows(tables, with_(FRIENDS) + "SELECT src, dst FROM friends")
+    got = {r.person: r.circle for r in graph_plans.friend_circles(spark, tables).collect()}
+    assert got == union_find_circles(edges)
