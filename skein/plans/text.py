@@ -42,6 +42,20 @@ def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_report_frame(text_lines(spark, tables_dir))
 
 
+def word_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(day, word, n)``: word counts per UTC landing day, each line counted once.
+
+    These are the per-day batches that the incremental store merges; summed
+    over days they give :func:`word_count`.  Copies share their landing time,
+    so folding them within a day folds them everywhere.
+    """
+    lines = read_lines(spark, tables_dir, "text_lines").select(
+        "path", "offset", "line", utc_date(F.col("landed_at")).alias("day")
+    )
+    words = distinct_lines(lines).select("day", F.explode(tokens(F.col("line"))).alias("word"))
+    return words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
 def word_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, first_landed_at, first_day)``: when each distinct word first landed.
 
@@ -87,6 +101,10 @@ def approx_top_words(spark: SparkSession, tables_dir: str, support: int = 2000)
 # the tests compare the queries with it.
 TOKENIZE_LINES_SQL = with_(TOKENS) + "SELECT path, \"offset\", token_no, word FROM tokens"
 WORD_COUNT_SQL = with_(TOKENS) + "SELECT word, n FROM word_counts"
+WORD_COUNT_BY_DAY_SQL = with_(TOKENS).rstrip() + r""",
+line_days AS (SELECT DISTINCT path, "offset", CAST(timezone('UTC', landed_at) AS DATE) AS day FROM text_lines)
+SELECT day, word, count(*) AS n FROM tokens JOIN line_days USING (path, "offset") GROUP BY day, word
+"""
 WORD_FIRST_SEEN_SQL = r"""
 SELECT word, min(landed_at) AS first_landed_at,
        CAST(timezone('UTC', min(landed_at)) AS DATE) AS first_day

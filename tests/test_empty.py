@@ -43,6 +43,8 @@ QUERIES = {
         ["source", "day", "files", "lines", "size_bytes", "extra_copies"],
     ),
     "word_first_seen": (text.word_first_seen, ["word", "first_landed_at", "first_day"]),
+    "word_count_by_day": (text.word_count_by_day, ["day", "word", "n"]),
+    "friend_circle_sizes": (graph.friend_circle_sizes, ["circle", "people"]),
 }
 
 
