@@ -67,10 +67,15 @@ def start_word_count(
     result_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    dedup_delay: str = "1 day",
 ) -> StreamingQuery:
-    """Keep ``(word, n)`` current in ``result_dir`` as text line files land."""
+    """Keep ``(word, n)`` current in ``result_dir`` as text line files land.
+
+    ``dedup_delay`` must cover how far landing times can run out of order
+    between micro-batches.
+    """
     lines = line_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(word_count_changes(lines), "word_count", checkpoint_dir, result_dir, trigger)
+    return _start(word_count_changes(lines, dedup_delay), "word_count", checkpoint_dir, result_dir, trigger)
 
 
 def group_min_changes(lines: DataFrame) -> DataFrame:
@@ -158,10 +163,16 @@ def start_daily_max_temperature(
     result_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    dedup_delay: str = "1 day",
 ) -> StreamingQuery:
-    """Keep every day's reading count and highest temperature current."""
+    """Keep every day's reading count and highest temperature current.
+
+    ``dedup_delay`` must cover how far landing times can run out of order
+    between micro-batches.
+    """
     lines = line_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(daily_max_changes(lines), "daily_max_temperature", checkpoint_dir, result_dir, trigger)
+    changes = daily_max_changes(lines, dedup_delay)
+    return _start(changes, "daily_max_temperature", checkpoint_dir, result_dir, trigger)
 
 
 def neighbor_set_changes(lines: DataFrame) -> DataFrame:
