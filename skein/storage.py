@@ -33,6 +33,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new, not yet existing folder path under the checkpoint folder."""
+    """A new, not yet existing folder path under the checkpoint folder.
+
+    Nothing here deletes scratch folders; they follow whatever retention the
+    cluster applies to its checkpoint folder.
+    """
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/skein-{name}-{uuid.uuid4().hex[:12]}"
