@@ -55,37 +55,57 @@ def run_word_count(spark: SparkSession, input_path: str, output: str, mode: str
 
 
 def run_pair_sort(
-    spark: SparkSession, input_path: str, output: str, quarantine: str, mode: str = "overwrite"
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    quarantine: str,
+    mode: str = "overwrite",
+    on_error: str = "drop",
 ) -> None:
     """Distinct pairs as ``k TAB v`` lines in ascending order, replacing old output."""
     lines = read_input(spark, input_path)
     write_rejected(rejected_lines(lines, "pair_lines"), quarantine)
-    distinct = pairs.distinct_pairs(parse_pair_lines(lines))
+    distinct = pairs.distinct_pairs(parse_pair_lines(lines, on_error))
     write_delimited(distinct, output, ["k", "v"], mode=mode, order_by=["k", "v"])
 
 
 def run_group_min(
-    spark: SparkSession, input_path: str, output: str, quarantine: str, mode: str = "overwrite"
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    quarantine: str,
+    mode: str = "overwrite",
+    on_error: str = "drop",
 ) -> None:
     """``k TAB min_v`` lines ordered by k, replacing old output."""
     lines = read_input(spark, input_path)
     write_rejected(rejected_lines(lines, "pair_lines"), quarantine)
-    minima = pairs.min_per_key(parse_pair_lines(lines))
+    minima = pairs.min_per_key(parse_pair_lines(lines, on_error))
     write_delimited(minima, output, ["k", "min_v"], mode=mode, order_by=["k"])
 
 
 def run_area_sort(
-    spark: SparkSession, input_path: str, output: str, quarantine: str, mode: str = "overwrite"
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    quarantine: str,
+    mode: str = "overwrite",
+    on_error: str = "drop",
 ) -> None:
     """Squares and other rectangles, one per area, as ``length TAB width`` sorted by area."""
     lines = read_input(spark, input_path)
     write_rejected(rejected_lines(lines, "rect_lines"), quarantine)
-    kept = shapes.one_per_area(parse_rect_lines(lines))
+    kept = shapes.one_per_area(parse_rect_lines(lines, on_error))
     write_routed(kept, output, "bucket", ["length", "width"], ["area"], mode=mode)
 
 
 def run_temperature_sort(
-    spark: SparkSession, input_path: str, output: str, quarantine: str, mode: str = "overwrite"
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    quarantine: str,
+    mode: str = "overwrite",
+    on_error: str = "drop",
 ) -> None:
     """Every valid reading as ``year TAB temp_c TAB line`` in three outputs by year.
 
@@ -98,15 +118,17 @@ def run_temperature_sort(
         F.lit("reading_lines").alias("source"), "path", "offset", "line"
     )
     write_rejected(bad_temperature.distinct(), quarantine)
-    valid = distinct_lines(parse_readings(lines))
+    valid = distinct_lines(parse_readings(lines, on_error))
     routed = readings.route_by_year(valid, "year", 3)
     order = ["year", F.desc("temp_c"), "ts", "path", "offset"]
     write_routed(routed, output, "bucket", ["year", "temp_c", "line"], order, mode=mode)
 
 
-def run_friend_suggestions(spark: SparkSession, input_path: str, output: str, mode: str = "error") -> None:
+def run_friend_suggestions(
+    spark: SparkSession, input_path: str, output: str, mode: str = "error", on_error: str = "drop"
+) -> None:
     """``person TAB candidate`` once per shared friend; refuses an existing output."""
-    adj = graph.adjacency(parse_friend_lines(read_input(spark, input_path)))
+    adj = graph.adjacency(parse_friend_lines(read_input(spark, input_path), on_error))
     write_delimited(graph.friend_pairs(adj), output, ["person", "candidate"], mode=mode)
 
 
@@ -154,6 +176,7 @@ JOBS = {
     "merge-words": run_merge_words,
 }
 NEEDS_QUARANTINE = {"pair-sort", "group-min", "area-sort", "temperature-sort"}
+STRICT_CAPABLE = NEEDS_QUARANTINE | {"friend-suggestions"}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -165,11 +188,21 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", required=True, help="output folder")
     parser.add_argument("--quarantine", help="quarantine table for rejected lines")
     parser.add_argument("--mode", help="'error' or 'overwrite'; each job has its own default")
+    parser.add_argument(
+        "--strict",
+        action="store_true",
+        help="fail on the first invalid line instead of dropping it (for readings: a readable date "
+        "with a bad temperature)",
+    )
     args = parser.parse_args(argv)
     if args.job in NEEDS_QUARANTINE and not args.quarantine:
         parser.error(f"{args.job} needs --quarantine")
     spark = SparkSession.builder.appName(f"skein-{args.job}").getOrCreate()
     kwargs = {"mode": args.mode} if args.mode else {}
+    if args.strict:
+        if args.job not in STRICT_CAPABLE:
+            parser.error(f"{args.job} has no strict mode")
+        kwargs["on_error"] = "fail"
     if args.job in NEEDS_QUARANTINE:
         JOBS[args.job](spark, args.input, args.output, args.quarantine, **kwargs)
     else:
