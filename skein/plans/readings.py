@@ -77,6 +77,19 @@ def daily_max_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.daily_maxima(parse_readings(spark, tables_dir))
 
 
+def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(year, day)``: calendar days without a valid reading inside each year's span.
+
+    The span runs from the year's first to its last day with a reading.  The
+    candidate days come from the per-day table (at most 366 per year), so the
+    anti join works on small tables only; copies of lines change nothing.
+    """
+    days = valid_readings(spark, tables_dir).select("year", F.to_date("ts").alias("day")).distinct()
+    spans = days.groupBy("year").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = spans.select("year", F.explode(F.sequence("first", "last")).alias("day"))
+    return calendar.join(days, ["year", "day"], "left_anti")
+
+
 def yearly_temperature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(year, readings, min_temp_c, max_temp_c)``."""
     return ops.yearly_summary(parse_readings(spark, tables_dir))
@@ -156,6 +169,13 @@ SELECT CAST(ts AS DATE) AS day, CAST(year(CAST(ts AS DATE)) AS INTEGER) AS year,
        count(*) AS readings, max(temp_c) AS max_temp_c
 FROM readings GROUP BY 1, 2
 """
+READING_GAPS_SQL = with_(READINGS).rstrip() + """,
+days AS (SELECT DISTINCT year, CAST(ts AS DATE) AS day FROM readings),
+spans AS (SELECT year, min(day) AS first, max(day) AS last FROM days GROUP BY year),
+calendar AS (
+  SELECT year, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day FROM spans)
+SELECT year, day FROM calendar EXCEPT SELECT year, day FROM days
+"""
 YEARLY_TEMPERATURE_SUMMARY_SQL = with_(READINGS) + """
 SELECT year, count(*) AS readings, min(temp_c) AS min_temp_c, max(temp_c) AS max_temp_c
 FROM readings GROUP BY year
