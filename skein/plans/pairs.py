@@ -41,6 +41,24 @@ def sort_all_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_position(parse_pair_lines(spark, tables_dir), ["k", "v", "path", "offset"])
 
 
+def pair_key_shares(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
+    """``(k, lines, share)``: the ``top`` first values by number of valid lines.
+
+    ``share`` is the fraction of all valid distinct lines that start with
+    ``k``; ties in ``lines`` go to the smaller ``k``.  The ranking keeps a
+    per-task top list and merges those (no global sort), and the total is a
+    separate single-row aggregate.
+    """
+    lines = parse_pair_lines(spark, tables_dir)
+    total = lines.agg(F.count(F.lit(1))).first()[0]
+    per_key = lines.groupBy("k").agg(F.count(F.lit(1)).alias("lines"))
+    return (
+        per_key.orderBy(F.desc("lines"), F.asc("k"))
+        .limit(top)
+        .withColumn("share", F.col("lines") / F.lit(max(total, 1)))
+    )
+
+
 def approx_distinct_pairs(spark: SparkSession, tables_dir: str, rsd: float = 0.0125) -> DataFrame:
     """``(valid_lines, pairs)``: exact valid line count and estimated distinct pairs.
 
@@ -61,6 +79,10 @@ PAIR_SORT_JOB_SQL = with_(PAIRS) + """
 SELECT k, v, row_number() OVER (ORDER BY k, v) AS pos FROM (SELECT DISTINCT k, v FROM pairs)
 """
 GROUP_MIN_JOB_SQL = with_(PAIRS) + "SELECT k, min(v) AS min_v FROM pairs GROUP BY k"
+PAIR_KEY_SHARES_SQL = with_(PAIRS) + """
+SELECT k, count(*) AS lines, count(*) / (SELECT count(*) FROM pairs) AS share
+FROM pairs GROUP BY k ORDER BY lines DESC, k LIMIT 20
+"""
 SORT_ALL_PAIRS_SQL = with_(PAIRS) + """
 SELECT path, "offset", k, v, row_number() OVER (ORDER BY k, v, path, "offset") AS pos FROM pairs
 """

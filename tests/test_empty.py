@@ -45,6 +45,7 @@ QUERIES = {
     "word_first_seen": (text.word_first_seen, ["word", "first_landed_at", "first_day"]),
     "word_count_by_day": (text.word_count_by_day, ["day", "word", "n"]),
     "reading_gaps": (readings.reading_gaps, ["year", "day"]),
+    "pair_key_shares": (pairs.pair_key_shares, ["k", "lines", "share"]),
     "friend_circle_sizes": (graph.friend_circle_sizes, ["circle", "people"]),
 }
 
