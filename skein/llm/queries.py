@@ -11,7 +11,28 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm import bpe, decontamination, jaccard, quality, secret_scan
+from skein.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    language_model,
+    packing,
+    quality,
+    secret_scan,
+    toxicity,
+    url_filter,
+)
+
+#: (host, path, verdict) rules for crawled pages.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+#: Names in a host that put its pages on the list of blocked URLs.
+BLOCKED_HOSTS = ("casino", "bets", "pills")
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,6 +43,43 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _in_part(parts: int) -> Column:
+    """Whether a document is in the held-out one of so many parts, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 0
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, held_out, score, predicted): each document's toxicity, learned from a fixed part of the labels."""
+    labels = _table(spark, tables_dir, "labels").where(~_in_part(5))
+    scored = toxicity.score_toxicity(_table(spark, tables_dir, "documents"), labels)
+    return scored.select(
+        "doc_id",
+        F.coalesce(_in_part(5), F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log10 probability by word counts and by the recurrent model, with a held-out part."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = language_model.score_texts(docs, docs.where(~_in_part(10)))
+    return scored.select("doc_id", F.coalesce(_in_part(10), F.lit(False)).alias("held_out"), *scored.columns[1:])
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(page_id, host, path, rule, verdict): which crawled pages the rules and the list of URLs block."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(URL_RULES, "host STRING, path STRING, verdict STRING")
+    listed = url_filter.urls_of_hosts(pages, BLOCKED_HOSTS)
+    return url_filter.judge_urls(pages, rules, listed).select("page_id", "host", "path", "rule", "verdict")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents' token ids in rows of 2048, with the places of each document."""
+    return packing.pack_texts(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc_id, class_id, n_links): each document's class of near duplicates and how many texts it links to."""
     found = jaccard.near_duplicates(_table(spark, tables_dir, "documents"))
