@@ -13,8 +13,7 @@ item if it has fewer.  Each word of a text inside an occurrence of a window is
 hit.  Null texts have no words; repeated rows get one result each.
 
 Everything here is DataFrame operations.  Terms, windows and postings are
-joined on hashed keys, and a side is broadcast only where Spark knows it to be
-small.
+joined on hashed keys, and a side is broadcast only after a check of its size.
 """
 
 from __future__ import annotations
@@ -29,6 +28,8 @@ WINDOW = 13
 RAREST = 3
 #: Proximity: so many words may a rare term stand from its place.
 SLACK = 5
+#: Tables of single terms are broadcast up to this size, and joined by a shuffle beyond it.
+BROADCAST_ROWS = 200_000
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -49,6 +50,11 @@ def words(text: Column) -> Column:
     return F.transform(_raw_words(text), _lower)
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """``table``, marked for a broadcast if it has at most ``BROADCAST_ROWS`` rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def _text_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("text_key")
 
@@ -71,8 +77,8 @@ def store_postings(docs: DataFrame, items: DataFrame) -> DataFrame:
     (text_key, doc_id, position, term), written once below the session's
     checkpoint folder and read back.
     """
-    terms = items.select(F.explode("terms").alias("term")).distinct()
-    terms = terms.union(terms.sparkSession.createDataFrame([(_END,)], "term STRING"))
+    end = items.sparkSession.createDataFrame([(_END,)], "term STRING")
+    terms = _small(items.select(F.explode("terms").alias("term")).distinct().union(end).checkpoint())
     tokens = docs.select(
         _text_key(), "doc_id", F.posexplode(F.concat(_raw_words(F.col("text")), F.array(F.lit(_END))))
     ).select("text_key", "doc_id", F.col("pos").alias("position"), _lower(F.col("col")).alias("term"))
@@ -116,7 +122,7 @@ def find_items(docs: DataFrame, tests: DataFrame) -> DataFrame:
     items = test_items(tests).checkpoint()
     postings = store_postings(docs.select("doc_id", "text"), items)
     found = (
-        postings.join(rare_places(items, postings), "term")
+        postings.join(_small(rare_places(items, postings).checkpoint()), "term")
         .select("text_key", "item", "n_terms", "offset", (F.col("position") - F.col("offset")).alias("begin"))
         .checkpoint()
     )
