@@ -35,7 +35,7 @@ from tokenizers import Tokenizer
 PIECE = 32_768
 #: Characters on either side of a join that are encoded again at first.
 WINDOW = 64
-#: A task forgets its words when it holds more.
+#: When a task holds more words, it forgets those that it hasn't met since the last time.
 MEMORY = 250_000
 
 
@@ -59,15 +59,17 @@ class WordEncoder:
     def __init__(self, tokenizer: Tokenizer, convert: Callable[[list[int]], object]):
         self.tokenizer, self.convert = tokenizer, convert
         self.known: dict[bytes, object] = {}
+        self.older: dict[bytes, object] = {}
 
     def parts(self, text: str) -> list:
         """What ``convert`` made of each word of the text, in order."""
         words = text.encode().split()
-        new = [*(set(words) - self.known.keys())]
+        if len(self.known) > MEMORY:
+            self.known, self.older = {}, self.known
+        new = [word for word in set(words) if word not in self.known]
         if new:
-            if len(self.known) > MEMORY:
-                self.known.clear()
-                new = [*set(words)]
+            self.known.update((word, self.older[word]) for word in new if word in self.older)
+            new = [word for word in new if word not in self.known]
             found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
             self.known.update(zip(new, (self.convert(encoding.ids) for encoding in found)))
         return [*map(self.known.__getitem__, words)]
