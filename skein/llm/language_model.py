@@ -256,8 +256,9 @@ def train(docs: DataFrame, frequent: list[tuple[bytes, int]], n_tokens: int) ->
             .groupBy("g")
             .agg(mean.summary(F.col("w"), F.col("seen")).alias("s"), F.sum("seen").alias("seen"))
         )
-        average = groups.agg(mean.summary(F.col("s.mean"), F.col("seen")).alias("s"), F.sum("seen").alias("seen"))
-        row = average.where(F.col("seen") > 0).select(vector_to_array("s.mean").alias("w")).first()
+        # Grouped by nothing but a constant: without any windows there is no row.
+        average = groups.groupBy(F.lit(True)).agg(mean.summary(F.col("s.mean"), F.col("seen")).alias("s"))
+        row = average.select(vector_to_array("s.mean").alias("w")).first()
         weights = weights if row is None else np.array(row.w, dtype=np.float32)
     return weights
 

@@ -6,8 +6,10 @@ rows show to be toxic, how near an insult stands to a second-person pronoun,
 capitals, punctuation and obfuscated words.  Isotonic regression on rows that the
 trees haven't seen turns their output into a probability.
 
-The labelled rows are dealt by a hash of the text: a fifth names the toxic
-words, three fifths fit the trees and a fifth calibrates.
+Insults differ by language and time, so the labelled rows name further toxic words.
+They are dealt into ``FOLDS`` parts by a hash of the text.  While fitting, each part
+uses the words that the other parts name, as a new text would.  All parts but the
+last fit the trees and the last one calibrates.
 
 Null texts count as empty; an empty text has all features 0 and gets the score
 that follows from those.
@@ -18,6 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -48,13 +51,14 @@ PRONOUNS = frozenset("you your yours yourself du dich dir dein deine euch tu toi
 _PUNCTUATION = str.maketrans({c: " " for c in ".,;:!?\"'()[]{}<>|#%&*$/\\"})
 _LOOK_ALIKE = str.maketrans("013457@$", "oieastas")
 _OBFUSCATED = re.compile(r"\b[^\W\d_]+[0-9@$*]+[^\W\d_]+\b")
-N_FEATURES = 8
+FOLDS = 5
 
 
-def text_features(text: str, learned: frozenset[str]) -> list[float]:
+def text_features(text: str, *learned: frozenset[str]) -> list[list[float]]:
+    """The features of a text, once for each set of ``learned`` toxic words."""
     words = text.lower().translate(_PUNCTUATION).split()
     if not words:
-        return [0.0] * N_FEATURES
+        return [[0.0] * 10 for _ in learned]
     insults = [i for i, word in enumerate(words) if word in INSULTS]
     near = 0.0
     if insults and (spoken := [i for i, word in enumerate(words) if word in PRONOUNS]):
@@ -62,28 +66,56 @@ def text_features(text: str, learned: frozenset[str]) -> list[float]:
     disguised = _OBFUSCATED.findall(text)
     plain = sum(word.lower().translate(_LOOK_ALIKE) in INSULTS for word in disguised)
     n = len(words)
-    return [
+    common = [
+        # A count of few values lets the trees tell one insult in a long text from none.
+        float(min(len(insults) + plain, 10)),
         len(insults) / n,
         plain / n,
-        sum(map(learned.__contains__, words)) / n,
         near,
         sum(map(str.isupper, text)) / len(text),
         sum(map(text.count, "!?")) / len(text),
         sum(map(text.count, "#*$%&|<>")) / len(text),
         len(disguised) / n,
     ]
+    found = [sum(map(some.__contains__, words)) for some in learned]
+    return [[*common, float(min(hits, 10)), hits / n] for hits in found]
 
 
-def _learned_words(labelled: DataFrame) -> frozenset[str]:
-    """Words that at least three toxic texts hold and at most a tenth as many clean ones."""
+def toxic_words(labelled: DataFrame) -> list[frozenset[str]]:
+    """Words of ``labelled`` (text, toxic, fold) that mark toxic texts.
+
+    At least three toxic texts and one in 200 have such a word, and at most a tenth as
+    many clean ones.  The last set is of all folds; set k leaves fold k out.
+    """
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")))
-    counts = (
-        labelled.select("toxic", words.alias("word"))
+    by_fold = [
+        F.sum(F.when(F.col("fold") == k, value).otherwise(0)) for value in (F.col("toxic"), F.lit(1.0)) for k in range(FOLDS)
+    ]
+    sizes = labelled.groupBy("fold").agg(F.sum("toxic")).collect()
+    toxic_texts = np.zeros(FOLDS)
+    for fold, n in sizes:
+        toxic_texts[fold] = n
+    table = (
+        labelled.select("toxic", "fold", words.alias("word"))
+        .where("word != ''")
         .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
-        .where((F.col("toxic") >= 3) & (10 * (F.col("n") - F.col("toxic")) <= F.col("toxic")) & (F.col("word") != ""))
+        .agg(F.sum("toxic").alias("n_toxic"), F.count(F.lit(1)).alias("n"), F.array(*by_fold).alias("by_fold"))
+        .where((F.col("n_toxic") >= 3) & (5 * (F.col("n") - F.col("n_toxic")) <= F.col("n_toxic")))
+        .orderBy(F.desc("n_toxic"), "word")
+        .limit(MAX_LEARNED)
+        .collect()
     )
-    return frozenset(row.word for row in counts.orderBy(F.desc("toxic"), "word").limit(MAX_LEARNED).collect())
+    out = []
+    for left_out in range(FOLDS + 1):
+        used = np.arange(FOLDS) != left_out
+        least = max(3, toxic_texts[used].sum() / 200)
+        chosen = set()
+        for row in table:
+            toxic, n = np.array(row.by_fold).reshape(2, FOLDS)[:, used].sum(axis=1)
+            if toxic >= least and 10 * (n - toxic) <= toxic:
+                chosen.add(row.word)
+        out.append(frozenset(chosen))
+    return out
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -99,34 +131,35 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("double").alias("toxic"))
     )
-    share = min(1.0, MAX_LABELLED / max(labels.count(), 1))
+    share = 0.98 * MAX_LABELLED / max(labels.count(), 1)
     labels = labels.sample(share, seed=11) if share < 1 else labels
-    fold = F.pmod(F.xxhash64("text"), F.lit(5))
-    learned = _learned_words(docs.where(fold == 0).join(labels, "doc_id"))
+    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold")
+    # At most MAX_LABELLED rows, so they can go to every task.
+    labels = F.broadcast(labels.limit(MAX_LABELLED).checkpoint())
+    learned = toxic_words(docs.select("doc_id", "text", fold).join(labels, "doc_id"))
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"].array,
-                    "fold": batch["fold"].array,
-                    "features": [text_features(text, learned) for text in batch["text"]],
-                }
-            )
+            pairs = [
+                text_features(text, learned[FOLDS], learned[fold]) for text, fold in zip(batch["text"], batch["fold"])
+            ]
+            out = pd.DataFrame(pairs, columns=["features", "fitting"])
+            yield out.assign(doc_id=batch["doc_id"].array, fold=batch["fold"].array)
 
     path = scratch_folder(docs.sparkSession, "features")
-    docs.select("doc_id", fold.alias("fold"), "text").mapInPandas(
-        features, f"doc_id {kind}, fold LONG, features ARRAY<DOUBLE>"
+    docs.select("doc_id", fold, "text").mapInPandas(
+        features, f"doc_id {kind}, fold INT, features ARRAY<DOUBLE>, fitting ARRAY<DOUBLE>"
     ).write.parquet(path)
-    table = docs.sparkSession.read.parquet(path).withColumn("features", array_to_vector("features"))
-
-    labelled = table.join(labels.withColumnRenamed("toxic", "label"), "doc_id").select("fold", "features", "label")
+    table = docs.sparkSession.read.parquet(path)
+    labelled = table.join(labels, "doc_id").select(
+        "fold", array_to_vector("fitting").alias("features"), F.col("toxic").alias("label")
+    )
     labelled = labelled.coalesce(4).checkpoint()
+    table = table.select("doc_id", array_to_vector("features").alias("features"))
     kinds = [row.label for row in labelled.select("label").distinct().collect()]
     if len(kinds) < 2:
         return table.select("doc_id", F.lit(kinds[0] if kinds else 0.0).alias("score"))
-    fitted = labelled.where(F.col("fold").isin(1, 2, 3))
-    held = labelled.where(F.col("fold") == 4)
+    fitted, held = labelled.where(F.col("fold") < FOLDS - 1), labelled.where(F.col("fold") == FOLDS - 1)
     if held.isEmpty() or fitted.select("label").distinct().count() < 2:
         fitted = held = labelled
     trees = GBTClassifier(maxDepth=3, maxIter=15, stepSize=0.3, seed=5, checkpointInterval=-1).fit(fitted)
