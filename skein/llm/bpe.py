@@ -2,7 +2,7 @@
 
 ``WordEncoder`` encodes ordinary texts.  No token of the tokenizer reaches over
 white space, so a text's ids are those of its words in order, and each distinct
-word is encoded once a task.
+word is encoded once a process.
 
 A text longer than ``PIECE`` characters becomes a tree.  It is halved until the
 leaves are at most that long, the leaves are encoded as rows of their own on
@@ -22,7 +22,9 @@ Null texts count as empty and have no tokens.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -36,9 +38,11 @@ PIECE = 32_768
 #: Characters on either side of a join that are encoded again at first.
 WINDOW = 64
 #: When a task holds more words, it forgets those that it hasn't met since the last time.
-MEMORY = 250_000
+MEMORY = 400_000
+_STOP = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s|$)")
 
 
+@lru_cache(maxsize=4)
 def load_tokenizer(content: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_str(content)
@@ -53,27 +57,86 @@ def broadcast_tokenizer(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(file.read())
 
 
+def ids_and_text(tokenizer: Tokenizer) -> Callable[[list[int]], tuple[str, str]]:
+    """Keeps decimal ids and what they decode to."""
+    return lambda ids: (" ".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False))
+
+
+def ids_as_bytes(tokenizer: Tokenizer) -> Callable[[list[int]], bytes]:
+    """Keeps ids as unsigned little-endian numbers of ``id_width`` bytes."""
+    kind = f"<u{id_width(tokenizer)}"
+    return lambda ids: np.array(ids, dtype=kind).tobytes()
+
+
+def id_width(tokenizer: Tokenizer) -> int:
+    return 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+
+
+class Letters(dict):
+    """What the tokenizer's model reads in place of each letter."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, letter: str) -> str:
+        prepared = self.tokenizer.normalizer.normalize_str(letter)
+        self[letter] = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(prepared))
+        return self[letter]
+
+
 class WordEncoder:
-    """Encodes texts word by word; ``convert`` makes what is kept of a word's ids."""
+    """Encodes texts word by word, for a tokenizer that lowers case and drops white space.
+
+    ``convert`` makes what is kept of a word's ids.  A full stop or comma after a
+    letter or digit is a word of its own, which leaves fewer distinct words.
+    """
 
     def __init__(self, tokenizer: Tokenizer, convert: Callable[[list[int]], object]):
         self.tokenizer, self.convert = tokenizer, convert
         self.known: dict[bytes, object] = {}
         self.older: dict[bytes, object] = {}
+        self.letters = Letters(tokenizer)
 
     def parts(self, text: str) -> list:
         """What ``convert`` made of each word of the text, in order."""
-        words = text.encode().split()
+        data = text.encode()
+        if b"<|" not in data:  # the names of special tokens stay as they are
+            data = _STOP.sub(rb" \1", data.lower())
+        words = data.split()
         if len(self.known) > MEMORY:
             self.known, self.older = {}, self.known
         new = [word for word in set(words) if word not in self.known]
         if new:
             self.known.update((word, self.older[word]) for word in new if word in self.older)
-            new = [word for word in new if word not in self.known]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update(zip(new, (self.convert(encoding.ids) for encoding in found)))
+            self._learn([word for word in new if word not in self.known])
         return [*map(self.known.__getitem__, words)]
 
+    def _learn(self, words: list[bytes]) -> None:
+        others = []
+        for word in words:
+            text = word.decode()
+            if text.isalpha() and max(text) < "\u0250":  # Latin letters are prepared one by one
+                tokens = self.tokenizer.model.tokenize("".join(map(self.letters.__getitem__, text)))
+                self.known[word] = self.convert([token.id for token in tokens])
+            else:
+                others.append(word)
+        if others:
+            # One call for all; a token belongs to the word in which it begins.
+            texts = [word.decode() for word in others]
+            encoding = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            ends = np.cumsum([len(text) + 1 for text in texts])
+            edges = np.searchsorted([start for start, _ in encoding.offsets], ends).tolist()
+            ids = encoding.ids
+            for word, low, high in zip(others, [0, *edges], edges):
+                self.known[word] = self.convert(ids[low:high])
+
+
+@lru_cache(maxsize=4)
+def word_encoder(content: str, kept: Callable[[Tokenizer], Callable]) -> WordEncoder:
+    """The encoder of this process, which remembers words from one task to the next."""
+    tokenizer = load_tokenizer(content)
+    return WordEncoder(tokenizer, kept(tokenizer))
+
 
 class Part(NamedTuple):
     """A stretch of text with its tokens and the character at which each begins."""
@@ -161,12 +224,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, piece: int = PIECE) -> Da
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def encode_short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(content.value)
-
-        def convert(ids: list[int]) -> tuple[str, str]:
-            return " ".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
-
-        encoder = WordEncoder(tokenizer, convert)
+        encoder = word_encoder(content.value, ids_and_text)
         for batch in batches:
             for first in range(0, len(batch), 500):
                 some = batch.iloc[first : first + 500]

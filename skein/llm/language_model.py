@@ -288,20 +288,18 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         # The last entry serves words that aren't frequent, whose counts are joined later.
         logs = np.log10(np.array([n for _, n in frequent] + [1 - SMOOTHING]) + SMOOTHING)
         for batch in batches:
-            for first in range(0, len(batch), 4000):
-                some = batch.iloc[first : first + 4000]
-                texts, rows = [], []
-                for text in some["text"]:
-                    words = split_words(text)
-                    found = np.array([numbers.get(word, -1) for word in words])
-                    rare = [words[i] for i in np.flatnonzero(found < 0)]
-                    other = (found < 0) | (found >= n_model)
-                    texts.append(np.where(other, 0, found + 1).astype(np.int32))
-                    own = logs[found]
-                    rows.append((len(words), int(other.sum()), own.sum(), own[other].sum(), rare))
-                out = pd.DataFrame(rows, columns=["n_tokens", "n_other", "base", "other", "rare"])
-                out["model"] = model.score(texts) / np.log(10)
-                yield out.assign(doc_id=some["doc_id"].array)
+            texts, rows = [], []
+            for text in batch["text"]:
+                words = split_words(text)
+                found = np.array([numbers.get(word, -1) for word in words])
+                rare = [words[i] for i in np.flatnonzero(found < 0).tolist()]
+                other = (found < 0) | (found >= n_model)
+                texts.append(np.where(other, 0, found + 1).astype(np.int32))
+                own = logs[found]
+                rows.append((len(words), int(other.sum()), own.sum(), own[other].sum(), rare))
+            out = pd.DataFrame(rows, columns=["n_tokens", "n_other", "base", "other", "rare"])
+            out["model"] = model.score(texts) / np.log(10)
+            yield out.assign(doc_id=batch["doc_id"].array)
 
     path = scratch_folder(spark, "scores")
     docs.select("doc_id", "text").mapInPandas(

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.llm.bpe import WordEncoder, broadcast_tokenizer, load_tokenizer
+from skein.llm.bpe import broadcast_tokenizer, id_width, ids_as_bytes, word_encoder
 
 GROUP = 4_000_000
 
@@ -98,9 +98,8 @@ def pack_texts(docs: DataFrame, tokenizer_path: str, length: int = 2048, padding
         return pd.DataFrame(out, columns=["ids", "doc_ids", "begins", "cumulative_lengths", "position_resets"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(content.value)
-        width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
-        encoder = WordEncoder(tokenizer, lambda ids: np.array(ids, dtype=f"<u{width}").tobytes())
+        encoder = word_encoder(content.value, ids_as_bytes)
+        width = id_width(encoder.tokenizer)
         pieces, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
