@@ -74,7 +74,7 @@ def suggestion_volume(adj: DataFrame) -> DataFrame:
     d = degrees(adj)
     return d.agg(
         F.count(F.lit(1)).alias("persons"),
-        F.sum(F.col("degree").cast("long")).alias("arcs"),
+        F.coalesce(F.sum(F.col("degree").cast("long")), F.lit(0)).alias("arcs"),
         F.coalesce(
             F.sum(F.col("degree").cast("long") * (F.col("degree").cast("long") - 1)), F.lit(0)
         ).cast("long").alias("suggestion_rows"),
@@ -163,7 +163,7 @@ def top_suggestions(mutual: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def connected_components(adj: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(adj: DataFrame) -> DataFrame:
     """``(person, circle)``: each person with the smallest handle of their circle.
 
     Alternates the large-star and small-star steps of Kiveris et al.,
@@ -180,12 +180,8 @@ def connected_components(adj: DataFrame, max_rounds: int = 200) -> DataFrame:
         .distinct()
         .checkpoint(eager=True)
     )
-    for _ in range(max_rounds):
-        if _is_star_forest(edges):
-            break
+    while not _is_star_forest(edges):
         edges = _small_star(_large_star(edges)).checkpoint(eager=True)
-    else:
-        raise RuntimeError(f"circles did not settle within {max_rounds} rounds")
     return (
         people.join(edges, people["person"] == edges["u"], "left")
         .select("person", F.coalesce(F.col("v"), F.col("person")).alias("circle"))

@@ -24,7 +24,7 @@ from skein.operators import graph, pairs, readings, shapes
 from skein.operators.landing import rejected_lines
 from skein.operators.text import word_report
 from skein.plans.incremental import landing_days, merge_days
-from skein.plans.landing import ingest_landing, quarantine_bad_lines, write_quarantine
+from skein.plans.landing import QUARANTINED, ingest_landing, quarantine_bad_lines, write_quarantine
 from skein.sinks.text import write_delimited, write_routed
 from skein.sources.landing import distinct_lines, read_landing_area
 from skein.sources.parsers import (
@@ -40,11 +40,6 @@ def read_input(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("path", "offset", "line", "landed_at")
 
 
-def write_rejected(rejected: DataFrame, quarantine: str) -> None:
-    """Replace this source's part of the quarantine table with ``rejected``."""
-    write_quarantine(rejected, quarantine)
-
-
 def run_word_count(spark: SparkSession, input_path: str, output: str, mode: str = "error") -> None:
     """Word counts in two outputs split by first character, each sorted by word.
 
@@ -64,7 +59,7 @@ def run_pair_sort(
 ) -> None:
     """Distinct pairs as ``k TAB v`` lines in ascending order, replacing old output."""
     lines = read_input(spark, input_path)
-    write_rejected(rejected_lines(lines, "pair_lines"), quarantine)
+    write_quarantine(rejected_lines(lines, "pair_lines"), quarantine, "pair_lines")
     distinct = pairs.distinct_pairs(parse_pair_lines(lines, on_error))
     write_delimited(distinct, output, ["k", "v"], mode=mode, order_by=["k", "v"])
 
@@ -79,7 +74,7 @@ def run_group_min(
 ) -> None:
     """``k TAB min_v`` lines ordered by k, replacing old output."""
     lines = read_input(spark, input_path)
-    write_rejected(rejected_lines(lines, "pair_lines"), quarantine)
+    write_quarantine(rejected_lines(lines, "pair_lines"), quarantine, "pair_lines")
     minima = pairs.min_per_key(parse_pair_lines(lines, on_error))
     write_delimited(minima, output, ["k", "min_v"], mode=mode, order_by=["k"])
 
@@ -94,7 +89,7 @@ def run_area_sort(
 ) -> None:
     """Squares and other rectangles, one per area, as ``length TAB width`` sorted by area."""
     lines = read_input(spark, input_path)
-    write_rejected(rejected_lines(lines, "rect_lines"), quarantine)
+    write_quarantine(rejected_lines(lines, "rect_lines"), quarantine, "rect_lines")
     kept = shapes.one_per_area(parse_rect_lines(lines, on_error))
     write_routed(kept, output, "bucket", ["length", "width"], ["area"], mode=mode)
 
@@ -115,9 +110,9 @@ def run_temperature_sort(
     lines = read_input(spark, input_path)
     checked = check_readings(lines)
     bad_temperature = checked.where(F.col("date_ok") & ~F.col("temp_ok")).select(
-        F.lit("reading_lines").alias("source"), "path", "offset", "line"
+        F.lit("reading_temperatures").alias("source"), "path", "offset", "line"
     )
-    write_rejected(bad_temperature.distinct(), quarantine)
+    write_quarantine(bad_temperature.distinct(), quarantine, "reading_temperatures")
     valid = distinct_lines(parse_readings(lines, on_error))
     routed = readings.route_by_year(valid, "year", 3)
     order = ["year", F.desc("temp_c"), "ts", "path", "offset"]
@@ -148,7 +143,7 @@ def run_hottest_days(spark: SparkSession, input_path: str, output: str, mode: st
 
 def run_quarantine(spark: SparkSession, input_path: str, output: str, mode: str = "overwrite") -> None:
     """Write every rejected line of the four parsed tables under ``input_path`` (a tables folder)."""
-    write_rejected(quarantine_bad_lines(spark, input_path), output)
+    write_quarantine(quarantine_bad_lines(spark, input_path), output, *QUARANTINED)
 
 
 def run_ingest(spark: SparkSession, input_path: str, output: str, mode: str = "append") -> None:

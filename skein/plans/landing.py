@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,77 +67,72 @@ def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.rejection_reasons(quarantine_bad_lines(spark, tables_dir))
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Write rejected lines to the quarantine table, one folder per source.
+def write_quarantine(rejected: DataFrame, path: str, *sources: str) -> None:
+    """Replace the rejected lines of ``sources`` in the quarantine table.
 
-    Each source's folder is replaced, so running the job again does not
-    list a line twice.
+    Each source has its own folder, which is replaced even if no line was
+    rejected, so the table never keeps lines of an earlier run.
     """
-    (
-        rejected.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source")
-        .parquet(path)
-    )
+    for source in sources:
+        own = rejected.where(F.col("source") == source).drop("source")
+        own.write.mode("overwrite").parquet(f"{path.rstrip('/')}/source={source}")
 
 
 STORED_COLUMNS = ("source", "path", "offset", "line", "landed_at")
 
 
 def ingest_landing(area: DataFrame, table_path: str, through: dt.date | None = None) -> None:
-    """Load landing lines into the stored lines table at ``table_path``.
+    """Append the landing lines that the stored lines table at ``table_path`` lacks.
 
     The table is partitioned by ``source`` and ``land_date`` (UTC date of
-    ``landed_at``).  A run loads every day from the last day a finished run
-    reached (inclusive, since more lines may have landed on it) up to
-    ``through``, and replaces exactly those day partitions.  Copies of a line
-    share their landing time and so their partition, where they are folded.
-    A run that stops before it records itself in ``_loads`` is simply
-    repeated by the next run, which rewrites the same partitions: no line is
-    lost or doubled, and a run over already loaded input changes nothing.
+    ``landed_at``).  A line is stored once for each (source, path, offset).
+    Only the stored days between the first and the last in ``area`` are
+    compared; copies of a line share their landing time and so their day.
+    Stored lines are never changed or removed, whatever has left the landing
+    area since.  Files from earlier days are stored when they arrive, and a run
+    that stopped halfway is completed by the next one.  With ``through``, later
+    days are left for another run.
     """
     spark = area.sparkSession
-    log_path = f"{table_path.rstrip('/')}/_loads"
-    start = _last_loaded_day(spark, log_path)
     dated = area.withColumn("land_date", utc_date(F.col("landed_at")))
-    if start is not None:
-        dated = dated.where(F.col("land_date") >= F.lit(start))
     if through is not None:
         dated = dated.where(F.col("land_date") <= F.lit(through))
-    reached = dated.agg(F.max("land_date")).first()[0]
-    if reached is None:
+    first, last = dated.agg(F.min("land_date"), F.max("land_date")).first()
+    if first is None:
         return
-    batch = distinct_lines(dated.select(*STORED_COLUMNS, "land_date"))
+    new = distinct_lines(dated.select(*STORED_COLUMNS, "land_date"))
+    stored = _stored_days(spark, table_path)
+    if stored is not None:
+        known = stored.where(F.col("land_date").between(F.lit(first), F.lit(last)))
+        new = new.join(known.select("source", "path", "offset"), ["source", "path", "offset"], "left_anti")
     # Rebalance so that each (source, day) folder gets a few files of a
     # sensible size: adaptive execution splits busy days and merges quiet ones.
     (
-        batch.hint("rebalance", "source", "land_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        new.hint("rebalance", "source", "land_date")
+        .write.mode("append")
         .partitionBy("source", "land_date")
         .parquet(table_path)
     )
-    spark.createDataFrame(
-        [(start, reached, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        "from_day DATE, to_day DATE, finished_at TIMESTAMP_NTZ",
-    ).write.mode("append").parquet(log_path)
 
 
-def _last_loaded_day(spark: SparkSession, log_path: str) -> dt.date | None:
+def _stored_days(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The stored table with its partition columns, or None before the first load."""
     try:
-        return spark.read.parquet(log_path).agg(F.max("to_day")).first()[0]
-    except Exception as err:  # no finished run yet
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        stored = spark.read.parquet(table_path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
+    return stored.withColumn("land_date", F.col("land_date").cast("date"))
 
 
 def read_stored_lines(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored lines table with its five columns (empty before the first load)."""
-    if _last_loaded_day(spark, f"{table_path.rstrip('/')}/_loads") is None:
+    stored = _stored_days(spark, table_path)
+    if stored is None:
         schema = "source STRING, path STRING, offset BIGINT, line STRING, landed_at TIMESTAMP"
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table_path).select(*STORED_COLUMNS)
+    return stored.select(*STORED_COLUMNS)
 
 
 def landing_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,4 +70,4 @@ def test_single_row_summaries_of_nothing(spark, empty_tables):
     assert tuple(text.approx_distinct_words(spark, empty_tables).first()) == (0, 0)
     assert tuple(pairs.approx_distinct_pairs(spark, empty_tables).first()) == (0, 0)
     volume = graph.friend_suggestion_volume(spark, empty_tables).first()
-    assert (volume.persons, volume.arcs, volume.suggestion_rows) == (0, None, 0)
+    assert (volume.persons, volume.arcs, volume.suggestion_rows) == (0, 0, 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skein.operators.landing import duplicate_deliveries, file_inventory, quarantine
 from skein.plans.incremental import merge_days, read_word_counts
-from skein.plans.landing import ingest_landing, read_stored_lines
+from skein.plans.landing import ingest_landing, read_stored_lines, write_quarantine
 from tests.support import line_frame
 
 DAY1 = dt.datetime(2026, 1, 5, 10, 0, 0)
@@ -109,3 +109,25 @@ def test_counting_over_the_stored_table_needs_no_fold(spark, scratch):
     lines = read_stored_source(spark, table, "text_lines")
     assert lines.columns == ["path", "offset", "line", "landed_at"]
     assert {r.word: r.n for r in word_count(lines).collect()} == {"a": 2, "b": 2, "c": 1}
+
+
+def test_late_files_are_stored_and_departed_ones_stay(spark, scratch):
+    def lines(text, path, landed):
+        return line_frame(spark, text, path, landed).withColumn("source", F.lit("text_lines"))
+
+    table = f"{scratch}/late"
+    newest, late = lines(["x y", "z"], "/landing/text/new.txt", DAY3), lines(["old"], "/landing/text/old.txt", DAY1)
+    ingest_landing(newest, table)
+    ingest_landing(late, table)
+    ingest_landing(newest.limit(1).unionByName(late), table)
+    assert [row[3] for row in stored(spark, table)] == ["x y", "z", "old"]
+    assert len(stored(spark, table)) == 3
+
+
+def test_a_clean_run_empties_the_quarantine(spark, scratch):
+    table = f"{scratch}/bad"
+    bad = quarantine({"pair_lines": line_frame(spark, ["x"], "/p"), "rect_lines": line_frame(spark, ["y"], "/r")})
+    write_quarantine(bad, table, "pair_lines", "rect_lines")
+    assert spark.read.parquet(table).count() == 2
+    write_quarantine(bad.limit(0), table, "pair_lines")
+    assert [row.source for row in spark.read.parquet(table).collect()] == ["rect_lines"]
