@@ -71,6 +71,25 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
+def frequent_words(counts: DataFrame) -> list[tuple[bytes, int]]:
+    """At most ``FREQUENT`` words with their counts, the most frequent first.
+
+    Words of similar counts are taken together or not at all, so that only the words
+    of the result travel to the driver, and not as many from each task.
+    """
+    level = F.floor(16 * F.log2("n"))
+    least, total = None, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > FREQUENT:
+            break
+        least = row.level
+    if least is None:
+        return []
+    found = [(bytes(row.word), row.n) for row in counts.where(level >= least).collect()]
+    return sorted(found, key=lambda item: (-item[1], item[0]))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
@@ -275,7 +294,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     counts = count_words(training)
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = [(bytes(r.word), r.n) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    frequent = frequent_words(counts)
     weights = train(training, frequent, totals[0])
     inside = sum(n for _, n in frequent[: CLASSES**2])
     shared = spark.sparkContext.broadcast((weights, frequent))
