@@ -1,68 +1,60 @@
-"""A stored word-count table kept current by merging in each day's new lines.
+"""A stored word-count table kept current by merging in newly landed lines.
 
 Layout under the store folder:
 
-- ``data/version=<n>/``: the full table ``(word, n)`` after the n-th merge.
-- ``merged/``: one row per merged landing day with the version that holds it.
+- ``counts/slot=<0 or 1>/``: the full table ``(word, n)`` after the last merge
+  and after the one before.
+- ``lines/``: which lines have been counted (see :mod:`skein.sources.seen`).
+- ``merges/``: one file for each finished merge, with its version and run.
 
-A merge writes the next version in full (replacing a half-written one left
-by a failed run) and only then records its days.  A failed run therefore
-leaves no record, and the next run rebuilds the same version from the last
-recorded one: nothing is counted twice.  Days already recorded are skipped,
-so re-running a merged day changes nothing.
+A merge counts the lines that no finished merge has counted, writes the next
+version of the table over the older slot and only then records itself, in a
+single file.  A merge that stops earlier leaves no record, so the next one starts
+again from the last recorded version: nothing is counted twice or lost.  A day can
+be merged as often as lines land on it; only its new lines are added.
+
+One merge runs at a time.  A reader's table stays in place during the next merge.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Iterable
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.dates import utc_date
 from skein.operators.text import word_count
-from skein.sources.landing import distinct_lines, read_lines
+from skein.sources.landing import read_lines
+from skein.sources.seen import take_new_lines
 from skein.storage import scratch_folder
 
 
-def _log(spark: SparkSession, store: str) -> DataFrame | None:
+def finished_merges(spark: SparkSession, store: str) -> dict[int, int]:
+    """The run of each finished merge by version; one small row a merge."""
     try:
-        return spark.read.parquet(f"{store}/merged")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-
-
-def merge_log(spark: SparkSession, store: str) -> tuple[set[dt.date], int]:
-    """The merged landing days and the current version (0 before the first merge).
-
-    The log holds one row per merged day, so it is read in one small collect.
-    """
-    log = _log(spark, store)
-    if log is None:
-        return set(), 0
-    rows = log.select("day", "version").collect()
-    return {row.day for row in rows}, max((row.version for row in rows), default=0)
+        rows = spark.read.schema("version BIGINT, run BIGINT").parquet(f"{store}/merges").collect()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":  # before the first merge
+            raise
+        rows = []
+    return {row.version: row.run for row in rows}
 
 
-def merged_days(spark: SparkSession, store: str) -> set[dt.date]:
-    """Landing days already merged into the store."""
-    return merge_log(spark, store)[0]
-
-
-def current_version(spark: SparkSession, store: str) -> int:
-    return merge_log(spark, store)[1]
+def read_word_counts(spark: SparkSession, store: str) -> DataFrame:
+    """The stored table ``(word, n)`` as of the last finished merge."""
+    store = store.rstrip("/")
+    return _table(spark, store, max(finished_merges(spark, store), default=0))
 
 
-def read_word_counts(spark: SparkSession, store: str, version: int | None = None) -> DataFrame:
-    """The stored table ``(word, n)`` as of the last finished merge (or ``version``)."""
-    version = current_version(spark, store) if version is None else version
+def _table(spark: SparkSession, store: str, version: int) -> DataFrame:
     if version == 0:
         return spark.createDataFrame([], "word STRING, n BIGINT")
-    return spark.read.parquet(f"{store}/data/version={version}").select("word", "n")
+    return spark.read.schema("word STRING, n BIGINT").parquet(f"{store}/counts/slot={version % 2}")
 
 
 def _landed_on(days: Iterable[dt.date]) -> F.Column:
@@ -76,28 +68,28 @@ def _landed_on(days: Iterable[dt.date]) -> F.Column:
 
 
 def merge_days(spark: SparkSession, lines: DataFrame, store: str, days: Iterable[dt.date]) -> int:
-    """Merge the text lines that landed on ``days`` (UTC) into the store.
+    """Merge the text lines that landed on ``days`` (UTC) and aren't counted yet.
 
-    Returns the number of days merged by this call; days already merged are
-    skipped.  Within the batch each (path, offset) counts once; copies of a
-    line land together, so they always fall in the same batch.
+    Returns the number of days that had such lines.
     """
-    store = store.rstrip("/")
-    done, version = merge_log(spark, store)
-    todo = sorted(set(days) - done)
-    if not todo:
+    store, days = store.rstrip("/"), sorted(set(days))
+    if not days:
+        return 0
+    merges = finished_merges(spark, store)
+    version, run = max(merges, default=0), time.time_ns()
+    batch = lines.where(_landed_on(days)).select("path", "offset", "line", "landed_at")
+    new = take_new_lines(batch, f"{store}/lines", run, F.col("run").isin(list(merges.values())))
+    grown = new.select(utc_date(F.col("landed_at"))).distinct().count()
+    if not grown:
         return 0
-    batch = distinct_lines(lines.where(_landed_on(todo)).select("path", "offset", "line"))
-    counts = word_count(batch, "line").withColumnRenamed("n", "added")
-    table = read_word_counts(spark, store, version)
-    merged = table.join(counts, "word", "full_outer").select(
+    counts = word_count(new, "line").withColumnRenamed("n", "added")
+    merged = _table(spark, store, version).join(counts, "word", "full_outer").select(
         "word", (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("added"), F.lit(0))).alias("n")
     )
-    merged.write.mode("overwrite").parquet(f"{store}/data/version={version + 1}")
-    spark.createDataFrame([(d, version + 1) for d in todo], "day DATE, version INT").write.mode(
-        "append"
-    ).parquet(f"{store}/merged")
-    return len(todo)
+    merged.write.mode("overwrite").parquet(f"{store}/counts/slot={(version + 1) % 2}")
+    record = spark.createDataFrame([(version + 1, run)], "version BIGINT, run BIGINT")
+    record.coalesce(1).write.mode("append").parquet(f"{store}/merges")
+    return grown
 
 
 def landing_days(lines: DataFrame) -> list[dt.date]:

@@ -131,3 +131,39 @@ def test_a_clean_run_empties_the_quarantine(spark, scratch):
     assert spark.read.parquet(table).count() == 2
     write_quarantine(bad.limit(0), table, "pair_lines")
     assert [row.source for row in spark.read.parquet(table).collect()] == ["rect_lines"]
+
+
+def test_lines_landing_later_on_a_merged_day_are_added(spark, scratch):
+    day = dt.date(2026, 2, 1)
+    morning = line_frame(spark, ["x y"], path="/landing/text/morning.txt")
+    evening = line_frame(spark, ["x z"], path="/landing/text/evening.txt", landed=dt.datetime(2026, 2, 1, 20))
+    store = f"{scratch}/late-lines"
+    assert merge_days(spark, morning, store, [day]) == 1
+    both = morning.union(evening).union(morning)
+    assert merge_days(spark, both, store, [day]) == 1
+    assert merge_days(spark, both, store, [day]) == 0
+    # The first file leaves the landing area; what it held stays counted.
+    assert merge_days(spark, evening, store, [day]) == 0
+    assert dict(map(tuple, read_word_counts(spark, store).collect())) == {"x": 2, "y": 1, "z": 1}
+
+
+def test_a_merge_that_stopped_before_its_record_counts_nothing(spark, scratch):
+    from skein.sources.seen import take_new_lines
+
+    store = f"{scratch}/stopped"
+    lines = line_frame(spark, ["x y", "y"])
+    # What a stopped merge leaves: recorded lines and a table, but no finished merge.
+    take_new_lines(lines, f"{store}/lines", 1, F.lit(False))
+    spark.createDataFrame([("x", 9)], "word STRING, n BIGINT").write.parquet(f"{store}/counts/slot=1")
+    assert read_word_counts(spark, store).count() == 0
+    assert merge_days(spark, lines, store, [dt.date(2026, 2, 1)]) == 1
+    assert dict(map(tuple, read_word_counts(spark, store).collect())) == {"x": 1, "y": 2}
+
+
+def test_index_lookup(spark, scratch):
+    from skein.plans.text import files_with_word, store_index
+
+    lines = line_frame(spark, ["a b", "b b"], path="/one").union(line_frame(spark, ["b", "c"], path="/two"))
+    store_index(lines, f"{scratch}/index")
+    rows = [tuple(row) for row in files_with_word(spark, f"{scratch}/index", "b").collect()]
+    assert rows == [("b", "/one", 3, 0, 2), ("b", "/two", 1, 0, 3)]
