@@ -8,10 +8,12 @@ without losing or doubling input, and publishes the rows each micro-batch
 changed to an upserted result table (see :mod:`skein.streaming.upsert`).
 
 Where a result counts lines, a repeated delivery of a line must be counted
-once even if the copy arrives in a later micro-batch.  Copies share their
-``landed_at``, and lines arrive in ``landed_at`` order, so state for the
-duplicate check is needed only for a bounded delay behind the newest landing
-time (``dedup_delay``), not for every line ever seen.
+once even if the copy arrives in a later micro-batch.  The duplicate check keeps
+the (path, offset) of every line in its state, so a line counts however late its
+file lands, and a copy never does.  That state grows with the lines: use Spark's
+RocksDB state store, which keeps it on disk and looks up only the keys of a batch.
+Where lines are sure to arrive in ``landed_at`` order but for a known delay,
+``dedup_delay`` bounds the state; lines that land later than that are then lost.
 """
 
 from __future__ import annotations
@@ -36,8 +38,10 @@ def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     return reader.parquet(landing_dir)
 
 
-def once_per_line(lines: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
+def once_per_line(lines: DataFrame, dedup_delay: str | None = None) -> DataFrame:
     """Drop repeated deliveries of a (path, offset) across micro-batches."""
+    if dedup_delay is None:
+        return lines.dropDuplicates(["path", "offset"])
     return lines.withWatermark("landed_at", dedup_delay).dropDuplicatesWithinWatermark(["path", "offset"])
 
 
@@ -54,7 +58,7 @@ def _start(
     )
 
 
-def word_count_changes(lines: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
+def word_count_changes(lines: DataFrame, dedup_delay: str | None = None) -> DataFrame:
     """Running ``(word, n)`` over a line stream, each line counted once."""
     words = once_per_line(lines, dedup_delay).select(F.explode(tokens(F.col("line"))).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
@@ -67,12 +71,12 @@ def start_word_count(
     result_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    dedup_delay: str = "1 day",
+    dedup_delay: str | None = None,
 ) -> StreamingQuery:
     """Keep ``(word, n)`` current in ``result_dir`` as text line files land.
 
-    ``dedup_delay`` must cover how far landing times can run out of order
-    between micro-batches.
+    ``dedup_delay``, if given, must cover how far landing times can run out of
+    order between micro-batches.
     """
     lines = line_stream(spark, landing_dir, max_files_per_trigger)
     return _start(word_count_changes(lines, dedup_delay), "word_count", checkpoint_dir, result_dir, trigger)
@@ -142,7 +146,7 @@ def start_hottest_per_year(
     return _start(hottest_per_year_changes(lines), "hottest_per_year", checkpoint_dir, result_dir, trigger)
 
 
-def daily_max_changes(lines: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
+def daily_max_changes(lines: DataFrame, dedup_delay: str | None = None) -> DataFrame:
     """Running ``(day, year, readings, max_temp_c)``, each line counted once.
 
     Readings that land weeks late simply update their own day: the state is
@@ -163,12 +167,12 @@ def start_daily_max_temperature(
     result_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    dedup_delay: str = "1 day",
+    dedup_delay: str | None = None,
 ) -> StreamingQuery:
     """Keep every day's reading count and highest temperature current.
 
-    ``dedup_delay`` must cover how far landing times can run out of order
-    between micro-batches.
+    ``dedup_delay``, if given, must cover how far landing times can run out of
+    order between micro-batches.
     """
     lines = line_stream(spark, landing_dir, max_files_per_trigger)
     changes = daily_max_changes(lines, dedup_delay)

@@ -84,3 +84,13 @@ def test_command_line_runs_once(spark, scratch):
     assert jobs.main(["word-count", "--landing", landing, "--checkpoint", ckpt, "--result", out, "--once"]) == 0
     got = {r.word: r.n for r in jobs.read_results(spark, out, ("word",)).collect()}
     assert got == {"x": 2, "y": 1}
+
+
+def test_files_dated_weeks_back_count_and_late_copies_do_not(spark, scratch):
+    landing, ckpt, out = f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/out"
+    old = T0 - dt.timedelta(days=40)
+    for rows in ([("/old", 0, "x", old)], [("/new", 0, "x y", T0)], [("/late", 0, "x z", old), ("/old", 0, "x", old)]):
+        land(spark, landing, rows)
+        run(jobs.start_word_count(spark, landing, ckpt, out, ONCE, 1))
+    got = {r.word: r.n for r in jobs.read_results(spark, out, ("word",)).collect()}
+    assert got == {"x": 3, "y": 1, "z": 1}
