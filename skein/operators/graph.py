@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.storage import checkpoint_root
+from skein.storage import checkpoint_root, scratch_folder
 
 # Friends per salted slice in friend_pairs: a popular person's list is split
 # into slices of about this many, so no task expands more than
@@ -163,6 +163,90 @@ def top_suggestions(mutual: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def suggestion_backtest(adj: DataFrame, later: DataFrame) -> DataFrame:
+    """``(shared, pairs, befriended)``: how well shared friends predict new friendships.
+
+    ``adj`` and ``later`` are the distinct arcs of the early and of the later
+    graph.  Each unordered pair of people of the early graph who aren't friends
+    there counts under its number of shared friends; ``befriended`` of the pairs
+    are friends in the later graph.  Pairs without a shared friend are never
+    made: their number is what remains of all pairs.
+    """
+    people = adj.select("person").distinct()
+    pair = ["person", "candidate"]
+    friends = adj.where(F.col("person") < F.col("friend")).withColumnRenamed("friend", "candidate")
+    new = (
+        later.where(F.col("person") < F.col("friend"))
+        .withColumnRenamed("friend", "candidate")
+        .join(people, "person", "left_semi")
+        .join(people.withColumnRenamed("person", "candidate"), "candidate", "left_semi")
+        .join(friends, pair, "left_anti")
+        .select(*pair, F.lit(1).alias("__new"))
+    )
+    n = people.count()
+    rest = [(0, n * (n - 1) // 2 - friends.count(), new.count())]
+    columns = "shared BIGINT, pairs BIGINT, befriended BIGINT"
+    sharing = (
+        mutual_friend_counts(adj)
+        .where(F.col("person") < F.col("candidate"))
+        .join(new, pair, "left")
+        .groupBy("shared")
+        .agg(F.count(F.lit(1)).alias("pairs"), F.count("__new").alias("befriended"))
+    )
+    # Each count is also taken off the pairs without a shared friend.
+    taken = F.struct(
+        F.lit(0).cast("long").alias("shared"),
+        (-F.col("pairs")).alias("pairs"),
+        (-F.col("befriended")).alias("befriended"),
+    )
+    both = sharing.select(F.inline(F.array(F.struct("shared", "pairs", "befriended"), taken)))
+    return (
+        both.unionByName(adj.sparkSession.createDataFrame(rest, columns))
+        .groupBy("shared")
+        .agg(F.sum("pairs").alias("pairs"), F.sum("befriended").alias("befriended"))
+        .where(F.col("pairs") > 0)
+    )
+
+
+def most_connected(adj: DataFrame) -> str | None:
+    """The person with the most friends, the smallest handle on a tie; None without people."""
+    top = degrees(adj).orderBy(F.desc("degree"), "person").first()
+    return top.person if top else None
+
+
+def distances(adj: DataFrame, start: str) -> DataFrame:
+    """``(person, steps, introducer)``: the fewest friendships from ``start`` to everyone within reach.
+
+    ``introducer`` is the smallest handle among the friends one step nearer.
+    Each round joins the people found last with their arcs.  Their friends are at
+    most one step nearer or farther, so only the last two rounds are compared
+    to find who is new.  Every round is written to a folder of its own, which
+    keeps the plans short however far the chains reach.  ``adj`` is read in each
+    round, so it should be checkpointed or stored.
+    """
+    spark = adj.sparkSession
+    folder = scratch_folder(spark, "distances")
+    arcs = adj.select(F.col("person").alias("via"), F.col("friend").alias("person"))
+    schema = "person STRING, introducer STRING"
+
+    def found(steps: int) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{folder}/steps={steps}")
+
+    spark.createDataFrame([(start, None)], schema).write.parquet(f"{folder}/steps=0")
+    steps = 0
+    while not found(steps).isEmpty():
+        friends = (
+            arcs.join(found(steps).select(F.col("person").alias("via")), "via")
+            .groupBy("person")
+            .agg(F.min("via").alias("introducer"))
+        )
+        for known in range(max(steps - 1, 0), steps + 1):
+            friends = friends.join(found(known).select("person"), "person", "left_anti")
+        steps += 1
+        friends.write.parquet(f"{folder}/steps={steps}")
+    return spark.read.schema(f"{schema}, steps INT").parquet(folder).select("person", "steps", "introducer")
+
+
 def connected_components(adj: DataFrame) -> DataFrame:
     """``(person, circle)``: each person with the smallest handle of their circle.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.dates import year_bounds
 from skein.operators.ordering import with_position
+from skein.storage import checkpoint_root
 
 
 def route_by_year(df: DataFrame, year: str = "year", n: int = 3) -> DataFrame:
@@ -74,6 +75,46 @@ def hottest_days(df: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def monthly_anomalies(df: DataFrame) -> DataFrame:
+    """``(year, month, readings, mean_temp_c, normal_temp_c, anomaly_c)`` per month with readings.
+
+    ``normal_temp_c`` is the mean of the calendar month's means over all years,
+    each year weighing the same.  The window sees one row a year.
+    """
+    months = df.groupBy(F.year("ts").alias("year"), F.month("ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("temp_c").alias("mean_temp_c")
+    )
+    normal = F.avg("mean_temp_c").over(Window.partitionBy("month"))
+    return months.withColumn("normal_temp_c", normal).withColumn(
+        "anomaly_c", F.col("mean_temp_c") - F.col("normal_temp_c")
+    )
+
+
+def record_days(days: DataFrame) -> DataFrame:
+    """``(day, max_temp_c, previous_max_c, previous_day)``: days hotter than the same day in all earlier years.
+
+    ``days`` has one row (``day``, ``max_temp_c``) a calendar day.  The previous
+    day is the earliest one that reached the broken record.  The window sees one
+    row a year.
+    """
+    earlier = (
+        Window.partitionBy(F.month("day"), F.dayofmonth("day"))
+        .orderBy("day")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    hottest_first = F.struct((-F.col("max_temp_c")).alias("negated"), F.col("day").alias("day"))
+    return (
+        days.withColumn("__best", F.min(hottest_first).over(earlier))
+        .where(F.col("max_temp_c") > -F.col("__best.negated"))
+        .select(
+            "day",
+            "max_temp_c",
+            (-F.col("__best.negated")).alias("previous_max_c"),
+            F.col("__best.day").alias("previous_day"),
+        )
+    )
+
+
 def yearly_summary(df: DataFrame) -> DataFrame:
     """``(year, readings, min_temp_c, max_temp_c)``."""
     return df.groupBy("year").agg(
@@ -126,6 +167,7 @@ def late_files(checked: DataFrame) -> DataFrame:
     Within a block a running count over readings ordered newest first answers
     every query in one window pass.
     """
+    checkpoint_root(checked.sparkSession)
     valid_ts = F.when(F.col("valid"), F.col("ts"))
     files = (
         checked.groupBy("path")
@@ -135,6 +177,7 @@ def late_files(checked: DataFrame) -> DataFrame:
             F.max(valid_ts).alias("newest_ts"),
         )
         .where(F.col("oldest_ts").isNotNull())
+        .checkpoint(eager=True)  # used twice below, but the lines are parsed once
     )
     ranks = with_position(files.select("landed_at").distinct(), ["landed_at"], "__rank1")
     ranked = files.join(ranks, "landed_at").withColumn("__rank", F.col("__rank1") - 1)

@@ -31,6 +31,18 @@ def word_count(df: DataFrame, text: str = "line") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def inverted_index(df: DataFrame, text: str = "line") -> DataFrame:
+    """``(word, path, n, first_offset)``: the files that hold each word.
+
+    Occurrences are counted in a partial aggregate, so neither a very common
+    word nor a very large file gathers in one task.
+    """
+    words = df.select("path", "offset", F.explode(tokens(F.col(text))).alias("word"))
+    return words.groupBy("word", "path").agg(
+        F.count(F.lit(1)).alias("n"), F.min("offset").alias("first_offset")
+    )
+
+
 def route_by_initial(df: DataFrame, word: str = "word", pivot: str = "J") -> DataFrame:
     """Add ``bucket``: 0 when the first character sorts after ``pivot``, else 1."""
     return df.withColumn("bucket", initial_bucket(F.col(word), pivot))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.dates import utc_date
+from skein.functions.text import tokens
 from skein.operators import landing as ops
 from skein.plans.sql_fragments import FRIENDS, PAIRS, READINGS, RECTS, with_
 from skein.sources.landing import distinct_lines, read_landing_area, read_lines
@@ -147,6 +148,13 @@ def landing_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored_lines(spark, table)
 
 
+def stored_lines_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(source, word, n)`` over the stored lines table, which holds each line once."""
+    stored = landing_ingest_job(spark, tables_dir)
+    words = stored.select("source", F.explode(tokens(F.col("line"))).alias("word"))
+    return words.groupBy("source", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
 # DuckDB SQL over the landing tables (as views) stating what each query returns;
 # the tests compare the queries with it.
 _AREA = """
@@ -214,6 +222,12 @@ SELECT source, reason, count(*) AS lines, min(line) AS example FROM classified G
 LANDING_INGEST_JOB_SQL = with_(_AREA) + """
 SELECT DISTINCT source, path, "offset", line, landed_at FROM area
 """
+STORED_LINES_WORD_COUNT_SQL = with_(_AREA) + r"""
+SELECT source, word, count(*) AS n FROM (
+  SELECT source, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word
+  FROM (SELECT DISTINCT source, path, "offset", line FROM area))
+GROUP BY source, word
+"""
 QUARANTINE_BAD_LINES_SQL = with_(PAIRS, RECTS, FRIENDS, READINGS) + """
 SELECT 'pair_lines' AS source, path, "offset", line FROM pair_fields
   WHERE (path, "offset") NOT IN (SELECT (path, "offset") FROM pairs)

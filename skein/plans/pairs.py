@@ -10,6 +10,7 @@ from skein.operators.pairs import distinct_pairs, min_per_key
 from skein.plans.sql_fragments import PAIRS, with_
 from skein.sources.landing import distinct_lines, read_lines
 from skein.sources.parsers import parse_pair_lines as parse_pairs
+from skein.storage import checkpoint_root
 
 
 def valid_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,12 +47,13 @@ def pair_key_shares(spark: SparkSession, tables_dir: str, top: int = 20) -> Data
 
     ``share`` is the fraction of all valid distinct lines that start with
     ``k``; ties in ``lines`` go to the smaller ``k``.  The ranking keeps a
-    per-task top list and merges those (no global sort), and the total is a
-    separate single-row aggregate.
+    per-task top list and merges those (no global sort), and the total comes
+    from the counts per key, which are checkpointed so that lines are parsed once.
     """
+    checkpoint_root(spark)
     lines = parse_pair_lines(spark, tables_dir)
-    total = lines.agg(F.count(F.lit(1))).first()[0]
-    per_key = lines.groupBy("k").agg(F.count(F.lit(1)).alias("lines"))
+    per_key = lines.groupBy("k").agg(F.count(F.lit(1)).alias("lines")).checkpoint(eager=True)
+    total = per_key.agg(F.sum("lines")).first()[0] or 0
     return (
         per_key.orderBy(F.desc("lines"), F.asc("k"))
         .limit(top)

@@ -22,21 +22,26 @@ from skein.storage import scratch_folder
 FIRST_YEAR, LAST_YEAR = 1949, 1955
 
 
-def valid_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid readings, copies of a line included."""
+def valid_readings(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
+    """``(path, offset, ts, year, temp_c)`` and ``more`` of valid readings, copies of a line included."""
     return parse(read_lines(spark, tables_dir, "reading_lines")).select(
-        "path", "offset", "ts", "year", "temp_c", "line"
+        "path", "offset", "ts", "year", "temp_c", *more
     )
 
 
+def distinct_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(path, offset, ts, year, temp_c)``: each valid line once, without shuffling its text."""
+    return distinct_lines(valid_readings(spark, tables_dir))
+
+
 def parse_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(path, offset, ts, year, temp_c, line)``: one row per valid distinct line."""
-    return distinct_lines(valid_readings(spark, tables_dir))
+    return distinct_lines(valid_readings(spark, tables_dir, "line"))
 
 
 def filter_reading_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(path, offset, ts, year, temp_c)`` for the years 1949 to 1955."""
-    return ops.filter_years(parse_readings(spark, tables_dir), "ts", FIRST_YEAR, LAST_YEAR).select(
+    return ops.filter_years(distinct_readings(spark, tables_dir), "ts", FIRST_YEAR, LAST_YEAR).select(
         "path", "offset", "ts", "year", "temp_c"
     )
 
@@ -72,9 +77,19 @@ def hottest_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.hottest_days(readings, 10)
 
 
+def temperature_anomaly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much warmer or colder each month was than is normal for the season."""
+    return ops.monthly_anomalies(distinct_readings(spark, tables_dir))
+
+
+def temperature_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days hotter than the same calendar day in all earlier years; copies can't change a maximum."""
+    return ops.record_days(ops.daily_maxima(valid_readings(spark, tables_dir)).select("day", "max_temp_c"))
+
+
 def daily_max_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(day, year, readings, max_temp_c)`` per calendar day."""
-    return ops.daily_maxima(parse_readings(spark, tables_dir))
+    return ops.daily_maxima(distinct_readings(spark, tables_dir))
 
 
 def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,12 +107,12 @@ def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yearly_temperature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(year, readings, min_temp_c, max_temp_c)``."""
-    return ops.yearly_summary(parse_readings(spark, tables_dir))
+    return ops.yearly_summary(distinct_readings(spark, tables_dir))
 
 
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(year, readings, p10, p50, p90)`` with rank error at most ``n / 10000``."""
-    return ops.yearly_quantiles(parse_readings(spark, tables_dir), 10_000)
+    return ops.yearly_quantiles(distinct_readings(spark, tables_dir), 10_000)
 
 
 def late_reading_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,3 +214,19 @@ SELECT f.path, f.landed_at, f.newest_ts, count(*) AS overtaken_by
 FROM files f JOIN files g ON g.landed_at < f.landed_at AND g.oldest_ts > f.newest_ts
 GROUP BY f.path, f.landed_at, f.newest_ts
 """
+TEMPERATURE_ANOMALY_JOB_SQL = with_(READINGS).rstrip() + """,
+months AS (
+  SELECT CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, count(*) AS readings,
+         avg(temp_c) AS mean_temp_c
+  FROM readings GROUP BY 1, 2)
+SELECT *, avg(mean_temp_c) OVER (PARTITION BY month) AS normal_temp_c,
+       mean_temp_c - avg(mean_temp_c) OVER (PARTITION BY month) AS anomaly_c
+FROM months
+"""
+TEMPERATURE_RECORDS_JOB_SQL = with_(READINGS).rstrip() + """,
+days AS (SELECT CAST(ts AS DATE) AS day, max(temp_c) AS max_temp_c FROM readings GROUP BY 1)
+SELECT d.day, d.max_temp_c, max(e.max_temp_c) AS previous_max_c,
+       first(e.day ORDER BY e.max_temp_c DESC, e.day) AS previous_day
+FROM days d JOIN days e ON month(d.day) = month(e.day) AND day(d.day) = day(e.day) AND e.day < d.day
+GROUP BY d.day, d.max_temp_c HAVING d.max_temp_c > max(e.max_temp_c)
+"""

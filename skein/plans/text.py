@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from skein.functions.dates import utc_date
 from skein.functions.text import tokens
 from skein.operators.ordering import with_position
-from skein.operators.text import heavy_hitters, tokenize, word_count as count_words, word_report
+from skein.operators.text import heavy_hitters, inverted_index, tokenize, word_count as count_words, word_report
 from skein.plans.sql_fragments import TOKENS, with_
 from skein.sources.landing import distinct_lines, read_lines
+from skein.storage import scratch_folder
 
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,6 +72,31 @@ def word_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def store_index(lines: DataFrame, path: str) -> None:
+    """Write ``(word, path, n, first_offset, pos)`` for the distinct ``lines``, in ``pos`` order.
+
+    A word's files come in the order of its occurrences there, most first.
+    """
+    order = ["word", F.desc("n"), "path"]
+    with_position(inverted_index(lines), order).write.mode("overwrite").parquet(path)
+
+
+def files_with_word(spark: SparkSession, index_path: str, word: str) -> DataFrame:
+    """One word's rows of a stored index.
+
+    The index is sorted by word, so the scan skips all files and row groups
+    whose range of words excludes this one.
+    """
+    return spark.read.parquet(index_path).where(F.col("word") == word).orderBy("pos")
+
+
+def inverted_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(word, path, n, first_offset, pos)``: a stored search index over all text lines."""
+    path = scratch_folder(spark, "inverted-index")
+    store_index(text_lines(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0125) -> DataFrame:
     """``(words, tokens)``: an estimate of distinct words and the exact token count.
 
@@ -105,6 +131,10 @@ WORD_COUNT_BY_DAY_SQL = with_(TOKENS).rstrip() + r""",
 line_days AS (SELECT DISTINCT path, "offset", CAST(timezone('UTC', landed_at) AS DATE) AS day FROM text_lines)
 SELECT day, word, count(*) AS n FROM tokens JOIN line_days USING (path, "offset") GROUP BY day, word
 """
+INVERTED_INDEX_JOB_SQL = with_(TOKENS) + """
+SELECT word, path, n, first_offset, row_number() OVER (ORDER BY word, n DESC, path) AS pos
+FROM (SELECT word, path, count(*) AS n, min("offset") AS first_offset FROM tokens GROUP BY word, path)
+"""
 WORD_FIRST_SEEN_SQL = r"""
 SELECT word, min(landed_at) AS first_landed_at,
        CAST(timezone('UTC', min(landed_at)) AS DATE) AS first_day

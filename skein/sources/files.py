@@ -39,7 +39,7 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_delimited(
-    spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t", on_error: str = "drop"
+    spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t", on_error: str = "fail"
 ) -> DataFrame:
     """Typed fields from delimited text lines, with ``line`` kept for reporting.
 
@@ -47,8 +47,8 @@ def scan_delimited(
     ``sep``; the first fields fill the schema's columns in order and further
     fields are ignored.  Integer columns accept an optional sign and ASCII
     digits only, within the column's range; string columns take the field as
-    it is.  A line with too few fields or a bad number is invalid: left out
-    with ``on_error="drop"``, or failing the read with ``on_error="fail"``.
+    it is.  A line with too few fields or a bad number is invalid: it fails the
+    read, or is left out with ``on_error="drop"``.
     """
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     # A one-element generator keeps the split from being copied into the

@@ -100,10 +100,10 @@ def test_delimited_scan_types_and_errors(spark, scratch):
     path = f"{scratch}/edges.txt"
     with open(path, "w", encoding="utf-8") as handle:
         handle.write("a\t1\tx\n\t2\n b \t+3\t\nc\t\nd\t4.0\ne\t2147483648\n\n")
-    rows = scan_delimited(spark, path, "name STRING, n INT").collect()
+    rows = scan_delimited(spark, path, "name STRING, n INT", on_error="drop").collect()
     assert sorted((r.name, r.n) for r in rows) == [("", 2), (" b ", 3), ("a", 1)]
     with pytest.raises(Exception, match="invalid delimited line"):
-        scan_delimited(spark, path, "name STRING, n INT", on_error="fail").collect()
+        scan_delimited(spark, path, "name STRING, n INT").collect()
 
 
 def test_ingest_text_keeps_lines(spark, scratch):

@@ -145,3 +145,23 @@ def test_circles_on_the_odd_tables(spark, data_root):
     edges = duckdb_rows(tables, with_(FRIENDS) + "SELECT src, dst FROM friends")
     got = {r.person: r.circle for r in graph_plans.friend_circles(spark, tables).collect()}
     assert got == union_find_circles(edges)
+
+
+def test_distances_against_breadth_first_search(spark):
+    draw = random.Random(5)
+    edges = [(f"p{draw.randrange(60)}", f"p{draw.randrange(60)}") for _ in range(70)]
+    edges += [(f"chain{i}", f"chain{i + 1}") for i in range(6)] + [("chain0", "p1"), ("far", "away")]
+    edges += [("p1", f"p{i}") for i in range(12)]
+    friends = friend_sets(edges)
+    adj = ops.adjacency(edges_frame(spark, edges))
+    start = ops.most_connected(adj)
+    assert start == min(friends, key=lambda p: (-len(friends[p]), p))
+    steps, level = {start: 0}, {start}
+    while level:
+        level = {f for p in level for f in friends[p]} - steps.keys()
+        steps.update(dict.fromkeys(level, max(steps.values()) + 1))
+    want = {
+        (p, n, min((f for f in friends[p] if steps[f] == n - 1), default=None)) for p, n in steps.items()
+    }
+    rows = [tuple(row) for row in ops.distances(adj, start).collect()]
+    assert len(rows) == len(want) and set(rows) == want
