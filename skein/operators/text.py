@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.text import initial_bucket, tokens
-from skein.storage import checkpoint_root
+
+#: Words that heavy_hitters tracks for each one that it may report.
+TRACKED = 32
 
 
 def tokenize(df: DataFrame, text: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -55,42 +56,20 @@ def word_report(df: DataFrame, text: str = "line", pivot: str = "J") -> DataFram
 
 
 def heavy_hitters(df: DataFrame, text: str = "line", support: int = 2000) -> DataFrame:
-    """``(word, n_est)``: the words making up at least ``1 / support`` of all tokens.
-
-    Each task counts its own tokens (Arrow batches into pandas) and keeps only
-    the words that reach ``1 / support`` of its token total, so it ships at
-    most ``support`` words and one total instead of its whole vocabulary.  A
-    word loses less than that share in each task, so ``n_est`` never exceeds
-    the true count and falls short of it by less than ``N / support`` (N the
-    token total).  Reporting the words with ``n_est >= N / support`` therefore
-    includes every word with a true count of at least ``2 N / support`` and
-    none below ``N / support``.
+    """``(word, n_est)``: the words making up a large share of all tokens, estimated.
+
+    Every word with at least ``2 N / support`` occurrences is reported and none
+    below ``N / support`` (N the token total).  A frequent-items sketch per task
+    tracks a fixed number of words, so neither memory nor the shuffle follows
+    the vocabulary.  Its estimates are off by at most 3.5 N over the size of its
+    table, less than ``N / (10 * support)`` with ``TRACKED`` words per reported
+    one; the cut at ``1.5 N / support`` therefore keeps both promises.
     """
     words = df.select(F.explode(tokens(F.col(text))).alias("word"))
-
-    def frequent(batches):
-        parts = [batch["word"].value_counts() for batch in batches]
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=0).sum()
-        total = int(counts.sum())
-        kept = counts[counts * support >= total]
-        yield pd.DataFrame(
-            {
-                "word": pd.Series(list(kept.index) + [None], dtype=object),
-                "n": pd.Series(list(kept.to_numpy()) + [total], dtype="int64"),
-            }
-        )
-
-    # At most `support` words and one total per task: small enough to pin
-    # with a reliable checkpoint, so the token total can be read as a scalar
-    # without running the per-task counting twice.
-    checkpoint_root(df.sparkSession)
-    local = words.mapInPandas(frequent, "word STRING, n BIGINT").checkpoint(eager=True)
-    total = local.where(F.col("word").isNull()).agg(F.sum("n")).first()[0] or 0
+    top = F.expr(f"approx_top_k(word, {support}, {TRACKED * support})").alias("top")
     return (
-        local.where(F.col("word").isNotNull())
-        .groupBy("word")
-        .agg(F.sum("n").alias("n_est"))
-        .where(F.col("n_est") * support >= F.lit(total))
+        words.agg(top, F.count(F.lit(1)).alias("total"))
+        .select("total", F.inline("top"))
+        .where(F.col("count") * (2 * support) >= F.col("total") * 3)
+        .select(F.col("item").alias("word"), F.col("count").alias("n_est"))
     )

@@ -53,8 +53,30 @@ def test_heavy_hitters_over_many_tasks(spark):
         if n * 100 < total:
             assert word not in got
     for word, n_est in got.items():
-        assert 0 <= exact[word] - n_est
-        assert (exact[word] - n_est) * 100 < total
+        assert abs(exact[word] - n_est) * 1000 <= total
+
+
+def test_heavy_hitters_with_more_words_than_the_sketch_tracks(spark):
+    from skein.operators.text import TRACKED, heavy_hitters
+    from tests.support import line_frame
+
+    support = 20
+    # Made-up text: each line has words of its own and shares a few with others.
+    lines = [f"a{i} b{i} c{i} d{i} often {'half' if i % 2 else 'other'} tenth{i % 10}" for i in range(5000)]
+    exact = Counter(w for line in lines for w in line.split())
+    assert len(exact) > 10 * TRACKED * support
+    total = sum(exact.values())
+    got = {r.word: r.n_est for r in heavy_hitters(line_frame(spark, lines).repartition(8), "line", support).collect()}
+    assert {w for w, n in exact.items() if n * support >= 2 * total} <= got.keys()
+    assert all(exact[word] * support >= total for word in got)
+    assert all(abs(exact[word] - n_est) * 10 * support <= total for word, n_est in got.items())
+
+
+def test_heavy_hitters_of_an_empty_table(spark):
+    from skein.operators.text import heavy_hitters
+    from tests.support import line_frame
+
+    assert heavy_hitters(line_frame(spark, ["x"]).limit(0)).count() == 0
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
