@@ -46,13 +46,13 @@ def once_per_line(lines: DataFrame, dedup_delay: str | None = None) -> DataFrame
 
 
 def _start(
-    changes: DataFrame, name: str, checkpoint_dir: str, result_dir: str, trigger: dict | None
+    changes: DataFrame, name: str, key: str, checkpoint_dir: str, result_dir: str, trigger: dict | None
 ) -> StreamingQuery:
     return (
         changes.writeStream.queryName(name)
         .outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(upsert_writer(result_dir))
+        .foreachBatch(upsert_writer(result_dir, (key,)))
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
     )
@@ -79,7 +79,8 @@ def start_word_count(
     order between micro-batches.
     """
     lines = line_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(word_count_changes(lines, dedup_delay), "word_count", checkpoint_dir, result_dir, trigger)
+    changes = word_count_changes(lines, dedup_delay)
+    return _start(changes, "word_count", "word", checkpoint_dir, result_dir, trigger)
 
 
 def group_min_changes(lines: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def start_group_min(
     rejected line land exactly once.
     """
     lines = line_stream(spark, landing_dir, max_files_per_trigger)
-    minima = _start(group_min_changes(lines), "group_min", f"{checkpoint_dir}/minima", result_dir, trigger)
+    minima = _start(group_min_changes(lines), "group_min", "k", f"{checkpoint_dir}/minima", result_dir, trigger)
     rejected = (
         check_pair_lines(lines)
         .where(~F.col("valid"))
@@ -143,7 +144,7 @@ def start_hottest_per_year(
 ) -> StreamingQuery:
     """Keep each year's highest temperature and its first time current."""
     lines = line_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(hottest_per_year_changes(lines), "hottest_per_year", checkpoint_dir, result_dir, trigger)
+    return _start(hottest_per_year_changes(lines), "hottest_per_year", "year", checkpoint_dir, result_dir, trigger)
 
 
 def daily_max_changes(lines: DataFrame, dedup_delay: str | None = None) -> DataFrame:
@@ -176,7 +177,7 @@ def start_daily_max_temperature(
     """
     lines = line_stream(spark, landing_dir, max_files_per_trigger)
     changes = daily_max_changes(lines, dedup_delay)
-    return _start(changes, "daily_max_temperature", checkpoint_dir, result_dir, trigger)
+    return _start(changes, "daily_max_temperature", "day", checkpoint_dir, result_dir, trigger)
 
 
 def neighbor_set_changes(lines: DataFrame) -> DataFrame:
@@ -208,7 +209,7 @@ def start_neighbor_sets(
 ) -> StreamingQuery:
     """Keep each person's sorted set of distinct friends current."""
     lines = line_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(neighbor_set_changes(lines), "neighbor_sets", checkpoint_dir, result_dir, trigger)
+    return _start(neighbor_set_changes(lines), "neighbor_sets", "person", checkpoint_dir, result_dir, trigger)
 
 
 def read_results(spark: SparkSession, result_dir: str, keys: tuple[str, ...]) -> DataFrame:

@@ -1,33 +1,62 @@
 """A result table kept current by upserts from a streaming query.
 
 Each micro-batch writes the rows it changed into its own folder
-``batch_id=<n>``, replacing that folder if the batch is replayed after a
-failure, so a replay never doubles anything.  Readers see, for each key, the
-row of the latest batch that touched it.
+``batch_id=<n>/whole=0``, replacing that folder if the batch is replayed after a
+failure, so a replay never doubles anything.  Every ``WHOLE_EVERY`` batches the
+whole table is written instead, as ``whole=1``.  Readers see, for each key, the
+row of the latest batch that has it, and start at the last whole table, so reads
+don't slow down with the number of past batches.
+
+The newest batch may still be in writing.  So readers start at a whole table
+only if a later batch has begun; until then its rows count as changes to the one
+before.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Batches from one whole table to the next.
+WHOLE_EVERY = 50
 
-def upsert_writer(result_dir: str) -> Callable[[DataFrame, int], None]:
+_FOLDER = re.compile(r"/batch_id=(\d+)/whole=([01])/")
+
+
+def upsert_writer(
+    result_dir: str, keys: Sequence[str], whole_every: int = WHOLE_EVERY
+) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that records one batch's changed rows."""
     root = result_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        whole = batch_id > 0 and batch_id % whole_every == 0
+        if whole:
+            earlier = _recent(batch.sparkSession.read.parquet(root), batch_id).where(F.col("batch_id") < batch_id)
+            changed = batch.withColumn("batch_id", F.lit(batch_id))
+            batch = _latest(earlier.drop("whole").unionByName(changed), keys)
+        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}/whole={int(whole)}")
 
     return write
 
 
 def read_upserted(spark: SparkSession, result_dir: str, keys: Sequence[str]) -> DataFrame:
     """The current table: for each key, the row of the latest batch that changed it."""
-    history = spark.read.parquet(result_dir)
+    return _latest(_recent(spark.read.parquet(result_dir)).drop("whole"), keys)
+
+
+def _recent(history: DataFrame, batch_id: int | None = None) -> DataFrame:
+    """The batches from the last whole table before ``batch_id``, or before the newest batch, on."""
+    folders = [tuple(map(int, found.groups())) for found in map(_FOLDER.search, history.inputFiles())]
+    newest = max(folders)[0] if batch_id is None else batch_id
+    start = max((number for number, whole in folders if whole and number < newest), default=0)
+    return history.where(F.col("batch_id") >= start)
+
+
+def _latest(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in history.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("__row")
     return history.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"__row.{c}").alias(c) for c in values])
-
