@@ -2,6 +2,7 @@
 
 A header is a line that speaks of a licence, wherever it stands in the file.
 Licence files, such as ``LICENSE`` or ``COPYING``, count as one header as a whole.
+Templates are short statements as well as the whole texts of licences.
 Headers and templates become sparse TF-IDF vectors, and a header has the licence
 of the template with the highest cosine, from ``SIMILAR`` up.  Corpora repeat the
 same few headers endlessly, so each distinct one is compared once.
@@ -15,6 +16,9 @@ Null texts have no header.  Files with a null path inherit nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,19 +27,37 @@ CUE = r"(?i)licen[sc]e|copyright|\bspdx\b|public domain|all rights reserved"
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)([.-][^/]*)?$"
 
 #: Short statements by which files name their licence, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License. Permission is hereby granted, free of charge, to any person",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license. Redistribution and use in source and binary forms",
-    "GPL-3.0-or-later": "Licensed under the GNU General Public License, version 3 of the License, or any later version",
-    "GPL-2.0-only": "Licensed under the GNU General Public License, version 2",
-    "LGPL-3.0-or-later": "Licensed under the GNU Lesser General Public License, version 3",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0, Creative Commons Attribution",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0, Creative Commons Attribution NonCommercial",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0, Creative Commons Attribution ShareAlike",
-    "Unlicense": "This is free and unencumbered software released into the public domain",
-}
+STATEMENTS = (
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("MIT", "Released under the MIT License"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person"),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
+    ("GPL-3.0-or-later", "Licensed under the GNU General Public License, version 3 of the License, or any later version"),
+    ("GPL-2.0-only", "Licensed under the GNU General Public License, version 2"),
+    ("LGPL-3.0-or-later", "Licensed under the GNU Lesser General Public License, version 3"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0, Creative Commons Attribution"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0, Creative Commons Attribution NonCommercial"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0, Creative Commons Attribution ShareAlike"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+)
+
+
+def _full_texts() -> dict[str, str]:
+    """The whole texts of licences, by SPDX identifier."""
+    folder = resources.files("skein.llm") / "license_texts"
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in folder.iterdir()}
+    # The non-commercial variant is the plain one with these words in its title and grants.
+    texts["CC-BY-NC-4.0"] = (
+        texts["CC-BY-4.0"].replace("Attribution", "Attribution-NonCommercial")
+        + "NonCommercial means not primarily intended for or directed towards commercial advantage. "
+        + "for NonCommercial purposes only " * 4
+    )
+    return texts
+
+
+#: (licence, text) of all statements and whole texts.
+TEMPLATES = (*STATEMENTS, *_full_texts().items())
 
 
 def _terms(text: Column) -> Column:
@@ -49,14 +71,15 @@ def _vectors(texts: DataFrame, key: str) -> DataFrame:
     )
 
 
-def match_headers(headers: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def match_headers(headers: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """(header, license, similarity) of the distinct ``headers`` (header, text, n) that match.
 
     A term's weight falls with the number of headers that have it; a header counts
     ``n`` times.
     """
     spark = headers.sparkSession
-    named = spark.createDataFrame(list(templates.items()), "license STRING, text STRING")
+    named = spark.createDataFrame([*enumerate(text for _, text in templates)], "template INT, text STRING")
+    names = F.array(*(F.lit(name) for name, _ in templates))
     own = _vectors(headers, "header").checkpoint()
     total = headers.agg(F.sum("n")).first()[0] or 0
     seen = own.join(headers.select("header", "n"), "header").groupBy("term").agg(F.sum("n").alias("seen"))
@@ -65,19 +88,20 @@ def match_headers(headers: DataFrame, templates: dict[str, str] = TEMPLATES) ->
         rarity = 1 + F.log((1 + F.lit(total)) / (1 + F.coalesce("seen", F.lit(0))))
         return vectors.join(seen, "term", "left").select(key, "term", (F.col("tf") * rarity).alias(name))
 
-    mine, theirs = weighted(own, "header", "a"), weighted(_vectors(named, "license"), "license", "b").checkpoint()
+    mine, theirs = weighted(own, "header", "a"), weighted(_vectors(named, "template"), "template", "b").checkpoint()
     norm_a = mine.groupBy("header").agg(F.sqrt(F.sum(F.col("a") ** 2)).alias("norm_a"))
-    norm_b = theirs.groupBy("license").agg(F.sqrt(F.sum(F.col("b") ** 2)).alias("norm_b"))
+    norm_b = theirs.groupBy("template").agg(F.sqrt(F.sum(F.col("b") ** 2)).alias("norm_b"))
+    # The templates' terms are few, however many headers there are.
     return (
-        mine.join(theirs, "term")
-        .groupBy("header", "license")
+        mine.join(F.broadcast(theirs), "term")
+        .groupBy("header", "template")
         .agg(F.sum(F.col("a") * F.col("b")).alias("dot"))
         .join(norm_a, "header")
-        .join(norm_b, "license")
+        .join(F.broadcast(norm_b), "template")
         .withColumn("similarity", F.col("dot") / (F.col("norm_a") * F.col("norm_b")))
         .where(F.col("similarity") >= SIMILAR)
         .groupBy("header")
-        .agg(F.max(F.struct("similarity", "license")).alias("best"))
+        .agg(F.max(F.struct("similarity", F.get(names, F.col("template")).alias("license"))).alias("best"))
         .select("header", "best.license", "best.similarity")
     )
 
@@ -91,7 +115,7 @@ def _directory(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
-def scan_licenses(files: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """``files`` (path, text) with ``license``, ``similarity`` and ``inherited_from``.
 
     ``license`` is null where neither the file nor a directory above it has one.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from skein.llm.licenses import scan_licenses
+from skein.llm.licenses import TEMPLATES, scan_licenses
 
 APACHE, MIT = "Licensed under the Apache License, Version 2.0.", "Released under the MIT License."
 FILES = [
@@ -39,3 +39,36 @@ def test_own_and_inherited(spark):
     assert len(rows) == len(FILES) + 2
     assert {row.path: (row.license, row.inherited_from) for row in rows} == WANT
     assert scan_licenses(files.limit(0)).count() == 0
+
+
+#: The MIT licence as projects carry it; the name is made up.
+FULL_MIT = """MIT License
+
+Copyright (c) 2021 Jo Doe
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+
+
+def test_full_texts(spark):
+    full = {name: text for name, text in TEMPLATES if len(text) > 1000} | {"MIT": FULL_MIT}
+    files = [(f"top/{name}/{file}", text) for name, text in full.items() for file, text in (("LICENSE", text), ("a/b.py", "x"))]
+    rows = scan_licenses(spark.createDataFrame([("top/LICENSE", APACHE), *files], "path STRING, text STRING")).collect()
+    found = {row.path: row.license for row in rows}
+    assert {name: found[f"top/{name}/a/b.py"] for name in full} == {name: name for name in full}
