@@ -5,7 +5,7 @@ span is (kind, start, end): code points from 0, end exclusive.
 
 Known shapes are assignments to a name like ``password``, cloud access keys and
 long lower-case hexadecimal strings.  The entropy search then looks at the
-other long strings that mix letters and digits.  A window slides over each;
+long strings that mix letters and digits and aren't wholly covered by those.  A window slides over each;
 when a character enters or leaves, its count changes by one and the sum of
 count * log2(count) by the difference of two terms, so a step costs the same
 however wide the window is.  A string is a secret if some window reaches the
@@ -138,8 +138,8 @@ def secret_spans(
     """Array of (start, order, kind, end), by start and then kind.
 
     Kinds are ``assign``, ``access``, ``hex`` and ``entropy``, with orders 0 to
-    3.  The first three may overlap each other; an ``entropy`` span overlaps no
-    other and its string matches none of ``allowed``.
+    3.  Spans may overlap, but those of the first three kinds never cover all of an
+    ``entropy`` span.
     """
     text = F.coalesce(text, F.lit(""))
     assigned = F.filter(
@@ -154,7 +154,13 @@ def secret_spans(
 
     def with_random(known: Column) -> Column:
         def is_secret(s: Column) -> Column:
-            free = ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+            # Spans come by their start, so one pass finds whether they cover the string.
+            covered = F.aggregate(
+                F.array_sort(known),
+                s["start"],
+                lambda at, k: F.when(k["start"] <= at, F.greatest(at, k["end"])).otherwise(at),
+            )
+            free = covered < s["end"]
             suppressed = F.lit(False)
             for pattern in allowed:
                 suppressed = suppressed | s["found"].rlike(pattern)
