@@ -50,7 +50,10 @@ PRONOUNS = frozenset("you your yours yourself du dich dir dein deine euch tu toi
 
 _PUNCTUATION = str.maketrans({c: " " for c in ".,;:!?\"'()[]{}<>|#%&*$/\\"})
 _LOOK_ALIKE = str.maketrans("013457@$", "oieastas")
-_OBFUSCATED = re.compile(r"\b[^\W\d_]+[0-9@$*]+[^\W\d_]+\b")
+#: Words that mix letters with look-alike characters in any order, or have stars inside.
+_OBFUSCATED = re.compile(
+    r"(?<![\w@$])(?:[^\W\d_]++(?:[0-9@$]|\*++[^\W_])|[0-9@$]++[^\W\d_])(?:[\w@$]|\*++(?=\w))*+"
+)
 FOLDS = 5
 
 

@@ -31,3 +31,11 @@ def test_odd_rows_and_labels(spark):
     for given, score in (([], 0.0), ([(1, 1)], 1.0)):
         found = toxicity.score_toxicity(docs, spark.createDataFrame(given, schema)).collect()
         assert {row.score for row in found} == {score}
+
+
+def test_disguised_insults():
+    # Made-up texts; the insults are there to be found.
+    for word in ("id10t", "stup1d", "m0r0n", "l0s3r", "1d10t", "p4th3tic", "$tupid", "M0R0N"):
+        features = toxicity.text_features(f"what a {word}, really", frozenset())[0]
+        assert (features[0], features[2], features[7]) == (1, 1 / 4, 1 / 4), word
+    assert toxicity.text_features("in 2024 we **all** paid 100 $ (or 5)", frozenset())[0][7] == 0
