@@ -11,9 +11,10 @@ instead of one over the vocabulary.  All other words form a class of their own,
 within which they have smoothed counts as probabilities.  The output starts as
 the word counts and learns from there.
 
-Training is data-parallel: each training text gives one window of ``SPAN`` words,
-from a place that a hash of its row picks; tasks learn from their own windows, and
-after each of ``ROUNDS`` rounds their weights are averaged.
+Training is data-parallel and takes in every word once: the training texts are cut
+into successive windows of ``SPAN`` words, which are dealt over the tasks, so that a
+long text is shared work.  Each of ``ROUNDS`` rounds has its part of the windows;
+tasks learn from their own ones, and after the round their weights are averaged.
 
 Scoring carries the state from the first word of a text to its end mark, however
 long it is.  Null texts count as empty and consist of the end mark.
@@ -226,25 +227,43 @@ class Model:
         return out
 
 
-def train(docs: DataFrame, frequent: list[tuple[bytes, int]], n_tokens: int) -> np.ndarray:
-    """The weights after all rounds over ``docs`` (text)."""
+def cut_windows(docs: DataFrame, known: list[bytes]) -> DataFrame:
+    """(turn, words) with all words of ``docs`` (text), ``SPAN`` a row; written once.
+
+    ``words`` has two bytes a word: its place in ``known`` from 1, or 0.
+    """
     spark = docs.sparkSession
-    known = frequent[: CLASSES**2]
-    numbers = spark.sparkContext.broadcast({word: i + 1 for i, (word, _) in enumerate(known)})
+    numbers = spark.sparkContext.broadcast({word: i + 1 for i, word in enumerate(known)})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        given, out = 0, []
+
+        def rows() -> pd.DataFrame:
+            return pd.DataFrame({"place": np.arange(given, given + len(out)), "words": out})
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for text, place in zip(batch["text"], batch["place"]):
-                words = split_words(text)
-                first = place % max(len(words) - SPAN + 1, 1)
-                out.append([numbers.value.get(word, 0) for word in words[first : first + SPAN]])
-            yield pd.DataFrame({"turn": batch["place"] // 7 % ROUNDS, "words": out})
+            for text in batch["text"]:
+                words = np.array([numbers.value.get(word, 0) for word in split_words(text)], dtype=np.int16)
+                out += [words[low : low + SPAN].tobytes() for low in range(0, len(words), SPAN)]
+                if len(out) >= 10_000:
+                    yield rows()
+                    given, out = given + len(out), []
+        yield rows()
 
     path = scratch_folder(spark, "windows")
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 40)).alias("place")
-    docs.select(place, "text").mapInPandas(windows, "turn INT, words ARRAY<SHORT>").write.parquet(path)
-    table = spark.read.parquet(path)
+    # Dealt by their running number, so that neither long nor repeated texts fill one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs.select("text").mapInPandas(run, "place LONG, words BINARY").repartition(tasks, "place").select(
+        (F.col("place") % ROUNDS).cast("int").alias("turn"), "words"
+    ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def train(docs: DataFrame, frequent: list[tuple[bytes, int]], n_tokens: int) -> np.ndarray:
+    """The weights after all rounds over ``docs`` (text)."""
+    spark = docs.sparkSession
+    known = frequent[: CLASSES**2]
+    table = cut_windows(docs, [word for word, _ in known])
     counts = np.array([n for _, n in known], dtype=np.float64)
     weights = Model.start(counts, n_tokens - counts.sum()).flat
 
@@ -257,11 +276,12 @@ def train(docs: DataFrame, frequent: list[tuple[bytes, int]], n_tokens: int) ->
             for batch in batches:
                 # Windows of equal length learn together.
                 by_size = sorted(batch["words"], key=len)
-                sizes = np.array([len(words) for words in by_size])
+                sizes = np.array([len(words) // 2 for words in by_size])
                 for size in np.unique(sizes):
                     low, high = np.searchsorted(sizes, (size, size + 1))
                     for first in range(low, high, BATCH):
-                        chosen = np.array(by_size[first : min(first + BATCH, high)], dtype=np.int64)
+                        joined = b"".join(by_size[first : min(first + BATCH, high)])
+                        chosen = np.frombuffer(joined, dtype=np.int16).reshape(-1, size).astype(np.int64)
                         model.learn(chosen, squares)
                         seen += chosen.size
             if seen:

@@ -63,6 +63,23 @@ def test_state_runs_through_texts_of_any_length():
         assert len(text) > 2000 or math.isclose(total, score, rel_tol=1e-4)
 
 
+def test_learns_from_whole_texts(spark):
+    # One text with a pattern that takes many more words to learn than a window has.
+    docs = documents(spark, ["a b c d e f g h " * 5000])
+    row = language_model.score_texts(docs, docs).first()
+    assert row.score > 0.5 * row.base_score
+
+
+def test_windows_hold_every_word(spark):
+    sizes = [0, 62, 63, 64, 20_000]
+    docs = documents(spark, [" ".join(f"w{i % 50}" for i in range(size)) for size in sizes])
+    known = [language_model.END, *(f"w{i}".encode() for i in range(50))]
+    rows = language_model.cut_windows(docs, known).collect()
+    found = Counter(word for row in rows for word in np.frombuffer(row.words, dtype=np.int16).tolist())
+    assert found == Counter([1] * len(sizes) + [i % 50 + 2 for size in sizes for i in range(size)])
+    assert {row.turn for row in rows} == set(range(language_model.ROUNDS))
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [None, "", "a b", "a b", "c " * 5000])
     rows = by_id(language_model.score_texts(docs, docs))
