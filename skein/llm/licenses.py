@@ -1,6 +1,8 @@
 """The licence of each file, from its own headers or from a licence file above it.
 
-A header is a line that speaks of a licence, wherever it stands in the file.
+A header speaks of a licence, wherever it stands in the file.  Notices are wrapped
+and have several paragraphs, so adjoining paragraphs that speak of one are compared
+together, each by itself, and by their lines; the most similar of these counts.
 Licence files, such as ``LICENSE`` or ``COPYING``, count as one header as a whole.
 Templates are short statements as well as the whole texts of licences.
 Headers and templates become sparse TF-IDF vectors, and a header has the licence
@@ -23,9 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIMILAR = 0.5
-CUE = r"(?i)licen[sc]e|copyright|\bspdx\b|public domain|all rights reserved"
+CUE = r"(?i)licen[sc]e|copyright|\bspdx\b|public domain|all rights reserved|redistribut|written permission"
+#: How a line of a comment starts.
+MARK = r"[ \t]*(?:#|//|/\*|\*|--|;|%|<!--)"
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)([.-][^/]*)?$"
 
+_GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public "
+    "License as published by the Free Software Foundation, {version}."
+)
 #: Short statements by which files name their licence, by SPDX identifier.
 STATEMENTS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -34,6 +42,24 @@ STATEMENTS = (
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
     ("GPL-3.0-or-later", "Licensed under the GNU General Public License, version 3 of the License, or any later version"),
     ("GPL-2.0-only", "Licensed under the GNU General Public License, version 2"),
+    *(
+        (f"{short}-{version}.0-{kind}", _GNU_NOTICE.format(name=name, version=version_text.format(version)))
+        for short, name, versions in (("GPL", "General", (2, 3)), ("LGPL", "Lesser General", (3,)))
+        for version in versions
+        for kind, version_text in (
+            ("only", "version {} of the License"),
+            ("or-later", "either version {} of the License, or (at your option) any later version"),
+        )
+    ),
+    ("LGPL-2.1-or-later", _GNU_NOTICE.format(
+        name="Lesser General", version="either version 2.1 of the License, or (at your option) any later version"
+    )),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
+        "compliance with the License. You may obtain a copy of the License at"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the Software), to deal in the Software without restriction, including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
+        "and to permit persons to whom the Software is furnished to do so, subject to the following conditions"),
     ("LGPL-3.0-or-later", "Licensed under the GNU Lesser General Public License, version 3"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0, Creative Commons Attribution"),
@@ -106,6 +132,22 @@ def match_headers(headers: DataFrame, templates: Sequence[tuple[str, str]] = TEM
     )
 
 
+def _headers(text: Column) -> Column:
+    """The distinct parts of ``text`` that may name its licence."""
+    # A comment and the code next to it are paragraphs of their own.
+    apart = F.regexp_replace(text, rf"(?m)^({MARK}.*)\n(?!{MARK})", "$1\n\n")
+    apart = F.regexp_replace(apart, rf"(?m)^(?!{MARK})(.+)\n(?={MARK})", "$1\n\n")
+
+    def parts(paragraphs: Column) -> Column:
+        named = F.transform(paragraphs, lambda part: F.when(part.rlike(CUE), part).otherwise("\0"))
+        together = F.split(F.array_join(named, "\n"), "\0")
+        return F.concat(together, paragraphs, F.split(text, "\n"))
+
+    # A one-element array names the paragraphs, so that they are found once a text.
+    found = F.flatten(F.transform(F.array(F.split(apart, r"\n[^\p{L}\p{N}]*\n")), parts))
+    return F.array_distinct(F.transform(F.filter(found, lambda part: part.rlike(CUE)), F.trim))
+
+
 #: Columns that ``scan_licenses`` adds; a file's own ones of these names give way.
 _ADDED = ("license", "similarity", "inherited_from")
 
@@ -124,13 +166,12 @@ def scan_licenses(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
     """
     key = F.xxhash64("path", "text")
     is_license = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(CUE))
     found = (
         files.where(is_license | F.col("text").rlike(CUE))
         .select(
             key.alias("file"),
             F.when(is_license, _directory(F.col("path"))).alias("directory"),
-            F.explode(F.when(is_license, F.array("text")).otherwise(F.array_distinct(lines))).alias("text"),
+            F.explode(F.when(is_license, F.array("text")).otherwise(_headers(F.col("text")))).alias("text"),
         )
         .select("file", "directory", F.xxhash64("text").alias("header"), "text")
     )

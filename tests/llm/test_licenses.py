@@ -72,3 +72,37 @@ def test_full_texts(spark):
     rows = scan_licenses(spark.createDataFrame([("top/LICENSE", APACHE), *files], "path STRING, text STRING")).collect()
     found = {row.path: row.license for row in rows}
     assert {name: found[f"top/{name}/a/b.py"] for name in full} == {name: name for name in full}
+
+
+GPL_NOTICE = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version {} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>.
+"""
+
+
+def test_wrapped_notices(spark):
+    full = dict(TEMPLATES)
+    notices = {
+        "GPL-3.0-or-later": GPL_NOTICE.format(3),
+        "GPL-2.0-or-later": GPL_NOTICE.format(2),
+        "MIT": FULL_MIT.removeprefix("MIT License\n\n"),
+        "BSD-2-Clause": full["BSD-2-Clause"],
+        "BSD-3-Clause": full["BSD-3-Clause"],
+    }
+    code = "import os\nprint(os.name)\n" * 50
+    files = []
+    for name, notice in notices.items():
+        marked = "".join(f"# {line}".rstrip() + "\n" for line in notice.splitlines())
+        files += [(f"{name}/marked.py", marked + code), (f"{name}/plain.py", f'"""\n{notice}"""\n\n{code}')]
+        files += [(f"{name}/starred.c", "/*\n" + marked.replace("#", " *") + " */\n" + code)]
+    rows = scan_licenses(spark.createDataFrame(files, "path STRING, text STRING")).collect()
+    assert {row.path: row.license for row in rows} == {path: path.split("/")[0] for path, _ in files}
