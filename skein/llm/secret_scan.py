@@ -9,7 +9,8 @@ long strings that mix letters and digits and aren't wholly covered by those.  A
 when a character enters or leaves, its count changes by one and the sum of
 count * log2(count) by the difference of two terms, so a step costs the same
 however wide the window is.  A string is a secret if some window reaches the
-bound of the string's character class and no pattern of the allow-list matches.
+bound of the string's character class and no pattern of the allow-list matches
+in that window.  A pattern that matches a string as a whole allows all of it.
 
 Null texts count as empty and have no spans.
 """
@@ -18,6 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +38,8 @@ HEX_ALPHABET = "0123456789abcdef"
 TEXT_ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
 ALLOWED = (
     r"(?i)example|sample|placeholder|lorem",
-    r"(?i)abcdefghij|0123456789|1234567890|(.)\1{5}",
+    # With these three runs, every window of a written-out alphabet has one.
+    r"(?i)abcdefghij|klmnopqrst|qrstuvwxyz|0123456789|1234567890|(.)\1{5}",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
 )
 
@@ -77,11 +81,12 @@ def _term(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
 
 
-def window_entropy(string: Column, alphabet: str, window: int) -> Column:
+def window_entropy(string: Column, alphabet: str, window: int, allowed: Sequence[str] = ()) -> Column:
     """The highest Shannon entropy of ``window`` successive characters, in bits.
 
     Strings shorter than the window count as one window.  Characters outside
-    ``alphabet`` count as one further character.
+    ``alphabet`` count as one further character, and capitals as small letters if
+    it has none.  Windows in which a pattern of ``allowed`` matches don't count.
     """
     size = F.length(string)
     wide = F.least(size, F.lit(window))
@@ -91,7 +96,14 @@ def window_entropy(string: Column, alphabet: str, window: int) -> Column:
         F.lit(0.0).alias("best"),
     )
 
-    def over(codes: Column) -> Column:
+    def over(characters: Column) -> Column:
+        codes = characters["codes"]
+
+        def is_allowed(last: Column) -> Column:
+            places = F.sequence(last - wide + 1, last)
+            shown = F.array_join(F.transform(places, lambda k: F.get(characters["shown"], k)), "")
+            return reduce(or_, (shown.rlike(pattern) for pattern in allowed), F.lit(False))
+
         def step(state: Column, i: Column) -> Column:
             enters = F.get(codes, i)
             leaves = F.when(i >= wide, F.get(codes, i - wide)).otherwise(F.lit(-1))
@@ -108,21 +120,25 @@ def window_entropy(string: Column, alphabet: str, window: int) -> Column:
                 lambda n, k: n + F.when(k == enters, 1).otherwise(0) - F.when(k == leaves, 1).otherwise(0),
             )
             entropy = F.log2(wide.cast("double")) - total / wide
-            best = F.when(i >= wide - 1, F.greatest(state["best"], entropy)).otherwise(state["best"])
+            better = (i >= wide - 1) & (entropy > state["best"])
+            # Patterns are tried on windows that would be the best so far, and on no others.
+            best = F.when(better & ~is_allowed(i) if allowed else better, entropy).otherwise(state["best"])
             return F.struct(counts.alias("counts"), total.alias("total"), best.alias("best"))
 
         return F.aggregate(F.sequence(F.lit(0), size - 1), start, step, lambda state: state["best"])
 
-    codes = F.transform(F.split(string, ""), lambda c: F.instr(F.lit(alphabet), c))
-    # A one-element array names the codes, so that they are computed once a string.
-    return F.when(size > 0, F.get(F.transform(F.array(codes), over), F.lit(0))).otherwise(F.lit(0.0))
+    counted = F.lower(string) if alphabet == alphabet.lower() else string
+    codes = F.transform(F.split(counted, ""), lambda c: F.instr(F.lit(alphabet), c))
+    characters = F.struct(codes.alias("codes"), F.split(string, "").alias("shown"))
+    # A one-element array names the characters, so that they are computed once a string.
+    return F.when(size > 0, F.get(F.transform(F.array(characters), over), F.lit(0))).otherwise(F.lit(0.0))
 
 
-def _random_looking(string: Column, bounds: EntropyBounds) -> Column:
+def _random_looking(string: Column, bounds: EntropyBounds, allowed: Sequence[str]) -> Column:
     is_hex = string.rlike("^[0-9a-fA-F]+$")
     return (
-        F.when(is_hex, window_entropy(F.lower(string), HEX_ALPHABET, bounds.window) >= bounds.hex)
-        .otherwise(window_entropy(string, TEXT_ALPHABET, bounds.window) >= bounds.text)
+        F.when(is_hex, window_entropy(string, HEX_ALPHABET, bounds.window, allowed) >= bounds.hex)
+        .otherwise(window_entropy(string, TEXT_ALPHABET, bounds.window, allowed) >= bounds.text)
     )
 
 
@@ -163,8 +179,8 @@ def secret_spans(
             free = covered < s["end"]
             suppressed = F.lit(False)
             for pattern in allowed:
-                suppressed = suppressed | s["found"].rlike(pattern)
-            return F.when(free & ~suppressed, _random_looking(s["found"], bounds)).otherwise(False)
+                suppressed = suppressed | (F.regexp_extract(s["found"], pattern, 0) == s["found"])
+            return F.when(free & ~suppressed, _random_looking(s["found"], bounds, allowed)).otherwise(False)
 
         random = F.filter(_matches(text, CANDIDATE), is_secret)
         return F.array_sort(F.concat(known, F.transform(random, _span("entropy", 3))))
