@@ -57,6 +57,19 @@ _OBFUSCATED = re.compile(
 FOLDS = 5
 
 
+def _least_distance(some: list[int], others: list[int]) -> int:
+    """Between a number of each list; both are in order and not empty."""
+    i = k = 0
+    least = abs(some[0] - others[0])
+    while i < len(some) and k < len(others):
+        least = min(least, abs(some[i] - others[k]))
+        if some[i] < others[k]:
+            i += 1
+        else:
+            k += 1
+    return least
+
+
 def text_features(text: str, *learned: frozenset[str]) -> list[list[float]]:
     """The features of a text, once for each set of ``learned`` toxic words."""
     words = text.lower().translate(_PUNCTUATION).split()
@@ -65,7 +78,7 @@ def text_features(text: str, *learned: frozenset[str]) -> list[list[float]]:
     insults = [i for i, word in enumerate(words) if word in INSULTS]
     near = 0.0
     if insults and (spoken := [i for i, word in enumerate(words) if word in PRONOUNS]):
-        near = 1 / min(abs(i - k) for i in insults[:100] for k in spoken)
+        near = 1 / _least_distance(insults, spoken)
     disguised = _OBFUSCATED.findall(text)
     plain = sum(word.lower().translate(_LOOK_ALIKE) in INSULTS for word in disguised)
     n = len(words)

@@ -39,3 +39,9 @@ def test_disguised_insults():
         features = toxicity.text_features(f"what a {word}, really", frozenset())[0]
         assert (features[0], features[2], features[7]) == (1, 1 / 4, 1 / 4), word
     assert toxicity.text_features("in 2024 we **all** paid 100 $ (or 5)", frozenset())[0][7] == 0
+
+
+def test_nearest_insult_in_long_texts():
+    text = "fool " * 150 + "and " * 50 + "you idiot " + "and " * 50 + "fool"
+    assert toxicity.text_features(text, frozenset())[0][3] == 1
+    assert toxicity.text_features("you and he and a fool", frozenset())[0][3] == 1 / 5
