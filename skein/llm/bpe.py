@@ -1,8 +1,7 @@
 """Encoding texts with a byte-pair tokenizer, exactly as its library does.
 
-``WordEncoder`` encodes ordinary texts.  No token of the tokenizer reaches over
-white space, so a text's ids are those of its words in order, and each distinct
-word is encoded once a process.
+``TextEncoder`` encodes ordinary texts.  No token of the tokenizer reaches over
+white space, so a text's ids are those of its words in order.
 
 A text longer than ``PIECE`` characters becomes a tree.  It is halved until the
 leaves are at most that long, the leaves are encoded as rows of their own on
@@ -21,14 +20,17 @@ Null texts count as empty and have no tokens.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Callable, Iterator
+import string
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,9 +39,10 @@ from tokenizers import Tokenizer
 PIECE = 32_768
 #: Characters on either side of a join that are encoded again at first.
 WINDOW = 64
-#: When a task holds more words, it forgets those that it hasn't met since the last time.
-MEMORY = 400_000
-_STOP = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s|$)")
+#: When the words held take about so many bytes, they are forgotten.
+MEMORY = 160_000_000
+_SHORTENED = re.compile(b"'(?:s|t|re|ve|m|ll|d)")
+_NONE = np.array([], dtype=np.uint32)
 
 
 @lru_cache(maxsize=4)
@@ -57,85 +60,105 @@ def broadcast_tokenizer(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(file.read())
 
 
-def ids_and_text(tokenizer: Tokenizer) -> Callable[[list[int]], tuple[str, str]]:
-    """Keeps decimal ids and what they decode to."""
-    return lambda ids: (" ".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False))
-
-
-def ids_as_bytes(tokenizer: Tokenizer) -> Callable[[list[int]], bytes]:
-    """Keeps ids as unsigned little-endian numbers of ``id_width`` bytes."""
-    kind = f"<u{id_width(tokenizer)}"
-    return lambda ids: np.array(ids, dtype=kind).tobytes()
-
-
-def id_width(tokenizer: Tokenizer) -> int:
-    return 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+class PlainText:
+    """Encodes texts that hold only printable ASCII, its white space and ordinary Latin letters.
 
+    Where such a text is cut into pieces follows from neighbouring characters alone,
+    and merges follow the order of the ids.  So a merge table in which a space stands
+    for the end of a piece gives the tokenizer's ids, once a space follows each piece.
+    Letters whose lower case is more than one letter, such as the dotted capital I,
+    aren't ordinary.
+    """
 
-class Letters(dict):
-    """What the tokenizer's model reads in place of each letter."""
+    SPACE, LETTER, DIGIT, SIGN = range(4)
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-
-    def __missing__(self, letter: str) -> str:
-        prepared = self.tokenizer.normalizer.normalize_str(letter)
-        self[letter] = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(prepared))
-        return self[letter]
-
-
-class WordEncoder:
-    """Encodes texts word by word, for a tokenizer that lowers case and drops white space.
-
-    ``convert`` makes what is kept of a word's ids.  A full stop or comma after a
-    letter or digit is a word of its own, which leaves fewer distinct words.
+        model = json.loads(tokenizer.to_str())["model"]
+        suffix = model.get("end_of_word_suffix")
+        if not suffix or tokenizer.normalizer is None or tokenizer.normalizer.normalize_str("A\nB") != "a b":
+            raise ValueError("the tokenizer must lower case, drop white space and mark the ends of words")
+        codes = {sign: bytes([byte]) for byte, sign in _byte_signs().items()}
+        ranks = {}
+        for name, number in model["vocab"].items():
+            stem = name.removesuffix(suffix)
+            if all(sign in codes for sign in stem):  # not the names of special tokens
+                ranks[b"".join(map(codes.get, stem)) + b" " * (stem != name)] = number
+        self.merges = tiktoken.Encoding("pieces", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        letters = filter(str.isalpha, map(chr, range(128, 0x250)))
+        lowered = [x for x in letters if len(x.lower()) == 1 and tokenizer.normalizer.normalize_str(x) == x.lower()]
+        self.plain = re.compile(rf"[\t-\r -~{''.join(lowered)}]*")
+        self.kinds = np.full(256, self.SIGN, dtype=np.uint8)
+        self.kinds[[ord(letter) for letter in string.ascii_lowercase] + [*range(128, 256)]] = self.LETTER
+        self.kinds[[ord(digit) for digit in string.digits]] = self.DIGIT
+        self.kinds[ord(" ")] = self.SPACE
+
+    def fits(self, text: str) -> bool:
+        return self.plain.fullmatch(text) is not None and "<|" not in text
+
+    def encode(self, text: str) -> np.ndarray:
+        data = b" ".join(text.lower().encode().split()) + b" "
+        kinds = self.kinds[np.frombuffer(data, dtype=np.uint8)]
+        before, after = kinds[:-1], kinds[1:]
+        # A piece ends where the kind changes; each digit is a piece of its own.
+        ends = ((before != after) | (after == self.DIGIT)) & (before != self.SPACE) & (after != self.SPACE)
+        if b"'" in data:
+            for found in _SHORTENED.finditer(data):
+                if found.start() == 0 or before[found.start() - 1] != self.SIGN:
+                    ends[found.start()] = False
+                    ends[found.end() - 1] = after[found.end() - 1] != self.SPACE
+        places = np.flatnonzero(ends) + 1
+        if len(places):
+            data = np.insert(np.frombuffer(data, dtype=np.uint8), places, ord(" ")).tobytes()
+        return self.merges.encode_to_numpy(data.decode(), disallowed_special=()) if len(data) > 1 else _NONE
+
+
+def _byte_signs() -> dict[int, str]:
+    """The sign by which byte-level vocabularies name each byte: itself, or one from U+0100 on if it isn't visible."""
+    seen = [byte for byte in range(256) if chr(byte).isprintable() and byte not in (0x20, 0xA0)]
+    hidden = [byte for byte in range(256) if byte not in seen]
+    return {byte: chr(byte) for byte in seen} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
+
+class TextEncoder:
+    """Encodes whole texts, for a tokenizer that lowers case and drops white space.
+
+    A text with other letters or signs than ``PlainText`` takes is encoded word by
+    word; words are remembered until they take about ``MEMORY`` bytes.
     """
 
-    def __init__(self, tokenizer: Tokenizer, convert: Callable[[list[int]], object]):
-        self.tokenizer, self.convert = tokenizer, convert
-        self.known: dict[bytes, object] = {}
-        self.older: dict[bytes, object] = {}
-        self.letters = Letters(tokenizer)
-
-    def parts(self, text: str) -> list:
-        """What ``convert`` made of each word of the text, in order."""
-        data = text.encode()
-        if b"<|" not in data:  # the names of special tokens stay as they are
-            data = _STOP.sub(rb" \1", data.lower())
-        words = data.split()
-        if len(self.known) > MEMORY:
-            self.known, self.older = {}, self.known
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.plain = tokenizer, PlainText(tokenizer)
+        self.known: dict[bytes, np.ndarray] = {}
+        self.held = 0
+
+    def encode(self, text: str) -> np.ndarray:
+        """The text's ids, as unsigned numbers of four bytes."""
+        if self.plain.fits(text):
+            return self.plain.encode(text)
+        words = text.encode().split()
+        if self.held > MEMORY:
+            self.known, self.held = {}, 0
         new = [word for word in set(words) if word not in self.known]
         if new:
-            self.known.update((word, self.older[word]) for word in new if word in self.older)
-            self._learn([word for word in new if word not in self.known])
-        return [*map(self.known.__getitem__, words)]
-
-    def _learn(self, words: list[bytes]) -> None:
-        others = []
-        for word in words:
-            text = word.decode()
-            if text.isalpha() and max(text) < "\u0250":  # Latin letters are prepared one by one
-                tokens = self.tokenizer.model.tokenize("".join(map(self.letters.__getitem__, text)))
-                self.known[word] = self.convert([token.id for token in tokens])
-            else:
-                others.append(word)
-        if others:
             # One call for all; a token belongs to the word in which it begins.
-            texts = [word.decode() for word in others]
+            texts = [word.decode() for word in new]
             encoding = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
             ends = np.cumsum([len(text) + 1 for text in texts])
-            edges = np.searchsorted([start for start, _ in encoding.offsets], ends).tolist()
-            ids = encoding.ids
-            for word, low, high in zip(others, [0, *edges], edges):
-                self.known[word] = self.convert(ids[low:high])
+            edges = np.searchsorted([start for start, _ in encoding.offsets], ends)
+            self.known.update(zip(new, np.split(np.array(encoding.ids, dtype=np.uint32), edges[:-1])))
+            self.held += sum([2 * len(word) for word in new]) + 4 * len(encoding.ids) + 300 * len(new)
+        return np.concatenate([_NONE, *map(self.known.__getitem__, words)])
 
 
 @lru_cache(maxsize=4)
-def word_encoder(content: str, kept: Callable[[Tokenizer], Callable]) -> WordEncoder:
+def text_encoder(content: str) -> TextEncoder:
     """The encoder of this process, which remembers words from one task to the next."""
-    tokenizer = load_tokenizer(content)
-    return WordEncoder(tokenizer, kept(tokenizer))
+    return TextEncoder(load_tokenizer(content))
+
+
+def id_width(tokenizer: Tokenizer) -> int:
+    """Bytes that hold any id of the vocabulary."""
+    return 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
 
 
 class Part(NamedTuple):
@@ -224,15 +247,16 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, piece: int = PIECE) -> Da
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def encode_short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(content.value, ids_and_text)
+        encoder = text_encoder(content.value)
+        numbers = [str(i) for i in range(encoder.tokenizer.get_vocab_size())]
+        names = [encoder.tokenizer.id_to_token(i) for i in range(len(numbers))]
         for batch in batches:
             for first in range(0, len(batch), 500):
                 some = batch.iloc[first : first + 500]
                 rows = []
                 for text in some["text"]:
-                    parts = [part for part in encoder.parts(text) if part[0]]
-                    ids = " ".join([part[0] for part in parts])
-                    rows.append((ids.count(" ") + bool(ids), ids, " ".join([part[1] for part in parts])))
+                    ids = encoder.encode(text).tolist()
+                    rows.append((len(ids), " ".join([numbers[i] for i in ids]), " ".join([names[i] for i in ids])))
                 out = pd.DataFrame(rows, columns=["n_tokens", "ids", "decoded"])
                 out.insert(0, "doc_id", some["doc_id"].array)
                 yield out

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.llm.bpe import broadcast_tokenizer, id_width, ids_as_bytes, word_encoder
+from skein.llm.bpe import broadcast_tokenizer, id_width, text_encoder
 
 GROUP = 4_000_000
 
@@ -98,12 +98,12 @@ def pack_texts(docs: DataFrame, tokenizer_path: str, length: int = 2048, padding
         return pd.DataFrame(out, columns=["ids", "doc_ids", "begins", "cumulative_lengths", "position_resets"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(content.value, ids_as_bytes)
+        encoder = text_encoder(content.value)
         width = id_width(encoder.tokenizer)
         pieces, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
-                ids = b"".join(encoder.parts(text))
+                ids = encoder.encode(text).astype(f"<u{width}").tobytes()
                 for low in range(0, len(ids), length * width):
                     pieces.append((doc_id, low // width, ids[low : low + length * width]))
                 held += len(ids) // width

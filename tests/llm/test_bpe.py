@@ -53,6 +53,31 @@ def test_short_and_long_texts(spark, path, tokenizer):
     assert bpe.encode_texts(documents(spark, texts).limit(0), path).count() == 0
 
 
+def test_letters_and_signs_one_by_one(tokenizer):
+    encoder = bpe.TextEncoder(tokenizer)
+    signs = [chr(i) for i in range(1, 0x250)]
+    texts = [f"x{sign}stanbul {sign}{sign} 1{sign}2" for sign in signs] + ["İstanbul", "''s 's's it'll9've", "<|a b|>"]
+    draw = random.Random(5)
+    texts += ["".join(draw.choices([*signs, *"'streveld .,0"], k=9)) for _ in range(5000)]
+    for text in texts:
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_memory_is_bounded_where_words_are_sentences(tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "MEMORY", 20_000)
+    encoder, draw = bpe.TextEncoder(tokenizer), random.Random(6)
+    for _ in range(50):
+        text = "。 ".join("".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(40)) for _ in range(5))
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.held < 30_000 and sum(map(len, encoder.known)) < 30_000
+
+
+def test_other_kinds_of_tokenizers_are_refused():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        with pytest.raises(ValueError):
+            bpe.TextEncoder(bpe.load_tokenizer(file.read()))
+
+
 def test_repeated_rows_stay(spark, path):
     docs = documents(spark, ["one", "x" * 100])
     assert bpe.encode_texts(docs.union(docs), path, piece=50).count() == 4
