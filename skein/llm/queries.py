@@ -19,6 +19,7 @@ from skein.llm import (
     packing,
     quality,
     secret_scan,
+    sequence_packing,
     toxicity,
     url_filter,
 )
@@ -80,6 +81,14 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_texts(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
 
 
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of the fewest sequences of 4096 tokens each piece of each document lies in, with a checksum of its ids."""
+    packed = sequence_packing.pack_sequences(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc_id, class_id, n_links): each document's class of near duplicates and how many texts it links to."""
     found = jaccard.near_duplicates(_table(spark, tables_dir, "documents"))
