@@ -22,6 +22,7 @@ from skein.llm import (
     sequence_packing,
     toxicity,
     url_filter,
+    whitening,
 )
 
 #: (host, path, verdict) rules for crawled pages.
@@ -89,6 +90,25 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's first 32 whitened components, one a row, from its entries in steps of 1/64."""
+    entries = F.transform("embedding", lambda x: x.cast("double"))
+    finite = F.forall(entries, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform(entries, lambda x: F.floor(x * 64) + 1_000_000)
+    vectors = _table(spark, tables_dir, "embeddings").where(finite).select("vec_id", steps.alias("steps"))
+    whitened = whitening.whiten(vectors, "steps")
+    by_component = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "of")
+    return whitened.select("*", by_component).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),  # null where 64 bits don't hold it
+        "of.whitened",
+        "of.explained",
+        "identity_error",
+    )
+
+
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc_id, class_id, n_links): each document's class of near duplicates and how many texts it links to."""
     found = jaccard.near_duplicates(_table(spark, tables_dir, "documents"))
