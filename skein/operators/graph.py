@@ -6,7 +6,7 @@ and (a, a) makes a their own friend.
 
 A few people may have a very large number of friends, so every operator that
 works per person either aggregates partially before the shuffle or splits a
-person's friends over several tasks with a salt (see :func:`friend_pairs`).
+person's friends over several tasks (see :mod:`skein.operators.skew`).
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skein.operators.skew import BLOCK_COLUMNS, pair_blocks, spread_join
 from skein.storage import checkpoint_root, scratch_folder
 
-# Friends per salted slice in friend_pairs: a popular person's list is split
-# into slices of about this many, so no task expands more than
-# SLICE * degree pairs.
+# Friends per slice in friend_pairs: a popular person's list is split into slices
+# of about this many, and no task expands more than two slices into pairs at a time.
 SLICE = 2048
 
 
@@ -95,7 +95,9 @@ def with_degrees(adj: DataFrame) -> DataFrame:
     spark = adj.sparkSession
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    linked = adj.join(degrees(adj), "person").repartition(parts, "person", "friend")
+    arcs = adj.checkpoint(eager=True)
+    known = degrees(arcs)
+    linked = spread_join(arcs, known, "person", known, "degree").repartition(parts, "person", "friend")
     return linked.checkpoint(eager=True)
 
 
@@ -105,27 +107,18 @@ def friend_pairs(adj: DataFrame, linked: DataFrame | None = None) -> DataFrame:
     This is the bag of "people you may know": d(d-1) rows for a person of
     degree d, so it is quadratic in degree by definition.  To keep one
     popular person from landing in one task, each person's friends are cut
-    into ``ceil(d / SLICE)`` slices by a hash of the friend; the person side of
-    the self-join is keyed by (via, slice) and the candidate side is copied
-    once per slice.  Every (via, slice) task then expands at most
-    ``SLICE * d`` pairs, and the copies add about ``d^2 / SLICE`` rows, small
+    into ``ceil(d / SLICE)`` slices, and each pair of slices is expanded on its
+    own.  A task's share is thus at most about ``SLICE`` squared pairs at a time,
+    however popular the person; the copies add about ``2 d^2 / SLICE`` rows, small
     next to the d^2 output.  ``linked`` is :func:`with_degrees` of ``adj``
     when the caller already has it.
     """
     linked = with_degrees(adj) if linked is None else linked
-    slices = F.ceil(F.col("degree") / F.lit(SLICE)).cast("int")
-    members = linked.select(
-        F.col("person").alias("via"),
-        F.col("friend").alias("person"),
-        F.pmod(F.xxhash64("friend"), slices.cast("long")).cast("int").alias("__slice"),
-    )
-    candidates = linked.select(
-        F.col("person").alias("via"),
-        F.col("friend").alias("candidate"),
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("__slice"),
-    )
+    friends = linked.select(F.col("person").alias("via"), "friend", "degree")
+    members, candidates = pair_blocks(friends, F.col("degree"), "friend", SLICE)
     return (
-        members.join(candidates, ["via", "__slice"])
+        members.withColumnRenamed("friend", "person")
+        .join(candidates.withColumnRenamed("friend", "candidate"), ["via", *BLOCK_COLUMNS])
         .where(F.col("person") != F.col("candidate"))
         .select("via", "person", "candidate")
     )
@@ -254,7 +247,7 @@ def connected_components(adj: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (SoCC 2014) until every
     component is a star around its smallest member; the number of rounds
     grows with the logarithm of the graph size.  Both steps are a partial
-    ``min`` per node plus an equi-join, and each round's edges are
+    ``min`` per node plus a join that spreads nodes with very many edges, and each step's edges are
     checkpointed to the reliable checkpoint folder to keep the plan short.
     """
     people = adj.select("person").distinct()
@@ -265,7 +258,8 @@ def connected_components(adj: DataFrame) -> DataFrame:
         .checkpoint(eager=True)
     )
     while not _is_star_forest(edges):
-        edges = _small_star(_large_star(edges)).checkpoint(eager=True)
+        edges = _large_star(edges).checkpoint(eager=True)
+        edges = _small_star(edges).checkpoint(eager=True)
     return (
         people.join(edges, people["person"] == edges["u"], "left")
         .select("person", F.coalesce(F.col("v"), F.col("person")).alias("circle"))
@@ -289,6 +283,15 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
+def _with_smallest(edges: DataFrame) -> DataFrame:
+    """The edges with ``m``, the smallest ``v`` of their ``u``.
+
+    In the last rounds nearly all edges may have the same ``u``; they are spread.
+    """
+    low = edges.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("edges"))
+    return spread_join(edges, low.select("u", "m"), "u", low.select("u", "edges"), "edges")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest node around u.
 
@@ -296,9 +299,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     distinct removes them anyway.
     """
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.min("v").alias("m"))
     return (
-        both.join(low, "u")
+        _with_smallest(both)
         .where(F.col("v") > F.col("u"))
         .select(F.col("v").alias("u"), F.least("m", "u").alias("v"))
     )
@@ -309,8 +311,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     down = edges.select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
     ).where(F.col("u") != F.col("v"))
-    low = down.groupBy("u").agg(F.min("v").alias("m"))
-    linked = down.join(low, "u")
+    linked = _with_smallest(down)
     return (
         linked.select(F.col("v").alias("u"), F.col("m").alias("v"))
         .unionByName(linked.select("u", F.col("m").alias("v")))
