@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm import (
+    alignment,
     bpe,
     decontamination,
     jaccard,
@@ -109,6 +110,14 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of each document correspond, with a digest of the aligned groups."""
+    docs = _table(spark, tables_dir, "documents")
+    files = _tokenizer("byte_bpe_50k.tiktoken"), _tokenizer("piece_bpe_32k.model")
+    aligned = alignment.align_texts(docs, *files, digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc_id, class_id, n_links): each document's class of near duplicates and how many texts it links to."""
     found = jaccard.near_duplicates(_table(spark, tables_dir, "documents"))
