@@ -165,7 +165,8 @@ def late_files(checked: DataFrame) -> DataFrame:
     earlier ranks is cut into dyadic blocks (as in a Fenwick tree): a file
     joins at most one block per level, so the work is O(F log F) for F files.
     Within a block a running count over readings ordered newest first answers
-    every query in one window pass.
+    every query.  All blocks are sorted together and counted inside each partition;
+    one number a partition carries the count of a block that goes on from the one before.
     """
     checkpoint_root(checked.sparkSession)
     valid_ts = F.when(F.col("valid"), F.col("ts"))
@@ -208,17 +209,37 @@ def late_files(checked: DataFrame) -> DataFrame:
     )
     # Newest first; at equal values queries precede points, so a point counts
     # only when it is strictly newer than the query's newest reading.
-    scan = Window.partitionBy("__level", "__block").orderBy(
-        F.desc("__value"), F.asc("__point")
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = (
+    block = ["__level", "__block"]
+    scanned = (
         points.unionByName(queries)
-        .withColumn("__newer", F.sum("__point").over(scan))
+        .orderBy(*block, F.desc("__value"), "__point")
+        .withColumns({"__part": F.spark_partition_id(), "__row": F.monotonically_increasing_id()})
+        .checkpoint(eager=True)  # partitions must stay as they are
+    )
+    in_part = Window.partitionBy("__part", *block).orderBy("__row").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        scanned.withColumn("__newer", F.sum("__point").over(in_part))
+        .join(F.broadcast(_carried(scanned, block)), ["__part", *block], "left")
         .where(F.col("__point") == 0)
         .groupBy("path")
-        .agg(F.sum("__newer").alias("overtaken_by"))
+        .agg(F.sum(F.col("__newer") + F.coalesce("__before", F.lit(0))).alias("overtaken_by"))
         .where(F.col("overtaken_by") > 0)
+        .join(ranked.select("path", "landed_at", "newest_ts"), "path")
+        .select("path", "landed_at", "newest_ts", F.col("overtaken_by").cast("long"))
     )
-    return counted.join(ranked.select("path", "landed_at", "newest_ts"), "path").select(
-        "path", "landed_at", "newest_ts", F.col("overtaken_by").cast("long")
+
+
+def _carried(scanned: DataFrame, block: list[str]) -> DataFrame:
+    """``(__part, *block, __before)``: the points of a block in the partitions before each that continues it.
+
+    Blocks follow each other, so only the first one in a partition can have begun
+    earlier: there is at most one row a partition.
+    """
+    counts = scanned.groupBy("__part", *block).agg(F.sum("__point").alias("__points"))
+    parts = Window.partitionBy(*block).orderBy("__part")
+    before = F.sum("__points").over(parts) - F.col("__points")
+    return (
+        counts.select("__part", *block, before.alias("__before"), F.row_number().over(parts).alias("__nth"))
+        .where(F.col("__nth") > 1)
+        .drop("__nth")
     )

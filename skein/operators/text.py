@@ -9,6 +9,8 @@ from skein.functions.text import initial_bucket, tokens
 
 #: Words that heavy_hitters tracks for each one that it may report.
 TRACKED = 32
+#: Sketches that its last tasks merge.
+SKETCHES = 32
 
 
 def tokenize(df: DataFrame, text: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -61,15 +63,26 @@ def heavy_hitters(df: DataFrame, text: str = "line", support: int = 2000) -> Dat
     Every word with at least ``2 N / support`` occurrences is reported and none
     below ``N / support`` (N the token total).  A frequent-items sketch per task
     tracks a fixed number of words, so neither memory nor the shuffle follows
-    the vocabulary.  Its estimates are off by at most 3.5 N over the size of its
-    table, less than ``N / (10 * support)`` with ``TRACKED`` words per reported
+    the vocabulary.  Sketches merge in a tree: those of all tasks into
+    ``SKETCHES`` squared, then into ``SKETCHES``, then into one, so the last task reads as
+    many however many tasks there are.  Estimates are off by at most 3.5 N over the size
+    of a sketch's table, less than ``N / (10 * support)`` with ``TRACKED`` words per reported
     one; the cut at ``1.5 N / support`` therefore keeps both promises.
     """
-    words = df.select(F.explode(tokens(F.col(text))).alias("word"))
-    top = F.expr(f"approx_top_k(word, {support}, {TRACKED * support})").alias("top")
+    tracked = TRACKED * support
+    words = df.select(
+        F.explode(tokens(F.col(text))).alias("word"),
+        (F.spark_partition_id() % SKETCHES**2).alias("task"),
+    )
+    count = F.count(F.lit(1)).alias("total")
+    sketches = words.groupBy("task").agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), count)
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total")
     return (
-        words.agg(top, F.count(F.lit(1)).alias("total"))
-        .select("total", F.inline("top"))
+        sketches.groupBy((F.col("task") % SKETCHES).alias("task"))
+        .agg(*merged)
+        .groupBy(F.lit("all"))  # no group, and so no row, without any words
+        .agg(*merged)
+        .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {support})")))
         .where(F.col("count") * (2 * support) >= F.col("total") * 3)
         .select(F.col("item").alias("word"), F.col("count").alias("n_est"))
     )

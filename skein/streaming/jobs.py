@@ -7,27 +7,34 @@ checkpoint folder, so it can be stopped and started again at any time
 without losing or doubling input, and publishes the rows each micro-batch
 changed to an upserted result table (see :mod:`skein.streaming.upsert`).
 
-Where a result counts lines, a repeated delivery of a line must be counted
-once even if the copy arrives in a later micro-batch.  The duplicate check keeps
-the (path, offset) of every line in its state, so a line counts however late its
-file lands, and a copy never does.  That state grows with the lines: use Spark's
-RocksDB state store, which keeps it on disk and looks up only the keys of a batch.
-Where lines are sure to arrive in ``landed_at`` order but for a known delay,
-``dedup_delay`` bounds the state; lines that land later than that are then lost.
+Where a result counts lines, a repeated delivery of a line must be counted once
+even if the copy arrives in a much later micro-batch.  Those jobs keep no state in
+Spark.  They record the lines that they have counted by landing day beside their
+checkpoint (see :mod:`skein.sources.seen`), and a batch reads the record of only those
+days on which its own lines landed.  What a batch counts is added to the result table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skein.functions.text import tokens
+from skein.operators.readings import daily_maxima
+from skein.operators.text import word_count
 from skein.sources.landing import LINE_SCHEMA
 from skein.sources.parsers import check_friend_lines, check_pair_lines, check_readings
+from skein.sources.seen import take_new_lines
 from skein.streaming.upsert import read_upserted, upsert_writer
 
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
+#: Result tables to which batches add, by key: how each column is combined.
+TOTALS = {
+    "word": {"n": F.sum},
+    "day": {"year": F.max, "readings": F.sum, "max_temp_c": F.max},
+}
 
 
 def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,13 +45,6 @@ def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     return reader.parquet(landing_dir)
 
 
-def once_per_line(lines: DataFrame, dedup_delay: str | None = None) -> DataFrame:
-    """Drop repeated deliveries of a (path, offset) across micro-batches."""
-    if dedup_delay is None:
-        return lines.dropDuplicates(["path", "offset"])
-    return lines.withWatermark("landed_at", dedup_delay).dropDuplicatesWithinWatermark(["path", "offset"])
-
-
 def _start(
     changes: DataFrame, name: str, key: str, checkpoint_dir: str, result_dir: str, trigger: dict | None
 ) -> StreamingQuery:
@@ -58,10 +58,30 @@ def _start(
     )
 
 
-def word_count_changes(lines: DataFrame, dedup_delay: str | None = None) -> DataFrame:
-    """Running ``(word, n)`` over a line stream, each line counted once."""
-    words = once_per_line(lines, dedup_delay).select(F.explode(tokens(F.col("line"))).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+def _start_counting(
+    lines: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    name: str,
+    key: str,
+    checkpoint_dir: str,
+    result_dir: str,
+    trigger: dict | None,
+) -> StreamingQuery:
+    """Add ``count`` of each batch's new lines to the result table."""
+    add = upsert_writer(result_dir, (key,), totals=TOTALS[key])
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # Batches follow each other; a replayed one takes its own lines again.
+        new = take_new_lines(batch, f"{checkpoint_dir}/lines", batch_id, F.col("run") < batch_id)
+        add(count(new), batch_id)
+
+    return (
+        lines.writeStream.queryName(name)
+        .option("checkpointLocation", f"{checkpoint_dir}/progress")
+        .foreachBatch(run)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
+    )
 
 
 def start_word_count(
@@ -71,16 +91,10 @@ def start_word_count(
     result_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    dedup_delay: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``(word, n)`` current in ``result_dir`` as text line files land.
-
-    ``dedup_delay``, if given, must cover how far landing times can run out of
-    order between micro-batches.
-    """
+    """Keep ``(word, n)`` current in ``result_dir`` as text line files land, each line counted once."""
     lines = line_stream(spark, landing_dir, max_files_per_trigger)
-    changes = word_count_changes(lines, dedup_delay)
-    return _start(changes, "word_count", "word", checkpoint_dir, result_dir, trigger)
+    return _start_counting(lines, word_count, "word_count", "word", checkpoint_dir, result_dir, trigger)
 
 
 def group_min_changes(lines: DataFrame) -> DataFrame:
@@ -147,18 +161,9 @@ def start_hottest_per_year(
     return _start(hottest_per_year_changes(lines), "hottest_per_year", "year", checkpoint_dir, result_dir, trigger)
 
 
-def daily_max_changes(lines: DataFrame, dedup_delay: str | None = None) -> DataFrame:
-    """Running ``(day, year, readings, max_temp_c)``, each line counted once.
-
-    Readings that land weeks late simply update their own day: the state is
-    keyed by day and is never expired by reading time.
-    """
-    readings = check_readings(once_per_line(lines, dedup_delay)).where("valid")
-    return (
-        readings.groupBy(F.to_date("ts").alias("day"))
-        .agg(F.count(F.lit(1)).alias("readings"), F.max("temp_c").alias("max_temp_c"))
-        .select("day", F.year("day").alias("year"), "readings", "max_temp_c")
-    )
+def daily_counts(lines: DataFrame) -> DataFrame:
+    """``(day, year, readings, max_temp_c)`` of the valid readings among these lines."""
+    return daily_maxima(check_readings(lines).where("valid"))
 
 
 def start_daily_max_temperature(
@@ -168,16 +173,13 @@ def start_daily_max_temperature(
     result_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    dedup_delay: str | None = None,
 ) -> StreamingQuery:
-    """Keep every day's reading count and highest temperature current.
+    """Keep every day's reading count and highest temperature current, each line counted once.
 
-    ``dedup_delay``, if given, must cover how far landing times can run out of
-    order between micro-batches.
+    Readings that land weeks late simply add to their own day.
     """
     lines = line_stream(spark, landing_dir, max_files_per_trigger)
-    changes = daily_max_changes(lines, dedup_delay)
-    return _start(changes, "daily_max_temperature", "day", checkpoint_dir, result_dir, trigger)
+    return _start_counting(lines, daily_counts, "daily_max_temperature", "day", checkpoint_dir, result_dir, trigger)
 
 
 def neighbor_set_changes(lines: DataFrame) -> DataFrame:
@@ -214,7 +216,7 @@ def start_neighbor_sets(
 
 def read_results(spark: SparkSession, result_dir: str, keys: tuple[str, ...]) -> DataFrame:
     """The current result table of a streaming job."""
-    return read_upserted(spark, result_dir, keys)
+    return read_upserted(spark, result_dir, keys, TOTALS.get(keys[0]))
 
 
 STREAMS = {

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 from pyspark.sql import functions as F
 
 from skein.operators.landing import duplicate_deliveries, file_inventory, quarantine
-from skein.plans.incremental import merge_days, read_word_counts
+from skein.plans.incremental import BUCKETS, merge_days, read_word_counts
 from skein.plans.landing import ingest_landing, read_stored_lines, write_quarantine
 from tests.support import line_frame
 
@@ -152,14 +153,41 @@ def test_a_merge_that_stopped_before_its_record_counts_nothing(spark, scratch):
 
     store = f"{scratch}/stopped"
     lines = line_frame(spark, ["x y", "y"])
-    # What a stopped merge leaves: recorded lines and a table, but no finished merge.
+    # What a stopped merge leaves: recorded lines and changed buckets, but no finished merge.
     take_new_lines(lines, f"{store}/lines", 1, F.lit(False))
-    spark.createDataFrame([("x", 9)], "word STRING, n BIGINT").write.parquet(f"{store}/counts/slot=1")
+    wrong = spark.createDataFrame([("x", 9)], "word STRING, n BIGINT")
+    for bucket in range(BUCKETS):
+        wrong.write.parquet(f"{store}/counts/bucket={bucket}/slot=1")
     assert read_word_counts(spark, store).count() == 0
     assert merge_days(spark, lines, store, [dt.date(2026, 2, 1)]) == 1
     assert dict(map(tuple, read_word_counts(spark, store).collect())) == {"x": 1, "y": 2}
 
 
+def test_a_small_merge_leaves_other_buckets_as_they_are(spark, scratch):
+    def files(store):
+        return {path: path.stat().st_mtime_ns for path in pathlib.Path(store, "counts").rglob("*.parquet")}
+
+    store, many = f"{scratch}/buckets", " ".join(f"w{i}" for i in range(500))
+    merge_days(spark, line_frame(spark, [many], path="/many"), store, [dt.date(2026, 2, 1)])
+    before = files(store)
+    assert len({path.parts[-3] for path in before}) == BUCKETS
+    counts = {f"w{i}": 1 for i in range(500)}
+    for n in range(2, 5):  # the same bucket changes from slot to slot
+        merge_days(spark, line_frame(spark, ["w7 w7"], path=f"/few{n}"), store, [dt.date(2026, 2, 1)])
+        counts["w7"] += 2
+        assert dict(map(tuple, read_word_counts(spark, store).collect())) == counts
+    after = files(store)
+    changed = {path.parts[-3] for path in before.keys() | after.keys() if before.get(path) != after.get(path)}
+    assert len(changed) == 1
+
+
+def test_blank_lines_are_taken_without_changing_words(spark, scratch):
+    store, day = f"{scratch}/blank", [dt.date(2026, 2, 1)]
+    assert merge_days(spark, line_frame(spark, ["", "  "]), store, day) == 1
+    assert merge_days(spark, line_frame(spark, ["", "  "]), store, day) == 0
+    assert read_word_counts(spark, store).count() == 0
+
+
 def test_index_lookup(spark, scratch):
     from skein.plans.text import files_with_word, store_index
 

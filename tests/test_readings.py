@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from skein.operators import readings as ops
@@ -86,7 +87,15 @@ def late_brute_force(files):
     return out
 
 
-def test_late_files_match_brute_force(spark):
+@pytest.fixture(params=["true", "false"])
+def partitions_merged(spark, request):
+    """Whether Spark merges small partitions after a shuffle."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", request.param)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_late_files_match_brute_force(spark, partitions_merged):
     base = dt.datetime(2026, 1, 5)
     rows, files = [], []
     # Made-up arrivals: 40 files, roughly chronological, some landing weeks late.

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
+
+from pyspark.sql import functions as F
 
 from skein.streaming import jobs
 
@@ -94,3 +97,30 @@ def test_files_dated_weeks_back_count_and_late_copies_do_not(spark, scratch):
         run(jobs.start_word_count(spark, landing, ckpt, out, ONCE, 1))
     got = {r.word: r.n for r in jobs.read_results(spark, out, ("word",)).collect()}
     assert got == {"x": 3, "y": 1, "z": 1}
+
+
+def test_a_batch_reads_only_the_days_it_holds(spark, scratch):
+    landing, ckpt, out = f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/out"
+    for days in range(3):
+        land(spark, landing, [(f"/day{days}", 0, "x y", T0 + dt.timedelta(days=days))])
+        run(jobs.start_word_count(spark, landing, ckpt, out, ONCE, 1))
+    # An unreadable record of another day must not matter.
+    for path in pathlib.Path(ckpt, "lines", f"land_date={T0.date()}").rglob("*.parquet"):
+        path.write_bytes(b"deliberately corrupted for the test")
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+    land(spark, landing, [("/day2", 0, "x y", T0 + dt.timedelta(days=2)), ("/new", 0, "x", T0 + dt.timedelta(days=2))])
+    run(jobs.start_word_count(spark, landing, ckpt, out, ONCE, 1))
+    assert {r.word: r.n for r in jobs.read_results(spark, out, ("word",)).collect()} == {"x": 4, "y": 3}
+
+
+def test_a_replayed_batch_counts_once(spark, scratch):
+    from skein.operators.text import word_count
+    from skein.sources.seen import take_new_lines
+    from skein.streaming.upsert import upsert_writer
+
+    record, out = f"{scratch}/lines", f"{scratch}/out"
+    add = upsert_writer(out, ("word",), whole_every=2, totals=jobs.TOTALS["word"])
+    for batch_id in (0, 1, 1, 2, 2, 3):
+        batch = spark.createDataFrame([(f"/{batch_id}", 0, "x", T0), ("/0", 0, "x", T0)], SCHEMA)
+        add(word_count(take_new_lines(batch, record, batch_id, F.col("run") < batch_id)), batch_id)
+    assert {r.word: r.n for r in jobs.read_results(spark, out, ("word",)).collect()} == {"x": 4}
