@@ -36,7 +36,9 @@ from skein.storage import scratch_folder
 
 HIDDEN = 16
 CLASSES = 45
-SPAN, STEPS, BATCH = 64, 16, 32
+SPAN, STEPS = 64, 16
+#: Windows that learn together: one in ``UPDATES`` of a task's share, within these bounds.
+UPDATES, BATCH = 40, (32, 512)
 ROUNDS = 3
 RATE = 0.05
 #: So many frequent words are known to every task; the counts of others are joined.
@@ -95,9 +97,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The logarithm of each row's chosen probability, and all probabilities."""
+    x -= x.max(axis=1, keepdims=True)
+    own = x[np.arange(len(x)), chosen]
+    np.exp(x, out=x)
+    sums = x.sum(axis=1)
+    x /= sums[:, None]
+    return own - np.log(sums), x
 
 
 class Model:
@@ -140,36 +147,39 @@ class Model:
         gates = _sigmoid(x[:, : 2 * HIDDEN] + u[:, : 2 * HIDDEN])
         keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
         new = np.tanh(x[:, 2 * HIDDEN :] + reset * u[:, 2 * HIDDEN :])
-        return new + keep * (state - new), (state, word, keep, reset, new, u[:, 2 * HIDDEN :])
+        return new + keep * (state - new), (state, keep, reset, new, u[:, 2 * HIDDEN :])
 
     def log_likelihood(self, states: np.ndarray, words: np.ndarray, grad: Model | None = None):
         """Natural log of each word's probability after its state; with ``grad``, adds to the
         gradients of the loss and returns that of the states as well."""
         kinds = np.where(words > 0, (words - 1) // CLASSES, CLASSES)
-        rows = np.arange(len(words))
-        scores = _log_softmax(states @ self.classes + self.class_bias)
-        found = scores[rows, kinds].astype(np.float64)
-        back = np.zeros_like(states)
+        # Grouped by class, so that each class is one slice.
+        order = np.argsort(kinds.astype(np.uint8), kind="stable")
+        kinds, inside, states = kinds[order], (words[order] - 1) % CLASSES, states[order]
+        edges = np.searchsorted(kinds, np.arange(CLASSES + 1))
+        own, error = _softmax(states @ self.classes + self.class_bias, kinds)
+        logs = own.astype(np.float64)
         if grad:
-            error = np.exp(scores)
-            error[rows, kinds] -= 1
+            error[np.arange(len(words)), kinds] -= 1
             grad.classes += states.T @ error
             grad.class_bias += error.sum(axis=0)
-            back += error @ self.classes.T
-        order = np.argsort(kinds, kind="stable")
-        edges = np.searchsorted(kinds[order], np.arange(CLASSES + 1))
+            back = error @ self.classes.T
         for kind in np.flatnonzero(edges[1:] > edges[:-1]):
-            own = order[edges[kind] : edges[kind + 1]]
-            inside = (words[own] - 1) % CLASSES
-            scores = _log_softmax(states[own] @ self.words[kind] + self.word_bias[kind])
-            found[own] += scores[np.arange(len(own)), inside]
+            part = slice(edges[kind], edges[kind + 1])
+            own, error = _softmax(states[part] @ self.words[kind] + self.word_bias[kind], inside[part])
+            logs[part] += own
             if grad:
-                error = np.exp(scores)
-                error[np.arange(len(own)), inside] -= 1
-                grad.words[kind] += states[own].T @ error
+                error[np.arange(len(error)), inside[part]] -= 1
+                grad.words[kind] += states[part].T @ error
                 grad.word_bias[kind] += error.sum(axis=0)
-                back[own] += error @ self.words[kind].T
-        return found, back
+                back[part] += error @ self.words[kind].T
+        found = np.empty_like(logs)
+        found[order] = logs
+        if not grad:
+            return found, None
+        unsorted = np.empty_like(back)
+        unsorted[order] = back
+        return found, unsorted
 
     def learn(self, windows: np.ndarray, squares: np.ndarray) -> None:
         """Adagrad steps over ``windows`` of word numbers, one for each ``STEPS`` words."""
@@ -183,17 +193,20 @@ class Model:
                 kept.append(saved)
             _, back = self.log_likelihood(np.concatenate(states[:-1]), words.T.ravel(), grad)
             back = back.reshape(words.shape[1], len(words), HIDDEN)
-            error = np.zeros_like(state)
+            error, changes = np.zeros_like(state), np.empty((*words.T.shape, 3 * HIDDEN), dtype=np.float32)
             for t in reversed(range(words.shape[1])):
-                before, word, keep, reset, new, u = kept[t]
+                before, keep, reset, new, u = kept[t]
                 error_new = error * (1 - keep) * (1 - new**2)
                 error_gates = np.concatenate(
                     [error * (before - new) * keep * (1 - keep), error_new * u * reset * (1 - reset)], axis=1
                 )
                 error_u = np.concatenate([error_gates, error_new * reset], axis=1)
-                np.add.at(grad.inputs, word, np.concatenate([error_gates, error_new], axis=1))
+                changes[t, :, : 2 * HIDDEN], changes[t, :, 2 * HIDDEN :] = error_gates, error_new
                 grad.recurrent += before.T @ error_u
                 error = error * keep + error_u @ self.recurrent.T + back[t]
+            order = np.argsort(words.T.ravel().astype(np.int16), kind="stable")
+            used, starts = np.unique(words.T.ravel()[order], return_index=True)
+            grad.inputs[used] = np.add.reduceat(changes.reshape(-1, 3 * HIDDEN)[order], starts)
             gradient = grad.flat / len(windows)
             squares += gradient**2
             self.flat -= RATE * gradient / (np.sqrt(squares) + 1e-6)
@@ -255,7 +268,7 @@ def cut_windows(docs: DataFrame, known: list[bytes]) -> DataFrame:
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs.select("text").mapInPandas(run, "place LONG, words BINARY").repartition(tasks, "place").select(
         (F.col("place") % ROUNDS).cast("int").alias("turn"), "words"
-    ).write.parquet(path)
+    ).write.partitionBy("turn").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -267,6 +280,8 @@ def train(docs: DataFrame, frequent: list[tuple[bytes, int]], n_tokens: int) ->
     counts = np.array([n for _, n in known], dtype=np.float64)
     weights = Model.start(counts, n_tokens - counts.sum()).flat
 
+    share = n_tokens // (SPAN * ROUNDS * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    together = int(np.clip(share // UPDATES, *BATCH))
     for turn in range(ROUNDS):
         current = spark.sparkContext.broadcast(weights)
 
@@ -279,8 +294,8 @@ def train(docs: DataFrame, frequent: list[tuple[bytes, int]], n_tokens: int) ->
                 sizes = np.array([len(words) // 2 for words in by_size])
                 for size in np.unique(sizes):
                     low, high = np.searchsorted(sizes, (size, size + 1))
-                    for first in range(low, high, BATCH):
-                        joined = b"".join(by_size[first : min(first + BATCH, high)])
+                    for first in range(low, high, together):
+                        joined = b"".join(by_size[first : min(first + together, high)])
                         chosen = np.frombuffer(joined, dtype=np.int16).reshape(-1, size).astype(np.int64)
                         model.learn(chosen, squares)
                         seen += chosen.size
