@@ -202,7 +202,6 @@ def contaminated() -> Column:
 
 def drop_contaminated(docs: DataFrame, tests: DataFrame) -> DataFrame:
     """The rows of ``docs`` that aren't contaminated, with all their columns."""
-    bad = find_items(docs, tests).where(contaminated()).select("text_key").distinct()
-    return (
-        docs.withColumn("text_key", _text_key()).join(bad, "text_key", "left_anti").select(*docs.columns)
-    )
+    bad = find_items(docs, tests).where(contaminated()).select(F.col("text_key").alias("__text_key")).distinct()
+    keyed = docs.withColumn("__text_key", _text_key())
+    return keyed.join(bad, "__text_key", "left_anti").select(*docs.columns)

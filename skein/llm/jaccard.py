@@ -276,10 +276,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The row with the smallest doc_id of each class, with all columns of ``docs``."""
     first = F.min(F.struct("doc_id", "text_key"))["text_key"].alias("text_key")
-    kept = near_duplicates(docs).groupBy("class_row").agg(first).select("text_key")
+    kept = near_duplicates(docs).groupBy("class_row").agg(first).select(F.col("text_key").alias("__text_key"))
     return (
-        docs.withColumn("text_key", F.xxhash64("doc_id", "text"))
-        .join(kept, "text_key", "left_semi")
-        .dropDuplicates(["text_key"])
+        docs.withColumn("__text_key", F.xxhash64("doc_id", "text"))
+        .join(kept, "__text_key", "left_semi")
+        .dropDuplicates(["__text_key"])
         .select(*docs.columns)
     )

@@ -269,7 +269,7 @@ def cut_windows(docs: DataFrame, known: list[bytes]) -> DataFrame:
     docs.select("text").mapInPandas(run, "place LONG, words BINARY").repartition(tasks, "place").select(
         (F.col("place") % ROUNDS).cast("int").alias("turn"), "words"
     ).write.partitionBy("turn").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema("words BINARY, turn INT").parquet(path)
 
 
 def train(docs: DataFrame, frequent: list[tuple[bytes, int]], n_tokens: int) -> np.ndarray:

@@ -5,7 +5,7 @@ span is (kind, start, end): code points from 0, end exclusive.
 
 Known shapes are assignments to a name like ``password``, cloud access keys and
 long lower-case hexadecimal strings.  The entropy search then looks at the
-long strings that mix letters and digits and aren't wholly covered by those.  A window slides over each;
+long strings that mix letters and digits within a word and aren't wholly covered by those.  A window slides over each;
 when a character enters or leaves, its count changes by one and the sum of
 count * log2(count) by the difference of two terms, so a step costs the same
 however wide the window is.  A string is a secret if some window reaches the
@@ -34,6 +34,8 @@ BASE_KINDS = ("assign", "access", "hex")
 CANDIDATE = (
     r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 )
+#: Strings without any of this are words and numbers with signs between them, as in paths and names.
+MIXED = "[0-9][A-Za-z]|[a-z][A-Z]"
 HEX_ALPHABET = "0123456789abcdef"
 TEXT_ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
 ALLOWED = (
@@ -172,7 +174,7 @@ def secret_spans(
         def is_secret(s: Column) -> Column:
             # Spans come by their start, so one pass finds whether they cover the string.
             covered = F.aggregate(
-                F.array_sort(known),
+                known,
                 s["start"],
                 lambda at, k: F.when(k["start"] <= at, F.greatest(at, k["end"])).otherwise(at),
             )
@@ -180,12 +182,14 @@ def secret_spans(
             suppressed = F.lit(False)
             for pattern in allowed:
                 suppressed = suppressed | (F.regexp_extract(s["found"], pattern, 0) == s["found"])
-            return F.when(free & ~suppressed, _random_looking(s["found"], bounds, allowed)).otherwise(False)
+            # A string of small hexadecimal digits is one of the known spans as a whole.
+            open_to_doubt = s["found"].rlike(MIXED) & ~s["found"].rlike(f"^{HEX_STRING}$")
+            return F.when(open_to_doubt & free & ~suppressed, _random_looking(s["found"], bounds, allowed)).otherwise(False)
 
         random = F.filter(_matches(text, CANDIDATE), is_secret)
         return F.array_sort(F.concat(known, F.transform(random, _span("entropy", 3))))
 
-    return F.get(F.transform(F.array(known), with_random), F.lit(0))
+    return F.get(F.transform(F.array(F.array_sort(known)), with_random), F.lit(0))
 
 
 def scan_secrets(docs: DataFrame, bounds: EntropyBounds = EntropyBounds(), allowed: Sequence[str] = ALLOWED) -> DataFrame:
@@ -199,7 +203,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     Texts without secrets, null ones included, stay as they are.  A column
     ``n_chars`` follows the new length.
     """
-    spans = F.col("secret_spans")
+    spans = F.col("__secret_spans")
 
     def step(state: Column, s: Column) -> Column:
         gap = F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"])
@@ -217,7 +221,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
         return F.array_join(F.concat(state["out"], F.array(tail)), mask)
 
     masked = F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(F.col("text"))
-    out = scan_secrets(docs).withColumn("text", masked)
+    out = docs.withColumn("__secret_spans", secret_spans(F.col("text"))).withColumn("text", masked)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars")))
-    return out.drop("secret_spans")
+    return out.drop("__secret_spans")
