@@ -44,6 +44,27 @@ def file_inventory(area: DataFrame) -> DataFrame:
     )
 
 
+def first_copies(area: DataFrame) -> DataFrame:
+    """``(source, path, first_path)``: the file of the same source that first brought each file's content.
+
+    Files are the same if they have the same lines at the same offsets.  Each line
+    becomes two hashes of 64 bits, and a file is known by their exclusive ors and its
+    number of lines, so no text is shuffled and no file gathers in one task.  The
+    first file is found by a partial aggregate, however many copies it has.
+    """
+    hashes = (F.xxhash64(F.lit(seed), "offset", "line").alias(f"__hash{seed}") for seed in (1, 2))
+    lines = area.select("source", "path", "offset", "landed_at", *hashes).distinct()
+    files = lines.groupBy("source", "path").agg(
+        F.min("landed_at").alias("__landed"),
+        F.count(F.lit(1)).alias("__lines"),
+        F.bit_xor("__hash1").alias("__hash1"),
+        F.bit_xor("__hash2").alias("__hash2"),
+    )
+    content = ["source", "__lines", "__hash1", "__hash2"]
+    first = files.groupBy(*content).agg(F.min(F.struct("__landed", "path")).getField("path").alias("first_path"))
+    return files.join(first, content).select("source", "path", "first_path")
+
+
 def rejected_lines(lines: DataFrame, source: str) -> DataFrame:
     """Lines of table ``source`` that its parser rejects, once per (path, offset)."""
     checked = PARSERS[source](lines)

@@ -9,7 +9,7 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.dates import year_bounds
@@ -32,11 +32,6 @@ def filter_years(df: DataFrame, ts: str = "ts", first: int = 1949, last: int = 1
     return df.where((F.col(ts) >= start) & (F.col(ts) < end))
 
 
-def yearly_maxima(df: DataFrame) -> DataFrame:
-    """``(year, max_temp_c)``, computed with a partial aggregate."""
-    return df.groupBy("year").agg(F.max("temp_c").alias("max_temp_c"))
-
-
 def hottest_per_year(df: DataFrame) -> DataFrame:
     """Every reading whose ``temp_c`` equals its year's highest, ties included.
 
@@ -115,6 +110,69 @@ def record_days(days: DataFrame) -> DataFrame:
     )
 
 
+def heat_waves(days: DataFrame, hot_c: int = 30, shortest: int = 3) -> DataFrame:
+    """``(first_day, last_day, days, peak_c, peak_day)``: at least ``shortest`` days in a row of ``hot_c`` or more.
+
+    ``days`` has one row (``day``, ``max_temp_c``) a calendar day; a missing day ends a
+    heat wave.  The peak is the earliest of its hottest days.
+    """
+    # Days in a row share the difference between their date and their number. One window
+    # numbers all hot days: four-digit years have at most 3.7 million, however many readings.
+    number = F.row_number().over(Window.orderBy("day"))
+    return (
+        days.where(F.col("max_temp_c") >= hot_c)
+        .withColumn("__run", F.date_sub("day", number))
+        .groupBy("__run")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count(F.lit(1)).cast("int").alias("days"),
+            F.max("max_temp_c").alias("peak_c"),
+            F.min(F.struct(-F.col("max_temp_c"), "day")).getField("day").alias("peak_day"),
+        )
+        .where(F.col("days") >= shortest)
+        .drop("__run")
+    )
+
+
+def usual_ranges(df: DataFrame) -> DataFrame:
+    """``(month, low_c, high_c)``: the temperatures that are usual in each calendar month.
+
+    They reach 1.5 times the distance between the quartiles beyond these.  The
+    quartiles are exact: they come from the readings per temperature, so the window sees
+    one row for each temperature of a month.
+    """
+    counts = df.groupBy(F.month("ts").alias("month"), "temp_c").agg(F.count(F.lit(1)).alias("__n"))
+    month = Window.partitionBy("month")
+    upto, total = F.sum("__n").over(month.orderBy("temp_c")), F.sum("__n").over(month)
+
+    def quartile(part: int) -> Column:
+        return F.min(F.when(F.col("__upto") * 4 >= F.col("__total") * part, F.col("temp_c"))).cast("double")
+
+    return (
+        counts.select("month", "temp_c", upto.alias("__upto"), total.alias("__total"))
+        .groupBy("month")
+        .agg(quartile(1).alias("__q1"), quartile(3).alias("__q3"))
+        .select(
+            "month",
+            (F.col("__q1") - 1.5 * (F.col("__q3") - F.col("__q1"))).alias("low_c"),
+            (F.col("__q3") + 1.5 * (F.col("__q3") - F.col("__q1"))).alias("high_c"),
+        )
+    )
+
+
+def outside_ranges(df: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The readings below or above the range of their calendar month, with its limits.
+
+    ``ranges`` has at most twelve rows.
+    """
+    return (
+        df.join(F.broadcast(ranges), F.month("ts") == F.col("month"))
+        .where((F.col("temp_c") < F.col("low_c")) | (F.col("temp_c") > F.col("high_c")))
+        .drop("month")
+    )
+
+
 def yearly_summary(df: DataFrame) -> DataFrame:
     """``(year, readings, min_temp_c, max_temp_c)``."""
     return df.groupBy("year").agg(

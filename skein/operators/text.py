@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.text import initial_bucket, tokens
+from skein.storage import checkpoint_root
 
 #: Words that heavy_hitters tracks for each one that it may report.
 TRACKED = 32
@@ -46,6 +47,62 @@ def inverted_index(df: DataFrame, text: str = "line") -> DataFrame:
     )
 
 
+def keywords(df: DataFrame, text: str = "line", k: int = 10) -> DataFrame:
+    """``(path, word, n, files, score, rank)``: up to ``k`` words a file that are frequent there and rare elsewhere.
+
+    ``score`` is ``n`` times the logarithm of all files over those with the word
+    (``files``), to 6 decimals; ties go by word.  Words that every file holds score
+    0 and are left out.  The rank filter right after the window lets Spark trim
+    a large file's words in each task before they meet.
+    """
+    checkpoint_root(df.sparkSession)
+    index = inverted_index(df, text).drop("first_offset").checkpoint()  # read three times
+    total = index.select("path").distinct().count()
+    spread = index.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    best_first = Window.partitionBy("path").orderBy(F.desc("score"), "word")
+    return (
+        index.join(spread.where(F.col("files") < total), "word")
+        .withColumn("score", F.round(F.col("n") * F.log(F.lit(total) / F.col("files")), 6))
+        .where(F.col("score") > 0)
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= k)
+        .select("path", "word", "n", "files", "score", "rank")
+    )
+
+
+def phrases(df: DataFrame, text: str = "line") -> DataFrame:
+    """``(first_word, second_word, n, lift)``: how often a word follows another on a line.
+
+    ``lift`` says how many times more often than if words followed each other by
+    chance.  Pairs are counted in a partial aggregate, and all other counts come
+    from the pair counts, not from the text.
+    """
+    checkpoint_root(df.sparkSession)
+    # A one-element array names the tokens, so that they are found once a line.
+    neighbours = F.transform(
+        F.array(tokens(F.col(text))),
+        lambda words: F.arrays_zip(
+            F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))).alias("first_word"),
+            F.slice(words, 2, F.size(words)).alias("second_word"),
+        ),
+    )
+    counted = (
+        df.select(F.inline(F.flatten(neighbours)).alias("first_word", "second_word"))
+        .groupBy("first_word", "second_word")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()  # read four times
+    )
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    before = counted.groupBy("first_word").agg(F.sum("n").cast("double").alias("__before"))
+    after = counted.groupBy("second_word").agg(F.sum("n").cast("double").alias("__after"))
+    return (
+        counted.join(before, "first_word")
+        .join(after, "second_word")
+        .withColumn("lift", F.col("n") * F.lit(float(total)) / (F.col("__before") * F.col("__after")))
+        .select("first_word", "second_word", "n", "lift")
+    )
+
+
 def route_by_initial(df: DataFrame, word: str = "word", pivot: str = "J") -> DataFrame:
     """Add ``bucket``: 0 when the first character sorts after ``pivot``, else 1."""
     return df.withColumn("bucket", initial_bucket(F.col(word), pivot))

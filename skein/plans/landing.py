@@ -26,6 +26,11 @@ def landing_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.file_inventory(read_landing_area(spark, tables_dir))
 
 
+def landing_file_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(source, path, first_path)``: files that landed again under another name, so that they count once."""
+    return ops.first_copies(read_landing_area(spark, tables_dir))
+
+
 def landing_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(source, day, files, lines, size_bytes, extra_copies)`` per table and UTC landing day.
 
@@ -175,6 +180,11 @@ SELECT source, path, count(*) AS lines, CAST(sum(strlen(line) + 1) AS BIGINT) AS
 FROM (SELECT DISTINCT source, path, "offset", line, landed_at FROM area)
 GROUP BY source, path
 """
+LANDING_FILE_COPIES_SQL = with_(_AREA) + """
+SELECT source, path, first(path) OVER (PARTITION BY source, lines ORDER BY landed_at, path) AS first_path
+FROM (SELECT source, path, min(landed_at) AS landed_at, list(("offset", line) ORDER BY "offset") AS lines
+      FROM (SELECT DISTINCT source, path, "offset", line, landed_at FROM area) GROUP BY source, path)
+"""
 LANDING_DAILY_VOLUME_SQL = with_(_AREA) + """
 SELECT source, day, count(DISTINCT path) AS files, count(*) AS lines,
        CAST(sum(bytes) AS BIGINT) AS size_bytes, CAST(sum(rows) - count(*) AS BIGINT) AS extra_copies

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators import readings as ops
+from skein.operators.forecast import expected_temperatures, learn_temperatures
 from skein.plans.sql_fragments import READINGS, with_
 from skein.sinks.text import write_routed
 from skein.sources.files import scan_lines
@@ -20,6 +21,7 @@ from skein.sources.parsers import parse_readings as parse
 from skein.storage import scratch_folder
 
 FIRST_YEAR, LAST_YEAR = 1949, 1955
+FORECAST_FROM = 1965
 
 
 def valid_readings(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
@@ -87,6 +89,29 @@ def temperature_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.record_days(ops.daily_maxima(valid_readings(spark, tables_dir)).select("day", "max_temp_c"))
 
 
+def heat_wave_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three or more days in a row that each reached 30 degrees; copies can't change a maximum."""
+    return ops.heat_waves(ops.daily_maxima(valid_readings(spark, tables_dir)).select("day", "max_temp_c"))
+
+
+def suspect_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(path, offset, ts, temp_c, low_c, high_c)``: readings far outside what is usual for their month.
+
+    One faulty value can decide a year's hottest day.
+    """
+    ranges = ops.usual_ranges(distinct_readings(spark, tables_dir))
+    readings = valid_readings(spark, tables_dir).drop("year")
+    return distinct_lines(ops.outside_ranges(readings, ranges))
+
+
+def temperature_forecast_job(spark: SparkSession, tables_dir: str, first_year: int = FORECAST_FROM) -> DataFrame:
+    """``(path, offset, ts, temp_c, expected_c)``: what earlier years say about each reading from ``first_year`` on."""
+    readings = distinct_readings(spark, tables_dir)
+    model = scratch_folder(spark, "temperature-forecast")
+    learn_temperatures(readings.where(F.col("year") < first_year).select("ts", "temp_c"), model)
+    return expected_temperatures(readings.where(F.col("year") >= first_year).drop("year"), model)
+
+
 def daily_max_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(day, year, readings, max_temp_c)`` per calendar day."""
     return ops.daily_maxima(distinct_readings(spark, tables_dir))
@@ -230,3 +255,22 @@ SELECT d.day, d.max_temp_c, max(e.max_temp_c) AS previous_max_c,
 FROM days d JOIN days e ON month(d.day) = month(e.day) AND day(d.day) = day(e.day) AND e.day < d.day
 GROUP BY d.day, d.max_temp_c HAVING d.max_temp_c > max(e.max_temp_c)
 """
+HEAT_WAVE_JOB_SQL = with_(READINGS).rstrip() + """,
+hot AS (SELECT CAST(ts AS DATE) AS day, max(temp_c) AS max_temp_c FROM readings GROUP BY 1 HAVING max(temp_c) >= 30),
+starts AS (SELECT day AS first_day FROM hot WHERE day - 1 NOT IN (SELECT day FROM hot)),
+ends AS (SELECT day AS last_day FROM hot WHERE day + 1 NOT IN (SELECT day FROM hot)),
+runs AS (
+  SELECT first_day, (SELECT min(last_day) FROM ends WHERE last_day >= first_day) AS last_day FROM starts)
+SELECT first_day, last_day, CAST(last_day - first_day + 1 AS INTEGER) AS days, max(max_temp_c) AS peak_c,
+       first(day ORDER BY max_temp_c DESC, day) AS peak_day
+FROM runs JOIN hot ON day BETWEEN first_day AND last_day
+GROUP BY first_day, last_day HAVING count(*) >= 3
+"""
+SUSPECT_READINGS_SQL = with_(READINGS).rstrip() + """,
+months AS (SELECT month(ts) AS month, list(temp_c ORDER BY temp_c) AS t FROM readings GROUP BY 1),
+quartiles AS (
+  SELECT month, CAST(t[(len(t) + 3) // 4] AS DOUBLE) AS q1, CAST(t[(3 * len(t) + 3) // 4] AS DOUBLE) AS q3 FROM months),
+ranges AS (SELECT month, q1 - 1.5 * (q3 - q1) AS low_c, q3 + 1.5 * (q3 - q1) AS high_c FROM quartiles)
+SELECT path, "offset", ts, temp_c, CAST(low_c AS DOUBLE), CAST(high_c AS DOUBLE)
+FROM readings JOIN ranges ON month(ts) = month WHERE temp_c < low_c OR temp_c > high_c
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from skein.functions.dates import utc_date
 from skein.functions.text import tokens
 from skein.operators.ordering import with_position
-from skein.operators.text import heavy_hitters, inverted_index, tokenize, word_count as count_words, word_report
+from skein.operators.text import heavy_hitters, inverted_index, keywords, phrases, tokenize, word_report
+from skein.operators.text import word_count as count_words
 from skein.plans.sql_fragments import TOKENS, with_
 from skein.sources.landing import distinct_lines, read_lines
 from skein.storage import scratch_folder
@@ -97,6 +98,16 @@ def inverted_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def file_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(path, word, n, files, score, rank)``: ten words that tell each landed text file from the others."""
+    return keywords(text_lines(spark, tables_dir), "line", 10)
+
+
+def phrase_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(first_word, second_word, n, lift)``: which words follow each other, and how much more than by chance."""
+    return phrases(text_lines(spark, tables_dir), "line")
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0125) -> DataFrame:
     """``(words, tokens)``: an estimate of distinct words and the exact token count.
 
@@ -135,6 +146,26 @@ INVERTED_INDEX_JOB_SQL = with_(TOKENS) + """
 SELECT word, path, n, first_offset, row_number() OVER (ORDER BY word, n DESC, path) AS pos
 FROM (SELECT word, path, count(*) AS n, min("offset") AS first_offset FROM tokens GROUP BY word, path)
 """
+FILE_KEYWORDS_JOB_SQL = with_(TOKENS).rstrip() + """,
+file_words AS (SELECT path, word, count(*) AS n FROM tokens GROUP BY path, word),
+scored AS (
+  SELECT path, word, n, count(*) OVER (PARTITION BY word) AS files,
+         round(n * ln((SELECT count(DISTINCT path) FROM tokens) / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM file_words)
+SELECT path, word, n, files, score,
+       CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS rank
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
+PHRASE_JOB_SQL = with_(TOKENS).rstrip() + """,
+pairs AS (
+  SELECT a.word AS first_word, b.word AS second_word
+  FROM tokens a JOIN tokens b ON a.path = b.path AND a."offset" = b."offset" AND b.token_no = a.token_no + 1),
+counted AS (SELECT first_word, second_word, count(*) AS n FROM pairs GROUP BY ALL)
+SELECT first_word, second_word, n,
+       CAST(n AS DOUBLE) * (SELECT count(*) FROM pairs)
+         / (sum(n) OVER (PARTITION BY first_word) * sum(n) OVER (PARTITION BY second_word)) AS lift
+FROM counted
+"""
 WORD_FIRST_SEEN_SQL = r"""
 SELECT word, min(landed_at) AS first_landed_at,
        CAST(timezone('UTC', min(landed_at)) AS DATE) AS first_day

@@ -124,3 +124,33 @@ def test_daily_maxima_and_summary(spark):
     summary = {r.year: (r.readings, r.min_temp_c, r.max_temp_c) for r in ops.yearly_summary(df).collect()}
     assert summary == {1949: (2, 34, 36), 1950: (4, 27, 45), 1951: (2, 41, 46)}
     assert df.select(F.max("ts")).first()[0] == dt.datetime(1951, 12, 1, 12, 1, 2)
+
+
+def test_heat_waves_end_with_cooler_and_missing_days(spark):
+    temps = {29: 31, 30: 33, 31: 33, 32: 30}  # from 29 December into the new year
+    temps |= {34: 30, 35: 30, 36: 29, 37: 40, 38: 41, 40: 42}
+    days = [(dt.date(1949, 11, 30) + dt.timedelta(days=n), temp) for n, temp in temps.items()]
+    waves = ops.heat_waves(spark.createDataFrame(days, "day DATE, max_temp_c INT"))
+    want = (dt.date(1949, 12, 29), dt.date(1950, 1, 1), 4, 33, dt.date(1949, 12, 30))
+    assert [tuple(row) for row in waves.collect()] == [want]
+
+
+def test_forecast_beats_monthly_means_and_ignores_later_readings(spark, data_root):
+    from skein.plans.readings import distinct_readings, temperature_forecast_job
+
+    tables_dir = f"{data_root}/sf0.01"
+    rows = temperature_forecast_job(spark, tables_dir).collect()
+    readings = distinct_readings(spark, tables_dir)
+    assert len(rows) == readings.where("year >= 1965").count()
+    means = dict(map(tuple, readings.where("year < 1965").groupBy(F.month("ts")).agg(F.avg("temp_c")).collect()))
+    assert sum((r.expected_c - r.temp_c) ** 2 for r in rows) < sum((means[r.ts.month] - r.temp_c) ** 2 for r in rows)
+
+
+def test_forecast_of_few_readings(spark, scratch):
+    from skein.operators.forecast import expected_temperatures, learn_temperatures
+
+    df = sample(spark)
+    learn_temperatures(df.limit(1), f"{scratch}/one")
+    assert {round(row.expected_c) for row in expected_temperatures(df, f"{scratch}/one").collect()} == {34}
+    with pytest.raises(ValueError, match="no readings"):
+        learn_temperatures(df.limit(0), f"{scratch}/none")
