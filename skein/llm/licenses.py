@@ -6,8 +6,11 @@ together, each by itself, and by their lines; the most similar of these counts.
 Licence files, such as ``LICENSE`` or ``COPYING``, count as one header as a whole.
 Templates are short statements as well as the whole texts of licences.
 Headers and templates become sparse TF-IDF vectors, and a header has the licence
-of the template with the highest cosine, from ``SIMILAR`` up.  Corpora repeat the
-same few headers endlessly, so each distinct one is compared once.
+of the template with the highest cosine, from ``SIMILAR`` up, whose name and version
+it has.  Equally similar licences go by name, the last one first.  Corpora repeat
+the same few headers endlessly, so each distinct one is compared once.
+
+An SPDX identifier states a licence exactly and goes before any similarity.
 
 A file without a licence of its own inherits that of the licence file in the
 nearest directory above it, its own included.  The nearest one is found once a
@@ -24,12 +27,29 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skein.storage import checkpoint_root
+
 SIMILAR = 0.5
 CUE = r"(?i)licen[sc]e|copyright|\bspdx\b|public domain|all rights reserved|redistribut|written permission"
 #: How a line of a comment starts.
 MARK = r"[ \t]*(?:#|//|/\*|\*|--|;|%|<!--)"
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)([.-][^/]*)?$"
 
+SPDX = r"SPDX-License-Identifier:[ \t]*([\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+-]+)*)"
+_GNU = r"(lesser |library |affero )?general public licen[sc]e\b.{0,80}?\b(?:version |v ?)(\d(?: [1-9]\b)?)"
+#: What a header of each licence has, after lower case and with one space between words.
+NAMES = {
+    "Apache-2.0": r"\bapache (software )?(licen[sc]e )?(version |v ?)?2\b",
+    "MIT": r"\bmit licen[sc]|\bthe mit\b|permission is hereby granted free of charge",
+    "BSD-2-Clause": r"\bbsd\b|redistribution and use in source and binary forms",
+    "BSD-3-Clause": r"\bbsd\b|redistribution and use in source and binary forms",
+    "MPL-2.0": r"\bmozilla public licen[sc]e (version |v ?)?2\b",
+    "CC-BY-4.0": r"\b(cc by|attribution) 4\b",
+    "CC-BY-NC-4.0": r"\b(cc by nc|attribution non ?commercial) 4\b",
+    "CC-BY-SA-4.0": r"\b(cc by sa|attribution share ?alike) 4\b",
+    "Unlicense": r"\bunlicense\b|\bunencumbered software\b",
+}
+
 _GNU_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public "
     "License as published by the Free Software Foundation, {version}."
@@ -73,23 +93,33 @@ def _full_texts() -> dict[str, str]:
     """The whole texts of licences, by SPDX identifier."""
     folder = resources.files("skein.llm") / "license_texts"
     texts = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in folder.iterdir()}
-    # The non-commercial variant is the plain one with these words in its title and grants.
-    texts["CC-BY-NC-4.0"] = (
-        texts["CC-BY-4.0"].replace("Attribution", "Attribution-NonCommercial")
-        + "NonCommercial means not primarily intended for or directed towards commercial advantage. "
-        + "for NonCommercial purposes only " * 4
-    )
     return texts
 
 
 #: (licence, text) of all statements and whole texts.
 TEMPLATES = (*STATEMENTS, *_full_texts().items())
+#: The non-commercial licence differs from the plain one in few words, so it is recognised by that text and its own name.
+TEMPLATES += (("CC-BY-NC-4.0", dict(TEMPLATES)["CC-BY-4.0"]),)
 
 
 def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda term: term != "")
 
 
+def _is_named(license: str, text: Column) -> Column:
+    """Whether ``text`` has the name and version of ``license``; others than the known ones need none."""
+    words = F.array_join(_terms(text), " ")
+    if "GPL-" not in license:
+        return words.rlike(NAMES[license]) if license in NAMES else F.lit(True)
+    family, version, kind = license.split("-", 2)
+    version = version.removesuffix(".0").replace(".", " ")
+    # The first GNU licence counts, since their texts speak of each other.
+    first, named = F.regexp_extract(words, _GNU, 1), F.regexp_extract(words, _GNU, 2)
+    families = {"GPL": [""], "LGPL": ["lesser ", "library "], "AGPL": ["affero "]}[family]
+    later = words.rlike(r"\blater\b") if kind == "or-later" else F.lit(True)
+    return first.isin(families) & (named == version) & later
+
+
 def _vectors(texts: DataFrame, key: str) -> DataFrame:
     """(key, term, tf) of (key, text) rows."""
     return texts.select(key, F.explode(_terms(F.col("text"))).alias("term")).groupBy(key, "term").agg(
@@ -103,6 +133,10 @@ def match_headers(headers: DataFrame, templates: Sequence[tuple[str, str]] = TEM
     A term's weight falls with the number of headers that have it; a header counts
     ``n`` times.
     """
+    known = sorted({name for name, _ in templates})
+    named_in = F.filter(
+        F.array(*(F.when(_is_named(name, F.col("text")), name) for name in known)), lambda name: name.isNotNull()
+    )
     spark = headers.sparkSession
     named = spark.createDataFrame([*enumerate(text for _, text in templates)], "template INT, text STRING")
     names = F.array(*(F.lit(name) for name, _ in templates))
@@ -126,8 +160,11 @@ def match_headers(headers: DataFrame, templates: Sequence[tuple[str, str]] = TEM
         .join(F.broadcast(norm_b), "template")
         .withColumn("similarity", F.col("dot") / (F.col("norm_a") * F.col("norm_b")))
         .where(F.col("similarity") >= SIMILAR)
+        .withColumn("license", F.get(names, F.col("template")))
+        .join(headers.select("header", named_in.alias("named")), "header")
+        .where(F.array_contains("named", F.col("license")))
         .groupBy("header")
-        .agg(F.max(F.struct("similarity", F.get(names, F.col("template")).alias("license"))).alias("best"))
+        .agg(F.max(F.struct("similarity", "license")).alias("best"))
         .select("header", "best.license", "best.similarity")
     )
 
@@ -148,6 +185,13 @@ def _headers(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(found, lambda part: part.rlike(CUE)), F.trim))
 
 
+def _spdx(text: Column) -> Column:
+    """The licence expression that ``text`` states, with today's names of GNU licences, or null."""
+    stated = F.nullif(F.regexp_extract(text, SPDX, 1), F.lit(""))
+    later = F.regexp_replace(stated, r"\b([AL]?GPL-\d\.\d)\+", "$1-or-later")
+    return F.regexp_replace(later, r"\b([AL]?GPL-\d\.\d)(?![\w.-])", "$1-only")
+
+
 #: Columns that ``scan_licenses`` adds; a file's own ones of these names give way.
 _ADDED = ("license", "similarity", "inherited_from")
 
@@ -162,8 +206,10 @@ def scan_licenses(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
 
     ``license`` is null where neither the file nor a directory above it has one.
     ``inherited_from`` is the directory of the licence file, or null for an own
-    licence.  Where a file has several headers, the most similar one counts.
+    licence.  Where a file has several headers, the most similar one counts, and an
+    SPDX identifier before all; its similarity is 1.
     """
+    checkpoint_root(files.sparkSession)
     key = F.xxhash64("path", "text")
     is_license = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
     found = (
@@ -173,11 +219,19 @@ def scan_licenses(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
             F.when(is_license, _directory(F.col("path"))).alias("directory"),
             F.explode(F.when(is_license, F.array("text")).otherwise(_headers(F.col("text")))).alias("text"),
         )
-        .select("file", "directory", F.xxhash64("text").alias("header"), "text")
+        .select("file", "directory", F.xxhash64("text").alias("header"), "text", _spdx(F.col("text")).alias("spdx"))
+        .checkpoint()  # read twice
+    )
+    headers = found.where("spdx IS NULL").groupBy("header").agg(F.min("text").alias("text"), F.count(F.lit(1)).alias("n")).checkpoint()
+    similar = match_headers(headers, templates).checkpoint()  # so that Spark can split common headers in the join
+    stated = found.where("spdx IS NOT NULL").select(
+        "file", "directory", F.lit(True).alias("exact"), F.lit(1.0).alias("similarity"), F.col("spdx").alias("license")
     )
-    headers = found.groupBy("header").agg(F.min("text").alias("text"), F.count(F.lit(1)).alias("n")).checkpoint()
-    matched = found.drop("text").join(match_headers(headers, templates), "header").checkpoint()
-    best = F.max(F.struct("similarity", "license")).alias("own")
+    compared = found.where("spdx IS NULL").join(similar, "header")
+    matched = stated.unionByName(
+        compared.select("file", "directory", F.lit(False).alias("exact"), "similarity", "license")
+    ).checkpoint()
+    best = F.max(F.struct("exact", "similarity", "license")).alias("own")
     own = matched.groupBy("file").agg(best)
     declared = matched.where("directory IS NOT NULL").groupBy("directory").agg(best)
 

@@ -36,6 +36,8 @@ URL_RULES = (
 )
 #: Names in a host that put its pages on the list of blocked URLs.
 BLOCKED_HOSTS = ("casino", "bets", "pills")
+#: Pages with fewer words are on it, too.
+THIN_PAGE = 100
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,10 +74,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(page_id, host, path, rule, verdict): which crawled pages the rules and the list of URLs block."""
-    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
-    rules = spark.createDataFrame(URL_RULES, "host STRING, path STRING, verdict STRING")
-    listed = url_filter.urls_of_hosts(pages, BLOCKED_HOSTS)
-    return url_filter.judge_urls(pages, rules, listed).select("page_id", "host", "path", "rule", "verdict")
+    pages = _table(spark, tables_dir, "pages")
+    listed = url_filter.urls_of_hosts(pages, BLOCKED_HOSTS).union(url_filter.urls_of_thin_pages(pages, THIN_PAGE))
+    return url_filter.judge_urls(pages.select("page_id", "url"), URL_RULES, listed).drop("url")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

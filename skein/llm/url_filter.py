@@ -1,27 +1,36 @@
 """Judging URLs by path rules and by a list of blocked URLs.
 
-A blocked Bloom filter holds the keys of all rules and listed URLs.  It has a
-fixed number of blocks, so its size doesn't follow the list and it can be
-broadcast; a longer list lets more false hits through, which an exact join on
-the key then removes.  URLs without a hit, nearly all of them, are never
-shuffled for the join.
-
 A rule (host, path, verdict) fits its host and all subdomains, for URLs whose
-path begins with the rule's.  Its path ends in ``/``.  Of several rules the
-longest wins, and rules win over the list.  A URL is on the list if its canonical
-form is: the host without a leading ``www.`` or ``m.``, and the path without a
-trailing ``/`` or ``.html``, query and fragment.
+path begins with the rule's.  Of several rules the longest wins, and rules win over
+the list.  Rules are few and are compared directly.  A URL is on the list if its
+canonical form is: the host without a leading ``www.`` or ``m.``, and the path without
+a trailing ``/`` or ``.html``, query and fragment.
+
+The list may be long.  A blocked Bloom filter holds its URLs and goes to every
+task, where it passes possible hits only; an exact join removes false ones.  All
+other URLs, nearly all of them, are never shuffled.  The filter is sized to the list, up to
+``MOST_BLOCKS``; a still longer list lets more false hits through to the join.
 
 Null URLs, and those without ``://``, have an empty host and path and are allowed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Each block is four numbers of 64 bits, and a key sets one bit in each.
-BLOCKS = 32_768
+from skein.storage import checkpoint_root
+
+#: Each block is four numbers of 64 bits, and a URL sets one bit in each.
+URLS_PER_BLOCK, MOST_BLOCKS = 16, 1 << 20
+#: Equal URLs are spread over so many tasks in the exact join.
+SPREAD = 16
+#: Columns that ``judge_urls`` adds; a page's own ones of these names give way.
+_ADDED = ("host", "path", "rule", "verdict")
+#: Parts of a page that aren't its text.
+_NOT_TEXT = "(?is)" + "|".join(f"<{tag}.*?</{tag}>" for tag in ("script", "style", "nav", "footer")) + "|<!--.*?-->|<[^>]*>"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -37,86 +46,77 @@ def canonical_url(url: Column) -> Column:
     return F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(?s)(/|\.html)\z", ""))
 
 
-def _rule_keys(host: Column, path: Column, labels: int, length: int) -> Column:
-    """Every host with subdomains cut off, of ``labels`` labels at most, with every folder of the
-    path, of ``length`` characters at most."""
-    names = F.split(host, r"\.")
-    hosts = F.transform(
-        F.sequence(F.greatest(F.size(names) - labels + 1, F.lit(1)), F.size(names)),
-        lambda i: F.array_join(F.slice(names, i, labels), "."),
-    )
-    folders = F.split(F.substring(path, 1, length), "/")
-    paths = F.when(
-        F.size(folders) > 1,
-        F.transform(
-            F.sequence(F.lit(1), F.size(folders) - 1),
-            lambda i: F.concat(F.array_join(F.slice(folders, 1, i), "/"), F.lit("/")),
-        ),
-    ).otherwise(F.array().cast("array<string>"))
-    return F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(F.lit("rule "), h, p))))
-
-
-def _bits(key: Column) -> list[Column]:
-    """The block of a key, and the bit that it has in each number of the block."""
-    hashed = F.xxhash64(key)
+def _bits(url: Column, blocks: int) -> list[Column]:
+    """The block of a URL, and the bit that it has in each number of the block."""
+    hashed = F.xxhash64(url)
     one = F.lit(1).cast("long")
-    places = (F.shiftrightunsigned(hashed, 16 + 6 * i).bitwiseAND(63).cast("int") for i in range(4))
-    masks = (F.call_function("shiftleft", one, place).alias(f"bit{i}") for i, place in enumerate(places))
-    return [F.pmod(hashed, F.lit(BLOCKS)).alias("block"), *masks]
+    places = (F.shiftrightunsigned(hashed, 20 + 6 * i).bitwiseAND(63).cast("int") for i in range(4))
+    masks = (F.call_function("shiftleft", one, place).alias(f"__bit{i}") for i, place in enumerate(places))
+    return [F.pmod(hashed, F.lit(blocks)).alias("__block"), *masks]
 
 
-def bloom_filter(keys: DataFrame) -> DataFrame:
-    """(block, set0 to set3): at most ``BLOCKS`` rows, whatever the number of ``keys`` (key)."""
+def bloom_filter(urls: DataFrame, blocks: int) -> DataFrame:
+    """(__block, __set0 to __set3): at most ``blocks`` rows, whatever the number of ``urls`` (url)."""
     return (
-        keys.select(*_bits(F.col("key")))
-        .groupBy("block")
-        .agg(*(F.bit_or(f"bit{i}").alias(f"set{i}") for i in range(4)))
+        urls.select(*_bits(F.col("url"), blocks))
+        .groupBy("__block")
+        .agg(*(F.bit_or(f"__bit{i}").alias(f"__set{i}") for i in range(4)))
+    )
+
+
+def _deciding_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
+    """(length, rule, verdict) of the longest rule that fits, or null."""
+    none = F.lit(None).cast("struct<length:int,rule:string,verdict:string>")
+    fitting = (
+        F.when(
+            ((host == name) | host.endswith(f".{name}")) & path.startswith(start),
+            F.struct(
+                F.lit(len(name + start)).alias("length"), F.lit(name + start).alias("rule"), F.lit(verdict).alias("verdict")
+            ),
+        )
+        for name, start, verdict in rules
     )
+    return F.array_max(F.array(none, *fitting))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], listed: DataFrame) -> DataFrame:
     """``pages`` (url) with ``host``, ``path``, ``rule`` and ``verdict``, allow or block.
 
-    ``rules`` has (host, path, verdict) and ``listed`` has canonical URLs (url).
-    ``rule`` is the host and path of the rule that decided, or null.
+    ``rules`` are (host, path, verdict) and ``listed`` has canonical URLs (url), which are
+    blocked.  ``rule`` is the host and path of the rule that decided, or null.
     """
-    rules = rules.select(F.concat("host", "path").alias("rule"), "host", "path", "verdict")
-    bounds = rules.agg(F.max(F.size(F.split("host", r"\."))), F.max(F.length("path"))).first()
-    entries = rules.select(F.concat(F.lit("rule "), "rule").alias("key"), "rule", "verdict").union(
-        listed.distinct().select(
-            F.concat(F.lit("url "), "url"), F.lit(None).cast("string"), F.lit("block")
+    checkpoint_root(pages.sparkSession)
+    listed = listed.select("url").where("url IS NOT NULL").distinct().checkpoint()  # read three times
+    blocks = min(MOST_BLOCKS, 1 << (listed.count() // URLS_PER_BLOCK).bit_length())
+    host, path = host_and_path(F.col("url"))
+    hit = F.forall(
+        F.array(*(F.col(f"__bit{i}").bitwiseAND(F.col(f"__set{i}")) for i in range(4))), lambda bits: bits != 0
+    )
+    judged = (
+        pages.select(
+            *(name for name in pages.columns if name not in _ADDED),
+            F.coalesce(host, F.lit("")).alias("host"),
+            F.coalesce(path, F.lit("")).alias("path"),
+            canonical_url(F.col("url")).alias("__url"),
         )
+        .select("*", _deciding_rule(F.col("host"), F.col("path"), rules).alias("__best"), *_bits(F.col("__url"), blocks))
+        .join(F.broadcast(bloom_filter(listed, blocks)), "__block", "left")
+        .withColumn("__possible", F.coalesce(hit, F.lit(False)) & F.col("__best").isNull() & (F.col("host") != ""))
     )
-    host, path = host_and_path(F.col("url"))
-    keys = F.concat(
-        _rule_keys(F.col("__host"), F.col("__path"), bounds[0] or 1, bounds[1] or 1),
-        F.array(F.concat(F.lit("url "), canonical_url(F.col("url")))),
+    copies = listed.select(
+        F.col("url").alias("__url"), F.lit(True).alias("__listed"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("__part")
     )
-    hits = (
-        pages.select("url", host.alias("__host"), path.alias("__path"))
-        .where(F.col("__host") != "")
-        .select("url", F.explode(keys).alias("key"))
-        .select("url", "key", *_bits(F.col("key")))
-        .join(F.broadcast(bloom_filter(entries)), "block")
-        .where(" and ".join(f"(bit{i} & set{i}) != 0" for i in range(4)))
+    possible = (
+        judged.where("__possible")
+        .withColumn("__part", F.spark_partition_id() % SPREAD)
+        .join(copies, ["__url", "__part"], "left")
     )
-    judged = (
-        hits.select("url", "key")
-        .distinct()
-        .join(entries, "key")
-        .groupBy("url")
-        .agg(F.max(F.struct(F.coalesce(F.length("rule"), F.lit(0)), "rule", "verdict")).alias("best"))
-        .select("url", F.col("best.rule").alias("__rule"), F.col("best.verdict").alias("__verdict"))
+    others = judged.where("NOT __possible").withColumn("__listed", F.lit(None).cast("boolean"))
+    kept = [name for name in judged.columns if not name.startswith("__")]
+    verdict = F.coalesce("__best.verdict", F.when(F.col("__listed"), "block"), F.lit("allow"))
+    return possible.unionByName(others, allowMissingColumns=True).select(
+        *kept, F.col("__best.rule").alias("rule"), verdict.alias("verdict")
     )
-    # Copies of the page's own columns with these names give way.
-    return pages.join(judged, "url", "left").withColumns(
-        {
-            "host": F.coalesce(host, F.lit("")),
-            "path": F.coalesce(path, F.lit("")),
-            "rule": F.col("__rule"),
-            "verdict": F.coalesce("__verdict", F.lit("allow")),
-        }
-    ).drop("__rule", "__verdict")
 
 
 def urls_of_hosts(pages: DataFrame, words: tuple[str, ...]) -> DataFrame:
@@ -124,3 +124,9 @@ def urls_of_hosts(pages: DataFrame, words: tuple[str, ...]) -> DataFrame:
     host, _ = host_and_path(F.col("url"))
     named = host.rlike(rf"(^|[.-])({'|'.join(words)})([.-]|$)")
     return pages.where(named).select(canonical_url(F.col("url")).alias("url")).distinct()
+
+
+def urls_of_thin_pages(pages: DataFrame, fewest: int) -> DataFrame:
+    """(url): the canonical URLs of pages with under ``fewest`` words outside menus, footers and scripts."""
+    words = F.regexp_count(F.regexp_replace("html", _NOT_TEXT, " "), F.lit(r"\S+"))
+    return pages.where(F.coalesce(words, F.lit(0)) < fewest).select(canonical_url(F.col("url")).alias("url")).distinct()

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from skein.llm.licenses import TEMPLATES, scan_licenses
+import math
+import re
+from collections import Counter
+
+import pytest
+
+from skein.llm.licenses import STATEMENTS, TEMPLATES, match_headers, scan_licenses
 
 APACHE, MIT = "Licensed under the Apache License, Version 2.0.", "Released under the MIT License."
 FILES = [
@@ -68,6 +74,8 @@ SOFTWARE.
 
 def test_full_texts(spark):
     full = {name: text for name, text in TEMPLATES if len(text) > 1000} | {"MIT": FULL_MIT}
+    # Made up for the test: the plain text under the name of the non-commercial licence.
+    full["CC-BY-NC-4.0"] = full["CC-BY-4.0"].replace("Attribution", "Attribution-NonCommercial")
     files = [(f"top/{name}/{file}", text) for name, text in full.items() for file, text in (("LICENSE", text), ("a/b.py", "x"))]
     rows = scan_licenses(spark.createDataFrame([("top/LICENSE", APACHE), *files], "path STRING, text STRING")).collect()
     found = {row.path: row.license for row in rows}
@@ -106,3 +114,54 @@ def test_wrapped_notices(spark):
         files += [(f"{name}/starred.c", "/*\n" + marked.replace("#", " *") + " */\n" + code)]
     rows = scan_licenses(spark.createDataFrame(files, "path STRING, text STRING")).collect()
     assert {row.path: row.license for row in rows} == {path: path.split("/")[0] for path, _ in files}
+
+
+def test_exact_identifiers_and_similar_names(spark):
+    want = {
+        "# SPDX-License-Identifier: MIT\nx = 1": "MIT",
+        "/* SPDX-License-Identifier: GPL-2.0+ */": "GPL-2.0-or-later",
+        "// SPDX-License-Identifier: GPL-2.0\n": "GPL-2.0-only",
+        "# SPDX-License-Identifier: BSD-2-Clause\n# Released under the MIT License": "BSD-2-Clause",
+        "# SPDX-License-Identifier: MPL-2.0 OR Apache-2.0": "MPL-2.0 OR Apache-2.0",
+        "# SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0": "GPL-2.0-only WITH Classpath-exception-2.0",
+        "Licensed under the Eclipse Public License, version 2.0": None,
+        "Licensed under the Acme Commercial License, Version 2.0": None,
+        "Licensed under the GNU Affero General Public License, version 3": None,
+        "Licensed under the GNU General Public License, version 2": "GPL-2.0-only",
+        "Licensed under the GNU General Public License, version 3 of the License, or any later version": "GPL-3.0-or-later",
+        "Licensed under CC BY-NC 4.0, Creative Commons Attribution NonCommercial": "CC-BY-NC-4.0",
+        "Use of this source code is governed by a BSD-style license": "BSD-3-Clause",
+    }
+    files = [(f"{i}.txt", text) for i, text in enumerate(want)]
+    rows = scan_licenses(spark.createDataFrame(files, "path STRING, text STRING")).collect()
+    assert {row.text: row.license for row in rows} == want
+
+
+def test_similarities_match_plain_cosines(spark):
+    texts = [text for _, text in STATEMENTS] + [f"# {APACHE} Also released under the MIT License", "all rights reserved", FULL_MIT]
+    counts = {text: i % 3 + 1 for i, text in enumerate(dict.fromkeys(texts))}
+    headers = [(i, text, n) for i, (text, n) in enumerate(counts.items())]
+
+    def terms(text):
+        return Counter(re.findall(r"[^\W_]+", text.lower()))
+
+    seen = Counter()
+    for text, n in counts.items():
+        seen.update({term: n for term in terms(text)})
+
+    def vector(text):
+        return {t: tf * (1 + math.log((1 + sum(counts.values())) / (1 + seen[t]))) for t, tf in terms(text).items()}
+
+    def cosine(a, b):
+        return sum(x * b.get(t, 0) for t, x in a.items()) / math.hypot(*a.values()) / math.hypot(*b.values())
+
+    # Licences without a known name have no other condition than similarity.
+    templates = [(f"licence {i}", text) for i, (_, text) in enumerate(TEMPLATES)]
+    want = {}
+    for i, text, _ in headers:
+        best = max(cosine(vector(text), vector(template)) for _, template in templates)
+        if best >= 0.5:
+            want[i] = best
+    frame = spark.createDataFrame(headers, "header LONG, text STRING, n LONG")
+    got = {row.header: row.similarity for row in match_headers(frame, templates).collect()}
+    assert got == pytest.approx(want, rel=1e-9)
