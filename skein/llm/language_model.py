@@ -97,14 +97,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The logarithm of each row's chosen probability, and all probabilities."""
-    x -= x.max(axis=1, keepdims=True)
+def _softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The logarithm of each row's chosen probability, all exponentials, and their sum a row."""
+    np.clip(x, -80, 80, out=x)  # what 32 bits can hold; cheaper than each row's maximum
     own = x[np.arange(len(x)), chosen]
     np.exp(x, out=x)
-    sums = x.sum(axis=1)
-    x /= sums[:, None]
-    return own - np.log(sums), x
+    sums = x @ np.ones(x.shape[1], dtype=x.dtype)
+    return own - np.log(sums), x, sums
 
 
 class Model:
@@ -157,18 +156,20 @@ class Model:
         order = np.argsort(kinds.astype(np.uint8), kind="stable")
         kinds, inside, states = kinds[order], (words[order] - 1) % CLASSES, states[order]
         edges = np.searchsorted(kinds, np.arange(CLASSES + 1))
-        own, error = _softmax(states @ self.classes + self.class_bias, kinds)
+        own, error, sums = _softmax(states @ self.classes + self.class_bias, kinds)
         logs = own.astype(np.float64)
         if grad:
+            error /= sums[:, None]
             error[np.arange(len(words)), kinds] -= 1
             grad.classes += states.T @ error
             grad.class_bias += error.sum(axis=0)
             back = error @ self.classes.T
         for kind in np.flatnonzero(edges[1:] > edges[:-1]):
             part = slice(edges[kind], edges[kind + 1])
-            own, error = _softmax(states[part] @ self.words[kind] + self.word_bias[kind], inside[part])
+            own, error, sums = _softmax(states[part] @ self.words[kind] + self.word_bias[kind], inside[part])
             logs[part] += own
             if grad:
+                error /= sums[:, None]
                 error[np.arange(len(error)), inside[part]] -= 1
                 grad.words[kind] += states[part].T @ error
                 grad.word_bias[kind] += error.sum(axis=0)
@@ -191,19 +192,23 @@ class Model:
                 state, saved = self.step(state, words[:, t])
                 states.append(state)
                 kept.append(saved)
-            _, back = self.log_likelihood(np.concatenate(states[:-1]), words.T.ravel(), grad)
+            before_all = np.concatenate(states[:-1])
+            _, back = self.log_likelihood(before_all, words.T.ravel(), grad)
             back = back.reshape(words.shape[1], len(words), HIDDEN)
-            error, changes = np.zeros_like(state), np.empty((*words.T.shape, 3 * HIDDEN), dtype=np.float32)
+            # Errors of what the words and the states before them give to the gates and the new state.
+            changes = np.empty((*words.T.shape, 3 * HIDDEN), dtype=np.float32)
+            error, pushes = np.zeros_like(state), np.empty_like(changes)
             for t in reversed(range(words.shape[1])):
                 before, keep, reset, new, u = kept[t]
                 error_new = error * (1 - keep) * (1 - new**2)
-                error_gates = np.concatenate(
-                    [error * (before - new) * keep * (1 - keep), error_new * u * reset * (1 - reset)], axis=1
-                )
-                error_u = np.concatenate([error_gates, error_new * reset], axis=1)
-                changes[t, :, : 2 * HIDDEN], changes[t, :, 2 * HIDDEN :] = error_gates, error_new
-                grad.recurrent += before.T @ error_u
-                error = error * keep + error_u @ self.recurrent.T + back[t]
+                through_reset = error_new * reset
+                changes[t, :, :HIDDEN] = error * (before - new) * keep * (1 - keep)
+                changes[t, :, HIDDEN : 2 * HIDDEN] = through_reset * u * (1 - reset)
+                changes[t, :, 2 * HIDDEN :] = error_new
+                pushes[t, :, : 2 * HIDDEN] = changes[t, :, : 2 * HIDDEN]
+                pushes[t, :, 2 * HIDDEN :] = through_reset
+                error = error * keep + pushes[t] @ self.recurrent.T + back[t]
+            grad.recurrent += before_all.T @ pushes.reshape(-1, 3 * HIDDEN)
             order = np.argsort(words.T.ravel().astype(np.int16), kind="stable")
             used, starts = np.unique(words.T.ravel()[order], return_index=True)
             grad.inputs[used] = np.add.reduceat(changes.reshape(-1, 3 * HIDDEN)[order], starts)
