@@ -48,8 +48,9 @@ INSULTS = frozenset(
 #: Second-person pronouns of the same languages.
 PRONOUNS = frozenset("you your yours yourself du dich dir dein deine euch tu toi te ton ta vous votre tú ti usted vosotros".split())
 
-_PUNCTUATION = str.maketrans({c: " " for c in ".,;:!?\"'()[]{}<>|#%&*$/\\"})
-_LOOK_ALIKE = str.maketrans("013457@$", "oieastas")
+_PUNCTUATION = str.maketrans({c: " " for c in ".,;:!?\"'()[]{}<>|#%&*$/\\¡¿“”„‘’‚«»‹›—–…"})
+#: What look-alike characters stand for; a 1 can be an i or an l.
+_LOOK_ALIKES = str.maketrans("013457@$", "oieastas"), str.maketrans("013457@$", "oleastas")
 #: Words that mix letters with look-alike characters in any order, or have stars inside.
 _OBFUSCATED = re.compile(
     r"(?<![\w@$])(?:[^\W\d_]++(?:[0-9@$]|\*++[^\W_])|[0-9@$]++[^\W\d_])(?:[\w@$]|\*++(?=\w))*+"
@@ -70,21 +71,37 @@ def _least_distance(some: list[int], others: list[int]) -> int:
     return least
 
 
+def undisguised(word: str) -> str:
+    """The insult that a lower-case ``word`` with look-alike characters or stars stands for, or the word itself."""
+    for letters in _LOOK_ALIKES:
+        if (plain := word.translate(letters)) in INSULTS:
+            return plain
+    if "*" in word:
+        for insult in sorted(INSULTS):
+            if len(insult) == len(word) and all(a in ("*", b) for a, b in zip(word, insult)):
+                return insult
+    return word
+
+
 def text_features(text: str, *learned: frozenset[str]) -> list[list[float]]:
     """The features of a text, once for each set of ``learned`` toxic words."""
-    words = text.lower().translate(_PUNCTUATION).split()
+    lower = text.lower()
+    disguised = _OBFUSCATED.findall(lower)
+    plain = 0
+    if disguised:
+        plain = sum(undisguised(word) in INSULTS for word in disguised)
+        lower = _OBFUSCATED.sub(lambda match: undisguised(match[0]), lower)
+    words = lower.translate(_PUNCTUATION).split()
     if not words:
         return [[0.0] * 10 for _ in learned]
     insults = [i for i, word in enumerate(words) if word in INSULTS]
     near = 0.0
     if insults and (spoken := [i for i, word in enumerate(words) if word in PRONOUNS]):
         near = 1 / _least_distance(insults, spoken)
-    disguised = _OBFUSCATED.findall(text)
-    plain = sum(word.lower().translate(_LOOK_ALIKE) in INSULTS for word in disguised)
     n = len(words)
     common = [
         # A count of few values lets the trees tell one insult in a long text from none.
-        float(min(len(insults) + plain, 10)),
+        float(min(len(insults), 10)),
         len(insults) / n,
         plain / n,
         near,

@@ -35,7 +35,7 @@ def test_odd_rows_and_labels(spark):
 
 def test_disguised_insults():
     # Made-up texts; the insults are there to be found.
-    for word in ("id10t", "stup1d", "m0r0n", "l0s3r", "1d10t", "p4th3tic", "$tupid", "M0R0N"):
+    for word in ("id10t", "stup1d", "m0r0n", "l0s3r", "1d10t", "p4th3tic", "$tupid", "M0R0N", "1oser", "f**l"):
         features = toxicity.text_features(f"what a {word}, really", frozenset())[0]
         assert (features[0], features[2], features[7]) == (1, 1 / 4, 1 / 4), word
     assert toxicity.text_features("in 2024 we **all** paid 100 $ (or 5)", frozenset())[0][7] == 0
@@ -45,3 +45,13 @@ def test_nearest_insult_in_long_texts():
     text = "fool " * 150 + "and " * 50 + "you idiot " + "and " * 50 + "fool"
     assert toxicity.text_features(text, frozenset())[0][3] == 1
     assert toxicity.text_features("you and he and a fool", frozenset())[0][3] == 1 / 5
+
+
+def test_insults_beside_other_signs_and_near_pronouns():
+    # Made-up texts; the insults are there to be found.
+    for text in ("¡idiota!", "“idiot”", "idiot—really", "«idiot»", "idiot…"):
+        assert toxicity.text_features(text, frozenset())[0][0] == 1, text
+    for text in ("you’re idiot", "you m0r0n or", "f**l you"):
+        near = toxicity.text_features(text, frozenset())[0][3]
+        assert near == (1 / 2 if "’" in text else 1), text
+    assert toxicity.text_features("a **bold** f*** word", frozenset())[0][0] == 0
