@@ -6,7 +6,10 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from skein.operators import graph as ops
+from skein.operators import skew
 
 
 def edges_frame(spark, edges):
@@ -80,6 +83,20 @@ def test_random_graph_against_brute_force(spark, monkeypatch):
     assert {(r.person, r.candidate, r.shared, r.rank) for r in top} == expected
 
 
+@pytest.mark.parametrize("parts", [4, 1000])
+@pytest.mark.parametrize("by_person", [False, True])
+def test_shared_friends_are_counted_in_tasks_of_bounded_size(spark, monkeypatch, by_person, parts):
+    monkeypatch.setattr(ops, "TASK_PAIRS", 100)
+    monkeypatch.setattr(skew, "PARTS", parts)  # few or many people have their candidates dealt out
+    edges = random_graph()
+    friends = friend_sets(edges)
+    counts = ops.mutual_friend_counts(ops.adjacency(edges_frame(spark, edges)), by_person)
+    want = {(p, c): n for (p, c), n in brute_pairs(edges).items() if c not in friends[p]}
+    rows = counts.collect()
+    assert len(rows) == len(want) and {(r.person, r.candidate): r.shared for r in rows} == want
+    assert counts.rdd.getNumPartitions() >= sum(len(f) ** 2 for f in friends.values()) // 100
+
+
 def test_neighbor_sets_histogram_and_volume(spark):
     edges = random_graph(seed=3)
     adj = ops.adjacency(edges_frame(spark, edges))
