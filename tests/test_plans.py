@@ -64,3 +64,9 @@ def test_key_only_queries_prune_the_line_column(spark, data_root):
 def test_rankings_are_trimmed_before_their_shuffle(spark, data_root, query):
     plan = plan_text(query(spark, f"{data_root}/sf0.001"))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_suggestions_shuffle_no_pairs(spark, data_root):
+    plan = plan_text(graph.top_friend_suggestions(spark, f"{data_root}/sf0.001"))
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning(person" in line]
+    assert exchanges and not any("candidate" in line for line in exchanges)
