@@ -12,7 +12,7 @@ from skein.functions.dates import utc_date
 from skein.functions.text import tokens
 from skein.operators import landing as ops
 from skein.plans.sql_fragments import FRIENDS, PAIRS, READINGS, RECTS, with_
-from skein.sources.landing import distinct_lines, read_landing_area, read_lines
+from skein.sources.landing import read_landing_area, read_lines
 from skein.storage import scratch_folder
 
 
@@ -85,6 +85,8 @@ def write_quarantine(rejected: DataFrame, path: str, *sources: str) -> None:
 
 
 STORED_COLUMNS = ("source", "path", "offset", "line", "landed_at")
+#: Text, with paths, that one task of ingest_landing compares and writes to a folder.
+TASK_BYTES = 64 << 20
 
 
 def ingest_landing(area: DataFrame, table_path: str, through: dt.date | None = None) -> None:
@@ -98,23 +100,43 @@ def ingest_landing(area: DataFrame, table_path: str, through: dt.date | None = N
     area since.  Files from earlier days are stored when they arrive, and a run
     that stopped halfway is completed by the next one.  With ``through``, later
     days are left for another run.
+
+    The text is shuffled once.  Lines go to tasks by source and day, busy days over
+    several tasks, and there they meet the keys of the stored lines; the same task
+    folds copies, leaves out what is stored and writes the rest.
     """
     spark = area.sparkSession
     dated = area.withColumn("land_date", utc_date(F.col("landed_at")))
     if through is not None:
         dated = dated.where(F.col("land_date") <= F.lit(through))
-    first, last = dated.agg(F.min("land_date"), F.max("land_date")).first()
-    if first is None:
+    size = F.sum(F.octet_length("line") + F.octet_length("path")).alias("size")
+    days = dated.groupBy("source", "land_date").agg(size).collect()  # one row a source and day
+    if not days:
         return
-    new = distinct_lines(dated.select(*STORED_COLUMNS, "land_date"))
+    parts = spark.createDataFrame(
+        [(row.source, row.land_date, -(-row.size // TASK_BYTES)) for row in days],
+        "source STRING, land_date DATE, __parts BIGINT",
+    )
+    lines = dated.select(*STORED_COLUMNS, "land_date", F.lit(False).alias("__stored"))
     stored = _stored_days(spark, table_path)
     if stored is not None:
-        known = stored.where(F.col("land_date").between(F.lit(first), F.lit(last)))
-        new = new.join(known.select("source", "path", "offset"), ["source", "path", "offset"], "left_anti")
-    # Rebalance so that each (source, day) folder gets a few files of a
-    # sensible size: adaptive execution splits busy days and merges quiet ones.
+        landed = [row.land_date for row in days]
+        known = stored.where(F.col("land_date").between(F.lit(min(landed)), F.lit(max(landed))))
+        keys = known.select("source", "path", "offset", "land_date", F.lit(True).alias("__stored"))
+        lines = lines.unionByName(keys, allowMissingColumns=True)
+    tasks = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), -(-sum(row.size for row in days) // TASK_BYTES)
+    )
+    folder = ["source", "land_date", "__part"]
+    part = F.pmod(F.xxhash64("path", "offset"), F.greatest(F.col("__parts"), F.lit(1))).alias("__part")
     (
-        new.hint("rebalance", "source", "land_date")
+        lines.join(F.broadcast(parts), ["source", "land_date"], "left")
+        .select(*lines.columns, part)
+        .repartition(tasks, *folder)
+        .groupBy(*folder, "path", "offset")
+        .agg(F.max("line").alias("line"), F.max("landed_at").alias("landed_at"), F.max("__stored").alias("__stored"))
+        .where(~F.col("__stored"))
+        .select(*STORED_COLUMNS, "land_date")
         .write.mode("append")
         .partitionBy("source", "land_date")
         .parquet(table_path)

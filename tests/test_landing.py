@@ -8,6 +8,7 @@ import pathlib
 from pyspark.sql import functions as F
 
 from skein.operators.landing import duplicate_deliveries, file_inventory, quarantine
+from skein.plans import landing
 from skein.plans.incremental import BUCKETS, merge_days, read_word_counts
 from skein.plans.landing import ingest_landing, read_stored_lines, write_quarantine
 from tests.support import line_frame
@@ -68,6 +69,17 @@ def test_ingest_resumes_and_repeats_without_doubles(spark, scratch):
     assert stored(spark, parts) == expected
 
 
+def test_busy_days_are_loaded_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "TASK_BYTES", 2000)
+    lines = line_frame(spark, [f"word{i}" for i in range(300)], "/landing/text/busy.txt", DAY1)
+    df = lines.unionByName(lines.limit(40)).withColumn("source", F.lit("text_lines"))
+    ingest_landing(df.where("offset < 900"), scratch)
+    ingest_landing(df, scratch)
+    assert stored(spark, scratch) == sorted({(r.source, r.path, r.offset, r.line) for r in df.collect()})
+    files = list(pathlib.Path(scratch).glob("source=text_lines/land_date=2026-01-05/*.parquet"))
+    assert len(files) > 3
+
+
 def test_incremental_merge_is_idempotent(spark, scratch):
     lines = area(spark).where("source = 'text_lines'").drop("source")
     store = f"{scratch}/store"
