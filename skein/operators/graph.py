@@ -95,9 +95,8 @@ def suggestion_volume(adj: DataFrame) -> DataFrame:
 def with_degrees(adj: DataFrame) -> DataFrame:
     """``(person, friend, degree)``, pinned with a reliable checkpoint.
 
-    The suggestion plans read the arcs three times (both sides of the
-    self-join and the friendship anti-join); pinning them once avoids
-    re-reading and re-folding the raw lines for each.  The arcs are spread
+    Both sides of the self-join in :func:`friend_pairs` read the arcs;
+    pinning them once avoids re-reading and re-folding the raw lines for each.  The arcs are spread
     by a hash of the whole arc over the session's shuffle partitions first:
     the expansion that follows is much larger than its input, so it must
     not inherit a partition count sized for the input alone.

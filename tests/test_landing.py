@@ -11,6 +11,7 @@ from skein.operators.landing import duplicate_deliveries, file_inventory, quaran
 from skein.plans import landing
 from skein.plans.incremental import BUCKETS, merge_days, read_word_counts
 from skein.plans.landing import ingest_landing, read_stored_lines, write_quarantine
+from skein.sources.landing import LINE_TABLES
 from tests.support import line_frame
 
 DAY1 = dt.datetime(2026, 1, 5, 10, 0, 0)
@@ -207,3 +208,14 @@ def test_index_lookup(spark, scratch):
     store_index(lines, f"{scratch}/index")
     rows = [tuple(row) for row in files_with_word(spark, f"{scratch}/index", "b").collect()]
     assert rows == [("b", "/one", 3, 0, 2), ("b", "/two", 1, 0, 3)]
+
+
+def test_words_of_busy_days_count_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "TASK_BYTES", 2000)
+    lines = line_frame(spark, [f"word{i % 7} all" for i in range(210)], "/landing/text/busy.txt", DAY1)
+    for name in LINE_TABLES:
+        rows = lines.unionByName(lines.limit(50)) if name == "text_lines" else lines.limit(0)
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    counts = landing.stored_lines_word_count(spark, scratch).collect()
+    want = {("text_lines", "all", 210), *(("text_lines", f"word{i}", 30) for i in range(7))}
+    assert len(counts) == len(want) and {tuple(row) for row in counts} == want
