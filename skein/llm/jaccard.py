@@ -44,6 +44,8 @@ THRESHOLD = 0.8
 RECALL = 0.99
 SMALL = 256
 MIN_DEPTH, MAX_DEPTH = 2, 5
+#: Bits of ``_likely_rows`` for each wanted row, and the most that it uses (128 MB).
+ROW_BITS, MOST_BITS = 8, 2**30
 #: Runs that each text goes through, and further ones for texts in large buckets.
 RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - THRESHOLD**MIN_DEPTH))
 MORE_RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - THRESHOLD**MAX_DEPTH)) - RUNS
@@ -154,6 +156,25 @@ def _split(members: DataFrame, first_run: int, runs: int) -> tuple[DataFrame, Da
     return final, members.join(large.select("row").distinct(), "row", "left_semi")
 
 
+def _likely_rows(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``row`` is in ``wanted``, and a few others.
+
+    Each wanted row sets a bit of a broadcast bitmap, so a join with ``wanted`` needn't
+    shuffle the whole table.  ``wanted`` is read twice, so it should come from stored data.
+    """
+    n_bits = min(MOST_BITS, max(1, ROW_BITS * wanted.count()))
+    bit = F.pmod(F.xxhash64("row"), F.lit(n_bits).cast("long"))
+    part, place = F.bitmap_bucket_number(bit).alias("__part"), F.bitmap_bit_position(bit)
+    bitmap = wanted.groupBy(part).agg(F.bitmap_construct_agg(place).alias("__bits"))
+    byte = F.conv(F.hex(F.substring("__bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (
+        table.withColumn("__part", part)
+        .join(F.broadcast(bitmap), "__part")
+        .where(F.getbit(byte, (place % 8).cast("int")) == 1)
+        .select(*table.columns)
+    )
+
+
 def _linked(sets: list[np.ndarray], blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs i < j of similar sets; between two blocks only, if there are two."""
     sizes = np.array([len(s) for s in sets])
@@ -243,7 +264,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = (
         places.groupBy("row")
         .agg(F.collect_list(F.struct("run", "bucket", "size")).alias("places"))
-        .join(table.select("row", "shingles"), "row")
+        .join(_likely_rows(table.select("row", "shingles"), places), "row")
         .select("row", "shingles", "places", F.inline("places"))
         .withColumn("block", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))

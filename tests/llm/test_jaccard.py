@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from skein.llm import jaccard
 from skein.llm.queries import near_duplicate_classes
 from tests.llm.support import by_id, documents
@@ -86,3 +88,13 @@ def test_one_of_each_class_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 4, 5]
     assert jaccard.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_likely_rows_leave_out_most_others(spark):
+    table = spark.range(40_000, numPartitions=4).select((F.col("id") + (F.col("id") % 4) * 2**33).alias("row"), "id")
+    wanted = table.where(F.col("id") % 40 == 0).select("row")
+    likely = jaccard._likely_rows(table, wanted)
+    assert likely.columns == table.columns
+    assert likely.join(wanted, "row", "left_semi").count() == 1000
+    assert likely.count() < 10_000
+    assert jaccard._likely_rows(table, wanted.limit(0)).count() == 0
