@@ -21,21 +21,25 @@ _ROW = "__row"
 _START = "__start"
 
 
-def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos") -> DataFrame:
+def with_position(
+    df: DataFrame, order: Sequence[Column | str], name: str = "pos", task_rows: int | None = None
+) -> DataFrame:
     """Return ``df`` sorted by ``order`` with ``name`` numbering rows from 1.
 
     The order should be total (unique keys); ties are numbered in an
     arbitrary but fixed order.  The result is physically in position order.
+
+    With ``task_rows``, each task sorts about that many rows, whatever their number;
+    ``df`` is counted for it, so it should come from stored data.
     """
     checkpoint_root(df.sparkSession)
     columns = df.columns
+    if task_rows is None:
+        ordered = df.orderBy(*order)
+    else:
+        ordered = df.repartitionByRange(df.count() // task_rows + 1, *order).sortWithinPartitions(*order)
     tagged = (
-        df.orderBy(*order)
-        .select(
-            "*",
-            F.spark_partition_id().alias(_PART),
-            F.monotonically_increasing_id().alias(_ROW),
-        )
+        ordered.select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_ROW))
         .checkpoint(eager=True)
     )
     starts = (

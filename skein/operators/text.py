@@ -12,6 +12,8 @@ from skein.storage import checkpoint_root
 TRACKED = 32
 #: Sketches that its last tasks merge.
 SKETCHES = 32
+#: Text, with paths, that one task of inverted_index counts.
+TASK_BYTES = 8 << 20
 
 
 def tokenize(df: DataFrame, text: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -36,15 +38,35 @@ def word_count(df: DataFrame, text: str = "line") -> DataFrame:
 
 
 def inverted_index(df: DataFrame, text: str = "line") -> DataFrame:
-    """``(word, path, n, first_offset)``: the files that hold each word.
+    """``(word, path, n, first_offset)``: the files that hold each word; copies of a line count once.
 
-    Occurrences are counted in a partial aggregate, so neither a very common
-    word nor a very large file gathers in one task.
+    Lines go to tasks by file, large files ``TASK_BYTES`` at a time, so words are counted
+    where the lines meet, and only those of large files are shuffled again.  The number of
+    tasks follows the amount of text, so their memory doesn't grow with it.  The counts
+    are stored below the checkpoint folder, so the result may be read repeatedly.
     """
-    words = df.select("path", "offset", F.explode(tokens(F.col(text))).alias("word"))
-    return words.groupBy("word", "path").agg(
-        F.count(F.lit(1)).alias("n"), F.min("offset").alias("first_offset")
+    checkpoint_root(df.sparkSession)
+    size = df.agg(F.sum(F.octet_length(text) + F.octet_length("path"))).first()[0] or 0
+    block = F.floor(F.col("offset") / TASK_BYTES).alias("__block")
+    # Fewer files than there are tasks, more or less, so every task may hold their paths.
+    large = F.broadcast(df.where(F.col("offset") >= TASK_BYTES).select("path").distinct().checkpoint())
+    count, first = F.count(F.lit(1)).alias("n"), F.min("offset").alias("first_offset")
+    counted = (
+        df.select("path", block, "offset", F.col(text).alias("__text"))
+        .repartition(size // TASK_BYTES + 1, "path", "__block")
+        .distinct()
+        .select("path", "__block", "offset", F.explode(tokens(F.col("__text"))).alias("word"))
+        .groupBy("path", "__block", "word")
+        .agg(count, first)
+        .checkpoint()
+    )
+    columns = ["word", "path", "n", "first_offset"]
+    merged = (
+        counted.join(large, "path", "left_semi")
+        .groupBy("word", "path")
+        .agg(F.sum("n").alias("n"), F.min("first_offset").alias("first_offset"))
     )
+    return counted.join(large, "path", "left_anti").select(columns).union(merged.select(columns))
 
 
 def keywords(df: DataFrame, text: str = "line", k: int = 10) -> DataFrame:

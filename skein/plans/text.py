@@ -18,6 +18,9 @@ from skein.plans.sql_fragments import TOKENS, with_
 from skein.sources.landing import distinct_lines, read_lines
 from skein.storage import scratch_folder
 
+#: Rows of an index that one task sorts and writes.
+INDEX_ROWS = 500_000
+
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct text lines."""
@@ -74,12 +77,12 @@ def word_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_index(lines: DataFrame, path: str) -> None:
-    """Write ``(word, path, n, first_offset, pos)`` for the distinct ``lines``, in ``pos`` order.
+    """Write ``(word, path, n, first_offset, pos)`` for the ``lines``, in ``pos`` order.
 
     A word's files come in the order of its occurrences there, most first.
     """
     order = ["word", F.desc("n"), "path"]
-    with_position(inverted_index(lines), order).write.mode("overwrite").parquet(path)
+    with_position(inverted_index(lines), order, task_rows=INDEX_ROWS).write.mode("overwrite").parquet(path)
 
 
 def files_with_word(spark: SparkSession, index_path: str, word: str) -> DataFrame:
@@ -94,13 +97,13 @@ def files_with_word(spark: SparkSession, index_path: str, word: str) -> DataFram
 def inverted_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, path, n, first_offset, pos)``: a stored search index over all text lines."""
     path = scratch_folder(spark, "inverted-index")
-    store_index(text_lines(spark, tables_dir), path)
+    store_index(read_lines(spark, tables_dir, "text_lines"), path)
     return spark.read.parquet(path)
 
 
 def file_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(path, word, n, files, score, rank)``: ten words that tell each landed text file from the others."""
-    return keywords(text_lines(spark, tables_dir), "line", 10)
+    return keywords(read_lines(spark, tables_dir, "text_lines"), "line", 10)
 
 
 def phrase_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from skein.operators import text
 from skein.operators.ordering import with_position
 from skein.operators.text import tokenize, word_count, word_report
 from tests.support import line_frame
@@ -61,3 +64,26 @@ def test_empty_input_keeps_schema(spark):
     report = word_report(df)
     assert report.columns == ["bucket", "word", "n"]
     assert report.count() == 0
+
+
+def test_index_of_a_large_file_and_copied_lines(spark, monkeypatch):
+    monkeypatch.setattr(text, "TASK_BYTES", 64)
+    lines = ["a b", "b c b", "", "a a d"] * 20
+    large = line_frame(spark, lines, "/landing/test/large.txt")
+    rows = large.union(large).union(line_frame(spark, ["b e"], "/landing/test/small.txt"))
+    index = text.inverted_index(rows)
+    assert sorted(tuple(r) for r in index.collect()) == [
+        ("a", "/landing/test/large.txt", 60, 0), ("b", "/landing/test/large.txt", 60, 0),
+        ("b", "/landing/test/small.txt", 1, 0), ("c", "/landing/test/large.txt", 20, 4),
+        ("d", "/landing/test/large.txt", 20, 11), ("e", "/landing/test/small.txt", 1, 0),
+    ]
+
+
+def test_number_of_tasks_follows_the_text(spark, monkeypatch):
+    monkeypatch.setattr(text, "TASK_BYTES", 1000)
+    rows = line_frame(spark, [f"word{i}" for i in range(2000)])
+    assert text.inverted_index(rows).rdd.getNumPartitions() >= 32
+    index = spark.range(1000).select(F.col("id").alias("word"))
+    ordered = with_position(index, [F.desc("word")], task_rows=50)
+    assert ordered.rdd.getNumPartitions() > 16
+    assert all(r.word + r.pos == 1000 for r in ordered.collect())
