@@ -14,6 +14,8 @@ TRACKED = 32
 SKETCHES = 32
 #: Text, with paths, that one task of inverted_index counts.
 TASK_BYTES = 8 << 20
+#: keywords broadcasts the words with over one in so many rows of the index; there are fewer of them.
+COMMON_WORDS = 100_000
 
 
 def tokenize(df: DataFrame, text: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -74,16 +76,21 @@ def keywords(df: DataFrame, text: str = "line", k: int = 10) -> DataFrame:
 
     ``score`` is ``n`` times the logarithm of all files over those with the word
     (``files``), to 6 decimals; ties go by word.  Words that every file holds score
-    0 and are left out.  The rank filter right after the window lets Spark trim
-    a large file's words in each task before they meet.
+    0 and are left out.  Most rows have one of a bounded number of common words, whose
+    ``files`` are broadcast.  So they stay with the other words of their file, and the
+    rank filter right after the window trims them there; only rare words are shuffled.
     """
-    checkpoint_root(df.sparkSession)
-    index = inverted_index(df, text).drop("first_offset").checkpoint()  # read three times
-    total = index.select("path").distinct().count()
-    spread = index.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    index = inverted_index(df, text).drop("first_offset")
+    spread = index.groupBy("word").agg(F.count(F.lit(1)).alias("files")).checkpoint()
+    total, rows = index.select("path").distinct().count(), spread.agg(F.sum("files")).first()[0] or 0
+    is_common = F.col("files") * COMMON_WORDS > rows
+    common = F.broadcast(spread.where(is_common))
+    rare = index.join(common, "word", "left_anti").join(spread.where(~is_common), "word")
     best_first = Window.partitionBy("path").orderBy(F.desc("score"), "word")
     return (
-        index.join(spread.where(F.col("files") < total), "word")
+        index.join(common, "word")
+        .unionByName(rare)
+        .where(F.col("files") < total)
         .withColumn("score", F.round(F.col("n") * F.log(F.lit(total) / F.col("files")), 6))
         .where(F.col("score") > 0)
         .withColumn("rank", F.row_number().over(best_first))

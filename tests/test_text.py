@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.operators import text
@@ -87,3 +91,18 @@ def test_number_of_tasks_follows_the_text(spark, monkeypatch):
     ordered = with_position(index, [F.desc("word")], task_rows=50)
     assert ordered.rdd.getNumPartitions() > 16
     assert all(r.word + r.pos == 1000 for r in ordered.collect())
+
+
+def test_keywords_with_common_and_rare_words(spark, monkeypatch):
+    files = ["all x x y", "all x z z", "all y w"]
+    rows = reduce(DataFrame.union, [line_frame(spark, [f], f"/landing/test/{i}.txt") for i, f in enumerate(files)])
+    found = [sorted(tuple(r) for r in text.keywords(rows, k=2).collect())]
+    monkeypatch.setattr(text, "COMMON_WORDS", 5)  # of nine rows; so words of two files are common
+    found.append(sorted(tuple(r) for r in text.keywords(rows, k=2).collect()))
+    one, two = round(math.log(3), 6), round(math.log(3 / 2), 6)
+    expected = [
+        ("/landing/test/0.txt", "x", 2, 2, round(2 * math.log(3 / 2), 6), 1), ("/landing/test/0.txt", "y", 1, 2, two, 2),
+        ("/landing/test/1.txt", "x", 1, 2, two, 2), ("/landing/test/1.txt", "z", 2, 1, round(2 * math.log(3), 6), 1),
+        ("/landing/test/2.txt", "w", 1, 1, one, 1), ("/landing/test/2.txt", "y", 1, 2, two, 2),
+    ]
+    assert found == [expected, expected]
