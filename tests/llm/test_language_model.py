@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from skein.llm import language_model
 from skein.llm.queries import language_model_scores
@@ -31,6 +33,14 @@ def test_counts_and_gain_over_counts(spark, data_root):
     assert sum(rows[i].score for i in held) > sum(rows[i].base_score for i in held)
 
 
+def test_texts_are_split_together_as_one_by_one():
+    texts = ["  a \x0b\x0c\x1c B c\x85 ", "", " ", None, "\x00 x Y", "\n\n", "\u00c9 a\tb\r\nC", "\x1f\x1e x  y", "a"]
+    words, sizes = language_model.split_texts(pa.array(texts))
+    split = [language_model.split_words(text) for text in texts]
+    assert words.to_pylist() == [word for found in split for word in found]
+    assert sizes.tolist() == [len(found) for found in split]
+
+
 def test_gradient():
     draw = np.random.default_rng(4)
     model = language_model.Model.start(np.arange(1, 50), 10.0)
@@ -87,3 +97,23 @@ def test_odd_rows(spark):
     assert rows[2][1:] == rows[3][1:]
     unseen = language_model.score_texts(docs, docs.limit(0)).collect()
     assert len(unseen) == 5 and all(row.n_known == 0 and row.train_tokens == 0 for row in unseen)
+
+
+def test_exponents_beyond_32_bits():
+    model = language_model.Model.start(np.arange(1, 100), 5.0)
+    model.flat *= 1000
+    squares, words = np.zeros_like(model.flat), np.arange(60).reshape(3, 20)
+    with np.errstate(over="ignore"):  # a gate that is shut
+        assert np.isfinite(model.score([*words])).all()
+        model.learn(words, squares)
+    assert np.isfinite(model.flat).all()
+
+
+def test_no_object_for_each_word():
+    texts = pa.array(["a b c d " * 50_000])
+    tracemalloc.start()
+    words, _ = language_model.split_texts(texts)
+    language_model.find_words(words, pa.array([b"a", b"b"]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(words)
