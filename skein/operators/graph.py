friend_suggestion_backtest_job: look up later friends where pairs are counted

Symptom: friend_suggestion_backtest_job shuffled about 60 times what it read, and the amount grew with the number of pairs who share a friend.
Evidence: on 814,000 friendship lines (10 MB stored) it wrote 608 MB of shuffle and read 630 MB. 230 MB were counted pairs, sent again only to be joined with later friendships; 138 MB were lists of handles; the early and later friendships were parsed and folded anew for each use.
Fix: later friendships now go to the tasks that count the pairs, as marked rows, so counted pairs are never shuffled. Lists of friends hold numbers in place of handles, and early friendships are stored once for all steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1486 -> 808 s, shuffle 7.30 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.13 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 311 -> 151 MB; at 6 GB of input CPU 7488 -> 2820 s, shuffle 55.63 -> 12.32 GB, spill 10.78 -> 0.02 GB, read 4.09 -> 0.77 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 940 -> 772 MB; with hot keys, at 1 GB of input CPU 1229 -> 716 s, shuffle 7.30 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 311 -> 151 MB.

@@ -30,6 +30,8 @@ from skein.storage import checkpoint_root, scratch_folder
 SLICE = 2048
 #: Pairs that a task of mutual_friend_counts makes and counts in memory.
 TASK_PAIRS = 2_000_000
+# How mutual_friend_counts knows two people: by a shared friend, as later friends or as friends.
+_SHARED, _LATER, _FRIENDS = range(3)
 
 
 def symmetrize_edges(df: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -135,7 +137,7 @@ def friend_pairs(adj: DataFrame, linked: DataFrame | None = None) -> DataFrame:
     )
 
 
-def mutual_friend_counts(adj: DataFrame, by_person: bool = False) -> DataFrame:
+def mutual_friend_counts(adj: DataFrame, by_person: bool = False, later: DataFrame | None = None) -> DataFrame:
     """``(person, candidate, shared)`` for pairs who are not friends.
 
     Not pairs but lists of friends are shuffled: people get the friends of each of their
@@ -147,41 +149,49 @@ def mutual_friend_counts(adj: DataFrame, by_person: bool = False) -> DataFrame:
     Only the larger handle of a pair is sent to the smaller one, and the result has both
     directions.  With ``by_person``, everyone gets all of their candidates instead:
     twice the data, but what follows for each person needs no shuffle of the pairs.
+
+    ``later`` holds the arcs of a later graph and is read twice.  With it, the result has
+    ``befriended``, true for pairs who are friends there; those who share no friend are
+    included with 0.  They are looked up where the pairs are counted, so no pair is shuffled for it.
     """
     linked = _join_degrees(adj).checkpoint(eager=True)
-    pairs = linked.agg(F.sum(F.col("degree").cast("long"))).first()[0] or 0
+    known = linked.select("person", F.array("friend").alias("candidates"), F.lit(_FRIENDS).alias("__link"))
+    sent = linked.select(F.col("friend").alias("person"), F.col("degree").cast("long").alias("pairs"))
+    if later is not None:
+        known = known.unionByName(
+            later.select("person", F.array("friend").alias("candidates"), F.lit(_LATER).alias("__link"))
+        )
+        sent = sent.unionByName(later.select("person", F.lit(1).cast("long").alias("pairs")))
+    volumes = sent.groupBy("person").agg(F.sum("pairs").alias("pairs")).checkpoint(eager=True)
+    pairs = volumes.agg(F.sum("pairs")).first()[0] or 0
     tasks = max(int(adj.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-pairs // TASK_PAIRS))
-    volumes = (
-        linked.groupBy(F.col("friend").alias("person"))
-        .agg(F.sum(F.col("degree").cast("long")).alias("pairs"))
-        .checkpoint(eager=True)
-    )
     frequent = frequent_keys(volumes, "person", "pairs")
 
-    offered = _friends_of_friends(linked).select("person", "candidates", F.lit(1).alias("shared"))
-    own = linked.select("person", F.array("friend").alias("candidates"), F.lit(0).alias("shared"))
+    offered = _friends_of_friends(linked).select("person", "candidates", F.lit(_SHARED).alias("__link"))
     if not by_person:
         larger = F.filter("candidates", lambda candidate: candidate > F.col("person"))
         offered = offered.withColumn("candidates", larger)
-        own = own.where(F.col("candidates")[0] > F.col("person"))
-    offered = offered.where(F.size("candidates") > 0).unionByName(own)
+        known = known.where(F.col("candidates")[0] > F.col("person"))
+    offered = offered.where(F.size("candidates") > 0).unionByName(known)
     place = ["person"]
     if frequent is not None:
         offered = deal_items(offered, frequent, "person", "candidates")
         place.append(SLICE_COLUMN)
+    columns = ["shared"] if later is None else ["shared", "befriended"]
     counts = (
         offered.repartition(tasks, *place)
-        .select(*place, F.explode("candidates").alias("candidate"), "shared")
+        .select(*place, F.explode("candidates").alias("candidate"), "__link")
         .where(F.col("person") != F.col("candidate"))
         .groupBy(*place, "candidate")
-        .agg(F.sum("shared").alias("shared"), F.min("shared").alias("__least"))
-        .where(F.col("__least") > 0)
-        .select("person", "candidate", "shared")
+        .agg(F.count_if(F.col("__link") == _SHARED).alias("shared"), F.max("__link").alias("__link"))
+        .where(F.col("__link") < _FRIENDS)
+        .withColumn("befriended", F.col("__link") == _LATER)
+        .select("person", "candidate", *columns)
     )
     if by_person:
         return counts
-    back = F.struct(F.col("candidate").alias("person"), F.col("person").alias("candidate"), "shared")
-    return counts.select(F.inline(F.array(F.struct("person", "candidate", "shared"), back)))
+    back = F.struct(F.col("candidate").alias("person"), F.col("person").alias("candidate"), *columns)
+    return counts.select(F.inline(F.array(F.struct("person", "candidate", *columns), back)))
 
 
 def _friends_of_friends(linked: DataFrame) -> DataFrame:
@@ -253,39 +263,30 @@ def suggestion_backtest(adj: DataFrame, later: DataFrame) -> DataFrame:
     ``adj`` and ``later`` are the distinct arcs of the early and of the later
     graph.  Each unordered pair of people of the early graph who aren't friends
     there counts under its number of shared friends; ``befriended`` of the pairs
-    are friends in the later graph.  Pairs without a shared friend are never
-    made: their number is what remains of all pairs.
+    are friends in the later graph.  Other pairs without a shared friend are never
+    made: their number is what remains of all pairs.  Handles are replaced by
+    numbers first, since lists of friends are most of what is shuffled.
     """
-    people = adj.select("person").distinct()
-    pair = ["person", "candidate"]
-    friends = adj.where(F.col("person") < F.col("friend")).withColumnRenamed("friend", "candidate")
-    new = (
-        later.where(F.col("person") < F.col("friend"))
-        .withColumnRenamed("friend", "candidate")
-        .join(people, "person", "left_semi")
-        .join(people.withColumnRenamed("person", "candidate"), "candidate", "left_semi")
-        .join(friends, pair, "left_anti")
-        .select(*pair, F.lit(1).alias("__new"))
-    )
-    n = people.count()
-    rest = [(0, n * (n - 1) // 2 - friends.count(), new.count())]
-    columns = "shared BIGINT, pairs BIGINT, befriended BIGINT"
+    people, arcs = number_people(adj)
+    arcs = arcs.checkpoint(eager=True)
+    new = later.where(F.col("person") < F.col("friend"))
+    for end in ("person", "friend"):
+        numbers = people.select(F.col("person").alias(end), F.col("number").alias("__number"))
+        new = new.join(numbers, end).drop(end).withColumnRenamed("__number", end)
+    counts = mutual_friend_counts(arcs, later=new.checkpoint(eager=True))
     sharing = (
-        mutual_friend_counts(adj)
-        .where(F.col("person") < F.col("candidate"))
-        .join(new, pair, "left")
+        counts.where(F.col("person") < F.col("candidate"))
         .groupBy("shared")
-        .agg(F.count(F.lit(1)).alias("pairs"), F.count("__new").alias("befriended"))
+        .agg(F.count(F.lit(1)).alias("pairs"), F.count_if("befriended").alias("befriended"))
     )
     # Each count is also taken off the pairs without a shared friend.
-    taken = F.struct(
-        F.lit(0).cast("long").alias("shared"),
-        (-F.col("pairs")).alias("pairs"),
-        (-F.col("befriended")).alias("befriended"),
-    )
+    none = F.lit(0).cast("long")
+    taken = F.struct(none.alias("shared"), (-F.col("pairs")).alias("pairs"), none.alias("befriended"))
     both = sharing.select(F.inline(F.array(F.struct("shared", "pairs", "befriended"), taken)))
+    n = people.count()
+    rest = [(0, n * (n - 1) // 2 - arcs.where(F.col("person") < F.col("friend")).count(), 0)]
     return (
-        both.unionByName(adj.sparkSession.createDataFrame(rest, columns))
+        both.unionByName(adj.sparkSession.createDataFrame(rest, "shared BIGINT, pairs BIGINT, befriended BIGINT"))
         .groupBy("shared")
         .agg(F.sum("pairs").alias("pairs"), F.sum("befriended").alias("befriended"))
         .where(F.col("pairs") > 0)

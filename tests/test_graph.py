@@ -97,6 +97,52 @@ def test_shared_friends_are_counted_in_tasks_of_bounded_size(spark, monkeypatch,
     assert counts.rdd.getNumPartitions() >= sum(len(f) ** 2 for f in friends.values()) // 100
 
 
+def test_pairs_who_are_friends_later_are_marked_where_they_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(skew, "PARTS", 100)
+    edges = random_graph()
+    friends = friend_sets(edges)
+    later_edges = random_graph(seed=8, edges=100) + [("a", "b")]
+    later = friend_sets(later_edges)
+    shared = brute_pairs(edges)
+    adj, later_adj = (ops.adjacency(edges_frame(spark, e)) for e in (edges, later_edges))
+    rows = ops.mutual_friend_counts(adj, later=later_adj).collect()
+    pairs = {pair for pair in shared} | {(p, c) for p in later for c in later[p] if p != c}
+    want = {(p, c, shared[p, c], c in later[p]) for p, c in pairs if c not in friends[p]}
+    assert len(rows) == len(want) and set(map(tuple, rows)) == want
+
+
+def backtest(edges, later_edges):
+    friends, later, shared = friend_sets(edges), friend_sets(later_edges), brute_pairs(edges)
+    found = defaultdict(lambda: [0, 0])
+    for p, c in itertools.combinations(sorted(friends), 2):
+        if c not in friends[p]:
+            found[shared[p, c]][0] += 1
+            found[shared[p, c]][1] += c in later[p]
+    return {(n, *counts) for n, counts in found.items()}
+
+
+def test_backtest_against_brute_force(spark):
+    edges = random_graph(people=80, edges=150) + [("x", "x"), ("y", "z"), ("z", "y")]
+    # Friends before and after, without a shared friend, repeated, and people who only come later.
+    later = random_graph(seed=8, people=90, edges=100) + [("x", "y"), ("y", "x"), ("y", "z"), ("new", "x"), ("x", "x")]
+    adj, later_adj = (ops.adjacency(edges_frame(spark, e)) for e in (edges, later))
+    rows = ops.suggestion_backtest(adj, later_adj).collect()
+    want = backtest(edges, later)
+    assert len(rows) == len(want) and set(map(tuple, rows)) == want
+
+
+def test_backtest_of_missing_handles_and_empty_graphs(spark):
+    def run(edges, later):
+        frames = (ops.adjacency(edges_frame(spark, e)) for e in (edges, later))
+        return set(map(tuple, ops.suggestion_backtest(*frames).collect()))
+
+    # A missing handle counts as one person, who has no friends.
+    early = [("a", "b"), ("b", "c"), ("c", None), (None, None), ("d", "d")]
+    assert run(early, [("a", "c"), (None, "a"), ("d", "a")]) == {(0, 7, 1), (1, 1, 1)}
+    assert run([], [("a", "b")]) == set()
+    assert run([("a", "b"), ("b", "c")], []) == {(1, 1, 0)}
+
+
 def test_neighbor_sets_histogram_and_volume(spark):
     edges = random_graph(seed=3)
     adj = ops.adjacency(edges_frame(spark, edges))

@@ -70,3 +70,16 @@ def test_suggestions_shuffle_no_pairs(spark, data_root):
     plan = plan_text(graph.top_friend_suggestions(spark, f"{data_root}/sf0.001"))
     exchanges = [line for line in plan.splitlines() if "hashpartitioning(person" in line]
     assert exchanges and not any("candidate" in line for line in exchanges)
+
+
+def test_backtest_joins_and_shuffles_no_pairs(spark, data_root):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with tables too large to broadcast
+    try:
+        plan = plan_text(graph.friend_suggestion_backtest_job(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.set(threshold, before)
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert exchanges and not any("candidate" in line for line in exchanges)
+    assert "SortMergeJoin" not in plan
