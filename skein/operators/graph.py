@@ -34,25 +34,28 @@ TASK_PAIRS = 2_000_000
 _SHARED, _LATER, _FRIENDS = range(3)
 
 
-def symmetrize_edges(df: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Each edge in both directions, repeats and self-loops kept, in one scan."""
-    both = F.array(
-        F.struct(F.col(src).alias("src"), F.col(dst).alias("dst")),
-        F.struct(F.col(dst).alias("src"), F.col(src).alias("dst")),
-    )
+def symmetrize_edges(df: DataFrame, src: str = "src", dst: str = "dst", loops_once: bool = False) -> DataFrame:
+    """Each edge in both directions, repeats kept, in one scan; self-loops come twice unless ``loops_once``."""
+    there = F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"))
+    back = F.struct(F.col(dst).alias("src"), F.col(src).alias("dst"))
+    both = F.array(there, back)
+    if loops_once:
+        both = F.when(F.col(src).eqNullSafe(F.col(dst)), F.array(there)).otherwise(both)
     return df.select(F.inline(both))
 
 
 def adjacency(df: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(person, friend)``: distinct directed arcs of the undirected graph.
 
-    The exchange hashes the whole arc, so a popular person's arcs spread
-    over every task.
+    Repeats are folded with the smaller handle first, so each friendship is shuffled
+    once, not once for each direction.  The exchange hashes both handles, so a
+    popular person's friendships spread over every task.
     """
-    arcs = symmetrize_edges(df, src, dst).select(
+    ends = F.sort_array(F.array(src, dst))
+    edges = df.select(ends[0].alias("src"), ends[1].alias("dst")).distinct()
+    return symmetrize_edges(edges, loops_once=True).select(
         F.col("src").alias("person"), F.col("dst").alias("friend")
     )
-    return arcs.distinct()
 
 
 def degrees(adj: DataFrame) -> DataFrame:
@@ -110,7 +113,7 @@ def with_degrees(adj: DataFrame) -> DataFrame:
 def _join_degrees(adj: DataFrame) -> DataFrame:
     checkpoint_root(adj.sparkSession)
     arcs = adj.checkpoint(eager=True)
-    known = degrees(arcs)
+    known = degrees(arcs).checkpoint(eager=True)
     return spread_join(arcs, known, "person", known, "degree")
 
 
@@ -155,10 +158,13 @@ def mutual_friend_counts(adj: DataFrame, by_person: bool = False, later: DataFra
     included with 0.  They are looked up where the pairs are counted, so no pair is shuffled for it.
     """
     linked = _join_degrees(adj).checkpoint(eager=True)
-    known = linked.select("person", F.array("friend").alias("candidates"), F.lit(_FRIENDS).alias("__link"))
+    is_own = F.col("person") == F.col("via")
+    offered = _friend_lists(linked).select(
+        "person", "candidates", F.when(is_own, _FRIENDS).otherwise(_SHARED).alias("__link")
+    )
     sent = linked.select(F.col("friend").alias("person"), F.col("degree").cast("long").alias("pairs"))
     if later is not None:
-        known = known.unionByName(
+        offered = offered.unionByName(
             later.select("person", F.array("friend").alias("candidates"), F.lit(_LATER).alias("__link"))
         )
         sent = sent.unionByName(later.select("person", F.lit(1).cast("long").alias("pairs")))
@@ -167,12 +173,9 @@ def mutual_friend_counts(adj: DataFrame, by_person: bool = False, later: DataFra
     tasks = max(int(adj.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-pairs // TASK_PAIRS))
     frequent = frequent_keys(volumes, "person", "pairs")
 
-    offered = _friends_of_friends(linked).select("person", "candidates", F.lit(_SHARED).alias("__link"))
     if not by_person:
         larger = F.filter("candidates", lambda candidate: candidate > F.col("person"))
-        offered = offered.withColumn("candidates", larger)
-        known = known.where(F.col("candidates")[0] > F.col("person"))
-    offered = offered.where(F.size("candidates") > 0).unionByName(known)
+        offered = offered.withColumn("candidates", larger).where(F.size("candidates") > 0)
     place = ["person"]
     if frequent is not None:
         offered = deal_items(offered, frequent, "person", "candidates")
@@ -194,8 +197,8 @@ def mutual_friend_counts(adj: DataFrame, by_person: bool = False, later: DataFra
     return counts.select(F.inline(F.array(F.struct("person", "candidate", *columns), back)))
 
 
-def _friends_of_friends(linked: DataFrame) -> DataFrame:
-    """``(person, candidates)``: for each arc, the friends of the friend, at most about ``SLICE`` a row.
+def _friend_lists(linked: DataFrame) -> DataFrame:
+    """``(via, person, candidates)``: the friends of ``via``, for each of them and for ``via``, about ``SLICE`` a row.
 
     ``linked`` has the columns of :func:`with_degrees`.  A popular person's friends are cut into
     slices, and each pair of slices is a block of its own, as in :func:`friend_pairs`.
@@ -211,7 +214,8 @@ def _friends_of_friends(linked: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("__member"), F.col("friend"))).alias("members"),
         F.collect_list(F.when(F.col("__other"), F.col("friend"))).alias("candidates"),
     )
-    return blocks.select(F.explode("members").alias("person"), "candidates")
+    readers = F.when(left == right, F.concat("members", F.array("via"))).otherwise(F.col("members"))
+    return blocks.select("via", F.explode(readers).alias("person"), "candidates")
 
 
 def number_people(adj: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -221,10 +225,10 @@ def number_people(adj: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     checkpoint_root(adj.sparkSession)
     arcs = adj.checkpoint(eager=True)
-    people = with_position(arcs.select("person").distinct(), ["person"], "number").checkpoint(eager=True)
+    known = degrees(arcs).checkpoint(eager=True)
+    people = with_position(known.select("person"), ["person"], "number").checkpoint(eager=True)
     if people.count() < 2**31:
         people = people.withColumn("number", F.col("number").cast("int"))
-    known = degrees(arcs)
     ends = people.withColumnRenamed("number", "__from")
     half = spread_join(arcs.where(F.col("person") <= F.col("friend")), ends, "person", known, "degree")
     others = people.select(F.col("person").alias("friend"), F.col("number").alias("__to"))
@@ -234,12 +238,19 @@ def number_people(adj: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def name_people(suggestions: DataFrame, people: DataFrame) -> DataFrame:
-    """``suggestions`` with the handles of ``person`` and ``candidate`` in place of their numbers."""
+    """``suggestions`` with the handles of ``person`` and ``candidate`` in place of their numbers.
+
+    Rankings keep a person's rows in one task, so persons are named first, where the rows
+    are.  A hash join spares those tasks another sort; they have far fewer people than pairs.
+    """
     columns = suggestions.columns
-    for end in ("candidate", "person"):
-        named = people.select(F.col("number").alias(end), F.col("person").alias("__handle"))
-        suggestions = suggestions.join(named, end).drop(end).withColumnRenamed("__handle", end)
-    return suggestions.select(*columns)
+
+    def handles(end: str) -> DataFrame:
+        return people.select(F.col("number").alias(end), F.col("person").alias("__handle"))
+
+    named = suggestions.join(handles("person").hint("shuffle_hash"), "person")
+    named = named.drop("person").withColumnRenamed("__handle", "person").join(handles("candidate"), "candidate")
+    return named.drop("candidate").withColumnRenamed("__handle", "candidate").select(*columns)
 
 
 def top_suggestions(mutual: DataFrame, k: int = 10) -> DataFrame:

@@ -143,6 +143,21 @@ def test_backtest_of_missing_handles_and_empty_graphs(spark):
     assert run([("a", "b"), ("b", "c")], []) == {(1, 1, 0)}
 
 
+def test_arcs_of_repeated_looped_and_missing_ends(spark):
+    edges = [("a", "b"), ("b", "a"), ("a", "b"), ("c", "c"), ("c", "c"), ("", "a"), ("B", "b")]
+    edges += [(None, "a"), ("a", None), (None, None)]
+    rows = [tuple(row) for row in ops.adjacency(edges_frame(spark, edges)).collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == {arc for a, b in edges for arc in ((a, b), (b, a))}
+
+
+def test_people_are_named_by_their_numbers(spark):
+    people = spark.createDataFrame([("", 1), ("a", 2), ("b", 3)], "person STRING, number INT")
+    best = spark.createDataFrame([(1, 2, 5, 1), (3, 2, 5, 1), (3, 1, 4, 2)], "person INT, candidate INT, shared BIGINT, rank INT")
+    named = ops.name_people(best, people)
+    assert named.columns == ["person", "candidate", "shared", "rank"]
+    assert sorted(map(tuple, named.collect())) == [("", "a", 5, 1), ("b", "", 4, 2), ("b", "a", 5, 1)]
+
+
 def test_neighbor_sets_histogram_and_volume(spark):
     edges = random_graph(seed=3)
     adj = ops.adjacency(edges_frame(spark, edges))

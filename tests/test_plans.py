@@ -72,14 +72,30 @@ def test_suggestions_shuffle_no_pairs(spark, data_root):
     assert exchanges and not any("candidate" in line for line in exchanges)
 
 
-def test_backtest_joins_and_shuffles_no_pairs(spark, data_root):
+@pytest.fixture()
+def no_small_tables(spark):
+    """Plans as for tables that are too large to broadcast."""
     threshold = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(threshold)
-    spark.conf.set(threshold, "-1")  # as with tables too large to broadcast
-    try:
-        plan = plan_text(graph.friend_suggestion_backtest_job(spark, f"{data_root}/sf0.001"))
-    finally:
-        spark.conf.set(threshold, before)
+    spark.conf.set(threshold, "-1")
+    yield
+    spark.conf.set(threshold, before)
+
+
+def test_backtest_joins_and_shuffles_no_pairs(spark, data_root, no_small_tables):
+    plan = plan_text(graph.friend_suggestion_backtest_job(spark, f"{data_root}/sf0.001"))
     exchanges = [line for line in plan.splitlines() if "hashpartitioning(" in line]
     assert exchanges and not any("candidate" in line for line in exchanges)
     assert "SortMergeJoin" not in plan
+
+
+def test_suggestions_are_shuffled_once_for_their_names(spark, data_root, no_small_tables):
+    plan = plan_text(graph.top_friend_suggestions(spark, f"{data_root}/sf0.001"))
+    exchanges = [node for node in plan.split("\n\n") if "hashpartitioning(" in node]
+    assert sum("rank#" in node for node in exchanges) == 1
+
+
+def test_friendships_are_shuffled_once_for_both_directions(spark, data_root):
+    plan = plan_text(graph.friend_adjacency(spark, f"{data_root}/sf0.001"))
+    arcs, lines = plan.index("Generate"), plan.rindex("Generate", 0, plan.index("Scan"))
+    assert arcs < plan.index("Exchange") < lines
