@@ -14,7 +14,7 @@ TRACKED = 32
 SKETCHES = 32
 #: Text, with paths, that one task of inverted_index counts.
 TASK_BYTES = 8 << 20
-#: keywords broadcasts the words with over one in so many rows of the index; there are fewer of them.
+#: keywords and phrases broadcast the words with over one in so many rows; there are fewer of them.
 COMMON_WORDS = 100_000
 
 
@@ -104,7 +104,8 @@ def phrases(df: DataFrame, text: str = "line") -> DataFrame:
 
     ``lift`` says how many times more often than if words followed each other by
     chance.  Pairs are counted in a partial aggregate, and all other counts come
-    from the pair counts, not from the text.
+    from the pair counts, not from the text.  Most pairs have common words, whose
+    counts are broadcast, so only pairs with a rare word are shuffled again.
     """
     checkpoint_root(df.sparkSession)
     # A one-element array names the tokens, so that they are found once a line.
@@ -119,19 +120,30 @@ def phrases(df: DataFrame, text: str = "line") -> DataFrame:
         df.select(F.inline(F.flatten(neighbours)).alias("first_word", "second_word"))
         .groupBy("first_word", "second_word")
         .agg(F.count(F.lit(1)).alias("n"))
-        .checkpoint()  # read four times
+        .checkpoint()  # read repeatedly
     )
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    before = counted.groupBy("first_word").agg(F.sum("n").cast("double").alias("__before"))
-    after = counted.groupBy("second_word").agg(F.sum("n").cast("double").alias("__after"))
+    total, rows = counted.agg(F.sum("n"), F.count(F.lit(1))).first()
+    pairs = counted
+    for word, name in (("first_word", "__before"), ("second_word", "__after")):
+        counts = counted.groupBy(word).agg(F.sum("n").cast("double").alias(name), F.count(F.lit(1)).alias("__rows"))
+        pairs = _join_words(pairs, counts.checkpoint(), word, rows)
     return (
-        counted.join(before, "first_word")
-        .join(after, "second_word")
-        .withColumn("lift", F.col("n") * F.lit(float(total)) / (F.col("__before") * F.col("__after")))
+        pairs.withColumn("lift", F.col("n") * F.lit(float(total or 0)) / (F.col("__before") * F.col("__after")))
         .select("first_word", "second_word", "n", "lift")
     )
 
 
+def _join_words(pairs: DataFrame, words: DataFrame, word: str, rows: int) -> DataFrame:
+    """``pairs`` joined with ``words``, which has each ``word`` once and says in ``__rows`` how many pairs have it.
+
+    Words with over one in ``COMMON_WORDS`` of all ``rows`` are broadcast, so their pairs stay in place.
+    """
+    is_common = F.col("__rows") * COMMON_WORDS > rows
+    common = F.broadcast(words.where(is_common).drop("__rows"))
+    rare = words.where(~is_common).drop("__rows")
+    return pairs.join(common, word).unionByName(pairs.join(common, word, "left_anti").join(rare, word))
+
+
 def route_by_initial(df: DataFrame, word: str = "word", pivot: str = "J") -> DataFrame:
     """Add ``bucket``: 0 when the first character sorts after ``pivot``, else 1."""
     return df.withColumn("bucket", initial_bucket(F.col(word), pivot))

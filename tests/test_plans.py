@@ -99,3 +99,8 @@ def test_friendships_are_shuffled_once_for_both_directions(spark, data_root):
     plan = plan_text(graph.friend_adjacency(spark, f"{data_root}/sf0.001"))
     arcs, lines = plan.index("Generate"), plan.rindex("Generate", 0, plan.index("Scan"))
     assert arcs < plan.index("Exchange") < lines
+
+
+def test_phrases_broadcast_the_counts_of_common_words(spark, data_root, no_small_tables):
+    plan = plan_text(text.phrase_job(spark, f"{data_root}/sf0.001"))
+    assert plan.count("BroadcastHashJoin Inner") >= 2

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+import random
+from collections import Counter
 from functools import reduce
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,3 +110,26 @@ def test_keywords_with_common_and_rare_words(spark, monkeypatch):
         ("/landing/test/2.txt", "w", 1, 1, one, 1), ("/landing/test/2.txt", "y", 1, 2, two, 2),
     ]
     assert found == [expected, expected]
+
+
+@pytest.mark.parametrize("common", [1, 20, 100_000])
+def test_phrases_with_common_and_rare_words(spark, monkeypatch, common):
+    monkeypatch.setattr(text, "COMMON_WORDS", common)  # none, some or all of the words are common
+    draw = random.Random(4)
+    words = [f"w{i}" for i in range(40)]
+    lines = [" ".join(draw.choices(words, [1 / (i + 1) for i in range(40)], k=draw.randrange(9))) for _ in range(200)]
+    lines += ["a a a", "a a a", "once only", "\tW0  w0 ", "", None]
+    pairs = Counter(pair for line in lines for pair in itertools.pairwise((line or "").split()))
+    before, after = Counter(), Counter()
+    for (first, second), n in pairs.items():
+        before[first] += n
+        after[second] += n
+    want = {(a, b): (n, n * pairs.total() / (before[a] * after[b])) for (a, b), n in pairs.items()}
+    rows = text.phrases(spark.createDataFrame([(line,) for line in lines], "line STRING")).collect()
+    assert len(rows) == len(want)
+    assert {(r.first_word, r.second_word): (r.n, pytest.approx(r.lift)) for r in rows} == want
+
+
+def test_no_phrases_without_neighbours(spark):
+    lines = spark.createDataFrame([("alone",), ("",), (None,)], "line STRING")
+    assert text.phrases(lines).collect() == text.phrases(lines.limit(0)).collect() == []
